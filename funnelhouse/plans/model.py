@@ -23,7 +23,7 @@ DEFAULT_RUN_ID = "run-0001"
 DEFAULT_NOW = dt.datetime(2025, 12, 1)
 
 _models: dict[tuple[str, str], Warehouse] = {}
-_lock = threading.Lock()
+_lock = threading.RLock()
 
 
 def loaded(spark: SparkSession, folder: str, name: str = "load") -> Warehouse:

@@ -76,7 +76,23 @@ DAILY_RISK = struct(
 ALERTS = struct(
     "run_id STRING, alert_type STRING, details STRING, alert_time TIMESTAMP_NTZ")
 
+STREAM_DAILY_COUNTS = struct(
+    "agent_id STRING, event_date DATE, events BIGINT, invites BIGINT, accepts BIGINT, "
+    "messages BIGINT, replies BIGINT, ghosted BIGINT")
+
+STREAM_LEAD_STATES = struct(
+    "lead_id STRING, state STRING, stage INT, reached_at TIMESTAMP_NTZ, event_id STRING")
+
+AGENT_RISK = struct(
+    "agent_sk BIGINT, date_sk INT, total_invites BIGINT, total_messages BIGINT, acceptance_rate DOUBLE, "
+    "reply_rate DOUBLE, ghosting_rate DOUBLE, rolling_7d_acceptance_avg DOUBLE, "
+    "rolling_7d_acceptance_std DOUBLE, z_score_acceptance DOUBLE, composite_risk_score INT, "
+    "recommended_invite_limit INT, recommended_message_limit INT, risk_status STRING")
+
 TABLES = {
+    "stream_daily_counts": STREAM_DAILY_COUNTS,
+    "stream_lead_states": STREAM_LEAD_STATES,
+    "agent_risk_scores": AGENT_RISK,
     "stg_events": STAGING,
     "dead_letter_queue": DEAD_LETTERS,
     "watermarks": WATERMARKS,
