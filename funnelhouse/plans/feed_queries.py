@@ -58,7 +58,7 @@ def next_watermark(spark: SparkSession, folder: str, start: dt.datetime = SAMPLE
 def load_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: rows read, rejected, inserted (staged survivors) and repeats in a full load."""
     read = ops.read_after(ops.validate(read_feed(spark, folder)), ops.EPOCH)
-    w = Window.partitionBy("event_id").orderBy(*ops.FILE_ORDER)
+    w = Window.partitionBy("is_valid", "event_id").orderBy(*ops.FILE_ORDER)
     ranked = read.withColumn(
         "_survivor", F.when(F.col("is_valid"), F.row_number().over(w) == 1).otherwise(F.lit(False)))
     counts = ranked.groupBy("landing_file").agg(
