@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.feed import EVENT_FIELDS, FUNNEL_TYPES
@@ -56,17 +56,23 @@ def next_watermark(spark: SparkSession, folder: str, start: dt.datetime = SAMPLE
 
 
 def load_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per landing file: rows read, rejected, inserted (staged survivors) and repeats in a full load."""
+    """Per landing file: rows read, rejected, inserted (staged survivors) and repeats in a full load.
+
+    Survivors come from a grouped ``min_by`` per event id (partial aggregation
+    keeps a hot id cheap) and are counted per file before joining the per-file
+    totals, so no step holds all rows of one id.
+    """
     read = ops.read_after(ops.validate(read_feed(spark, folder)), ops.EPOCH)
-    w = Window.partitionBy("is_valid", "event_id").orderBy(*ops.FILE_ORDER)
-    ranked = read.withColumn(
-        "_survivor", F.when(F.col("is_valid"), F.row_number().over(w) == 1).otherwise(F.lit(False)))
-    counts = ranked.groupBy("landing_file").agg(
+    totals = read.groupBy("landing_file").agg(
         F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~F.col("is_valid")).alias("rows_rejected"),
-        F.count_if(F.col("_survivor")).alias("rows_inserted"))
-    return counts.withColumn("rows_repeated",
-                             F.col("rows_read") - F.col("rows_rejected") - F.col("rows_inserted"))
+        F.count_if(~F.col("is_valid")).alias("rows_rejected"))
+    first = F.min_by(F.col("landing_file"), F.struct(*ops.FILE_ORDER))
+    survivors = (read.filter(F.col("is_valid")).groupBy("event_id").agg(first.alias("landing_file"))
+                 .groupBy("landing_file").agg(F.count(F.lit(1)).alias("rows_inserted")))
+    counts = (totals.join(survivors, "landing_file", "left")
+              .withColumn("rows_inserted", F.coalesce("rows_inserted", F.lit(0)).cast("bigint")))
+    return counts.select("landing_file", "landed_at", "rows_read", "rows_rejected", "rows_inserted",
+                         (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_inserted")).alias("rows_repeated"))
 
 
 def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:

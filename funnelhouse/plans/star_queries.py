@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.operators.history import apply_segment_changes, as_of_versions
@@ -75,9 +75,8 @@ def segment_conversion(spark: SparkSession, folder: str) -> DataFrame:
     segments = fact_as_of_segment(spark, folder).select("event_id", "target_segment")
     invites = (fact.filter((F.col("event_type") == "INVITE_SENT") & F.col("lead_sk").isNotNull())
                .join(segments, "event_id", "left"))
-    first = Window.partitionBy("lead_sk").orderBy("event_timestamp", "event_id")
-    invited = (invites.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1)
-               .select("lead_sk", "target_segment"))
+    first = F.min_by(F.struct("target_segment"), F.struct("event_timestamp", "event_id"))
+    invited = invites.groupBy("lead_sk").agg(first.alias("_f")).select("lead_sk", "_f.target_segment")
     outcomes = (fact.filter(F.col("lead_sk").isNotNull()).groupBy("lead_sk").agg(
         (F.count_if(F.col("event_type") == "INVITE_ACCEPTED") > 0).alias("_accepted"),
         (F.count_if(F.col("event_type") == "REPLY_RECEIVED") > 0).alias("_replied"),
