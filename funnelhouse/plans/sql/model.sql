@@ -102,4 +102,75 @@ agent_risk AS (
                 WHEN z < -1.0 THEN 'WARNING: Elevated Risk' ELSE 'HEALTHY' END AS risk_status
     FROM (SELECT *, CASE WHEN m IS NULL THEN 0.0
                          ELSE (acceptance_rate - m) / CAST(0.15 AS DOUBLE) END AS z FROM agent_z)
+),
+scd_base AS (SELECT lead_sk, lead_id, valid_from AS base_from FROM dim_lead),
+scd_winners AS (
+    SELECT lead_id, greatest(changed_at, base_from) AS valid_from,
+           arg_max(target_segment, (recorded_at, target_segment)) AS target_segment
+    FROM (SELECT DISTINCT c.lead_id, c.target_segment, c.changed_at, c.source, c.recorded_at, b.base_from
+          FROM segment_changes c JOIN scd_base b ON c.lead_id = b.lead_id
+          WHERE c.target_segment IS NOT NULL AND c.changed_at IS NOT NULL)
+    GROUP BY 1, 2
+),
+scd_kept AS (
+    SELECT * FROM (
+        SELECT *, lag(target_segment) OVER (PARTITION BY lead_id ORDER BY valid_from) AS prev
+        FROM (SELECT * FROM (
+                  SELECT *, row_number() OVER (PARTITION BY lead_id, valid_from ORDER BY is_change DESC) AS rn
+                  FROM (SELECT lead_id, base_from AS valid_from, 'Unknown' AS target_segment, 0 AS is_change FROM scd_base
+                        UNION ALL SELECT lead_id, valid_from, target_segment, 1 FROM scd_winners))
+              WHERE rn = 1))
+    WHERE prev IS NULL OR prev <> target_segment
+),
+scd_versions AS (
+    SELECT k.lead_id, k.target_segment, k.valid_from,
+           coalesce(lead(k.valid_from) OVER w, TIMESTAMP '9999-12-31 23:59:59') AS valid_to,
+           lead(k.valid_from) OVER w IS NULL AS is_current, b.lead_sk AS base_sk
+    FROM scd_kept k LEFT JOIN dim_lead b ON k.lead_id = b.lead_id AND k.valid_from = b.valid_from
+    WINDOW w AS (PARTITION BY k.lead_id ORDER BY k.valid_from)
+),
+scd AS (
+    SELECT CASE WHEN base_sk IS NOT NULL THEN base_sk
+                ELSE (SELECT max(lead_sk) FROM dim_lead)
+                     + row_number() OVER (PARTITION BY base_sk IS NULL ORDER BY valid_from, lead_id) END AS lead_sk,
+           lead_id, target_segment, valid_from, valid_to, is_current
+    FROM scd_versions
+),
+event_versions AS (
+    SELECT f.event_id, f.event_timestamp, l.lead_id, v.lead_sk AS lead_version_sk, v.target_segment
+    FROM fact f
+    LEFT JOIN dim_lead l ON f.lead_sk = l.lead_sk
+    LEFT JOIN scd v ON v.lead_id = l.lead_id AND v.valid_from <= f.event_timestamp AND f.event_timestamp < v.valid_to
+),
+replay_runs AS (
+    SELECT k, TIMESTAMP '2025-09-02 00:00:00' + (k - 1) * INTERVAL 1 DAY AS cutoff,
+           'day-' || strftime(TIMESTAMP '2025-09-02 00:00:00' + (k - 1) * INTERVAL 1 DAY, '%Y%m%d') AS run_id
+    FROM (SELECT max(landed_at) AS last FROM outreach_feed) b,
+         range(1, CAST(greatest(0, ceil((epoch_us(b.last) - epoch_us(TIMESTAMP '2025-09-02 00:00:00')) / 86400000000.0)) AS BIGINT) + 2) t(k)
+),
+replay_rows AS (
+    SELECT *, CAST(CASE WHEN landed_at <= TIMESTAMP '2025-09-02 00:00:00' THEN 1
+                        ELSE (epoch_us(landed_at) - epoch_us(TIMESTAMP '2025-09-02 00:00:00') + 86400000000 - 1)
+                             // 86400000000 + 1 END AS BIGINT) AS k_file
+    FROM feed_r
+),
+replay_marks AS (
+    SELECT r.k, r.cutoff, r.run_id,
+           coalesce(max(m.newest) OVER (ORDER BY r.k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                    TIMESTAMP '1970-01-01 00:00:00') AS watermark_before,
+           greatest(TIMESTAMP '1970-01-01 00:00:00',
+                    coalesce(max(m.newest) OVER (ORDER BY r.k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                             TIMESTAMP '1970-01-01 00:00:00')) AS watermark_after
+    FROM replay_runs r
+    LEFT JOIN (SELECT k_file, max(event_time) AS newest FROM replay_rows WHERE reason IS NULL GROUP BY k_file) m
+           ON m.k_file = r.k
+),
+replay_stg AS (
+    SELECT event_id, event_time AS event_timestamp, lead_id, campaign_id, event_type, agent_id,
+           m.run_id, m.cutoff AS ingested_at, m.k
+    FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landed_at, landing_file, line_no) AS rn
+          FROM replay_rows r JOIN replay_marks m2 ON m2.k = r.k_file
+          WHERE r.reason IS NULL AND r.event_time > m2.watermark_before) x
+    JOIN replay_marks m ON m.k = x.k_file
+    WHERE rn = 1
 )
