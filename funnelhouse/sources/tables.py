@@ -21,14 +21,18 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(TABLES if schemas is None else schemas)
+        self._present: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def ensure(self, name: str) -> None:
         """Create the table, empty, if it does not exist yet."""
+        if name in self._present:
+            return
         empty = self.spark.createDataFrame([], self.schemas[name])
         empty.write.mode("ignore").parquet(self.path(name))
+        self._present.add(name)
 
     def read(self, name: str) -> DataFrame:
         self.ensure(name)
@@ -41,3 +45,4 @@ class Warehouse:
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a table with a frame that does not read the table itself."""
         df.select(*self.schemas[name].fieldNames()).write.mode("overwrite").parquet(self.path(name))
+        self._present.add(name)

@@ -21,19 +21,27 @@ def query_function(name):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sf001, table)}.parquet')")
-    return con
+FOLDERS = os.environ.get("REFERENCE_SQL_FOLDERS", "sf0.01,odd").split(",")
 
 
+@pytest.fixture(scope="module")
+def ducks():
+    cons = {}
+    for folder in FOLDERS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        for table in TABLES:
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(path, table)}.parquet')")
+        cons[folder] = con
+    return cons
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(all_reference_sql()))
-def test_query_matches_reference_sql(spark, sf001, duck, name):
-    df = query_function(name)(spark, sf001)
-    cur = duck.execute(all_reference_sql()[name])
+def test_query_matches_reference_sql(spark, ducks, folder, name):
+    df = query_function(name)(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    cur = ducks[folder].execute(all_reference_sql()[name])
     expected_columns = [d[0] for d in cur.description]
     expected = normalized_rows(cur.fetchall())
     assert df.columns == expected_columns
