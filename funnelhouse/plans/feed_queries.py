@@ -79,7 +79,7 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines repeating an earlier line's six event fields exactly (null equals null).
 
     Rows are grouped on the six fields (each as a null flag plus its text, so the
-    join back is exact); each group's first line in file order is the original.
+    join back is exact); each group's first line in file order is the first delivery.
     """
     feed = read_feed(spark, folder)
     content = [F.struct(F.col(c).isNull(), F.coalesce(F.col(c), F.lit(""))) for c in EVENT_FIELDS]

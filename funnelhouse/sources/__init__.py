@@ -1,4 +1,4 @@
-"""Reading the feed and the reference tables, and storing warehouse tables."""
+"""Reading the feed and the registry tables, and storing warehouse tables."""
 
 from funnelhouse.sources.tables import Warehouse
 from funnelhouse.sources.feed import read_feed, read_table

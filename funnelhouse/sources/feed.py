@@ -1,4 +1,4 @@
-"""Scans of the landed feed and the reference tables."""
+"""Scans of the landed feed and the registry tables."""
 
 from __future__ import annotations
 
