@@ -56,3 +56,10 @@ def stage_rank(event_type: str | Column = "event_type") -> Column:
 def type_count(event_type: str, column: str = "event_type") -> Column:
     """Rows whose type is exactly ``event_type``."""
     return F.count_if(F.col(column) == event_type)
+
+
+def ntz(value) -> Column:
+    """A zoneless timestamp literal from a naive ``datetime`` (or its text), independent of
+    both the Python process's and the session's time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

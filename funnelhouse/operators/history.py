@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.operators.keys import assign_dense_keys, max_key
 from funnelhouse.operators.star import DEFAULT_SEGMENT, OPEN_END
+from funnelhouse.functions.feed import ntz
 
 
 def apply_segment_changes(dim_lead: DataFrame, changes: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def apply_segment_changes(dim_lead: DataFrame, changes: DataFrame) -> DataFrame:
     kept = (steps.withColumn("_prev", F.lag("target_segment").over(in_time))
             .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("target_segment")))
             .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(in_time),
-                                               F.lit(OPEN_END).cast("timestamp_ntz")))
+                                               ntz(OPEN_END)))
             .withColumn("is_current", F.lead("valid_from").over(in_time).isNull())
             .select("lead_id", "target_segment", "valid_from", "valid_to", "is_current"))
     stored_keys = dim_lead.select("lead_id", "valid_from", "lead_sk")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.feed import EVENT_FIELDS, event_time, rejection_reason
+from funnelhouse.functions.feed import ntz
 
 # File order of landed lines: arrival time, then file path, then line within the file.
 FILE_ORDER = ["landed_at", "landing_file", "line_no"]
@@ -24,7 +25,7 @@ def validate(feed: DataFrame) -> DataFrame:
 
 def read_after(validated: DataFrame, watermark: dt.datetime | Column) -> DataFrame:
     """Rows an incremental run reads: time strictly after the mark, or unparseable."""
-    mark = watermark if isinstance(watermark, Column) else F.lit(watermark).cast("timestamp_ntz")
+    mark = watermark if isinstance(watermark, Column) else ntz(watermark)
     return validated.filter(F.col("event_time").isNull() | (F.col("event_time") > mark))
 
 
@@ -46,7 +47,7 @@ def first_arrival(valid: DataFrame) -> DataFrame:
 def staged_rows(survivors: DataFrame, run_id: str | Column, ingested_at: dt.datetime | Column) -> DataFrame:
     """Staging columns: the landed fields as text, the parsed time and the run's lineage."""
     run = run_id if isinstance(run_id, Column) else F.lit(run_id)
-    at = ingested_at if isinstance(ingested_at, Column) else F.lit(ingested_at).cast("timestamp_ntz")
+    at = ingested_at if isinstance(ingested_at, Column) else ntz(ingested_at)
     return survivors.select(
         "event_id", F.col("event_time").alias("event_timestamp"), "lead_id", "campaign_id",
         "event_type", "agent_id", run.alias("run_id"), at.cast("timestamp_ntz").alias("ingested_at"))
@@ -65,7 +66,7 @@ def dead_letter_id() -> Column:
 def dead_letter_rows(rejected: DataFrame, run_id: str | Column, created_at: dt.datetime | Column) -> DataFrame:
     """Dead-letter rows for rejected lines."""
     run = run_id if isinstance(run_id, Column) else F.lit(run_id)
-    at = created_at if isinstance(created_at, Column) else F.lit(created_at).cast("timestamp_ntz")
+    at = created_at if isinstance(created_at, Column) else ntz(created_at)
     return rejected.select(
         dead_letter_id().alias("dlq_id"), "landing_file", "line_no", run.alias("run_id"),
         payload_json().alias("payload"), "reason", at.cast("timestamp_ntz").alias("created_at"))

@@ -13,13 +13,14 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from funnelhouse.functions.feed import ntz
 
 _DAY_MICROS = 86_400_000_000
 _ORIGIN = dt.datetime(1970, 1, 1)
 
 
 def _micros(col: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(_ORIGIN).cast("timestamp_ntz"), col)
+    return F.timestamp_diff("MICROSECOND", ntz(_ORIGIN), col)
 
 
 def range_lookup(df: DataFrame, value: str, intervals: DataFrame, lo: str, hi: str,
@@ -32,11 +33,11 @@ def range_lookup(df: DataFrame, value: str, intervals: DataFrame, lo: str, hi: s
     bounds = df.agg(F.min(value).alias("a"), F.max(value).alias("b")).first()
     if bounds["a"] is None:
         return df.select("*", *[F.lit(None).alias(c) for c in carry])
-    span = _micros(F.lit(bounds["b"]).cast("timestamp_ntz")) - _micros(F.lit(bounds["a"]).cast("timestamp_ntz"))
+    span = _micros(ntz(bounds["b"])) - _micros(ntz(bounds["a"]))
     span_micros = df.sparkSession.range(1).select(span).first()[0]
     width = max(_DAY_MICROS, -(-int(span_micros) // max_buckets))
-    low = F.lit(bounds["a"]).cast("timestamp_ntz")
-    high = F.lit(bounds["b"]).cast("timestamp_ntz")
+    low = ntz(bounds["a"])
+    high = ntz(bounds["b"])
 
     def bucket(c: Column) -> Column:
         return F.floor(_micros(c) / F.lit(width)).cast("bigint")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.feed import FUNNEL_TYPES
 from funnelhouse.functions.scoring import quality_score
+from funnelhouse.functions.feed import ntz
 
 # Dimension weights, summed in this order.
 WEIGHTS = [("uniqueness", 0.25), ("referential_integrity", 0.25), ("validity", 0.20),
@@ -36,7 +37,7 @@ def invalid_type() -> Column:
 
 
 def in_future(now: dt.datetime) -> Column:
-    return F.col("event_timestamp") > F.lit(now).cast("timestamp_ntz")
+    return F.col("event_timestamp") > ntz(now)
 
 
 def with_lead_check(fact: DataFrame, dim_lead: DataFrame) -> DataFrame:

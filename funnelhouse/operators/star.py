@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.operators.keys import assign_dense_keys, max_key
 from funnelhouse.operators.merge import new_rows
+from funnelhouse.functions.feed import ntz
 
 # Open end of a current dimension version.
 OPEN_END = "9999-12-31 23:59:59"
@@ -46,7 +47,7 @@ def dim_lead_rows(staging: DataFrame, existing: DataFrame) -> DataFrame:
     """Leads not stored yet (matched on ``lead_id`` alone), one current version each."""
     fresh = new_rows(existing, first_seen_leads(staging), ["lead_id"]).select(
         "lead_id", F.lit(DEFAULT_SEGMENT).alias("target_segment"), "valid_from",
-        F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current"))
+        ntz(OPEN_END).alias("valid_to"), F.lit(True).alias("is_current"))
     return assign_dense_keys(fresh, "lead_sk", ["valid_from", "lead_id"], max_key(existing, "lead_sk"))
 
 

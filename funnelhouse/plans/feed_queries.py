@@ -16,6 +16,7 @@ from funnelhouse.operators import ingest as ops
 from funnelhouse.operators.quality import uniqueness_score
 from funnelhouse.plans.ingest import PIPELINE
 from funnelhouse.sources.feed import read_feed
+from funnelhouse.functions.feed import ntz
 
 # Watermark used by the incremental-selection queries.
 SAMPLE_WATERMARK = dt.datetime(2025, 10, 15, 12, 0, 0)
@@ -51,7 +52,7 @@ def next_watermark(spark: SparkSession, folder: str, start: dt.datetime = SAMPLE
     """Latest valid event time read after ``start`` (repeats count); ``start`` when none."""
     read = ops.read_after(ops.validate(read_feed(spark, folder)), start)
     newest = F.max(F.when(F.col("is_valid"), F.col("event_time")))
-    return read.agg(F.coalesce(newest, F.lit(start).cast("timestamp_ntz")).alias("last_watermark")).select(
+    return read.agg(F.coalesce(newest, ntz(start)).alias("last_watermark")).select(
         F.lit(pipeline).alias("pipeline"), "last_watermark")
 
 

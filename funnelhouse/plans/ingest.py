@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from funnelhouse.operators import ingest as ops
 from funnelhouse.operators.merge import latest_per_key, new_rows
 from funnelhouse.sources.tables import Warehouse
+from funnelhouse.functions.feed import ntz
 
 PIPELINE = "event_ingestion"
 
@@ -98,7 +99,7 @@ def run_ingest(feed: DataFrame | Callable[[], DataFrame], wh: Warehouse, run_id:
         mark = current_watermark(wh, pipeline)
         source = feed() if callable(feed) else feed
         if cutoff is not None:
-            source = source.filter(F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+            source = source.filter(F.col("landed_at") <= ntz(cutoff))
         read = (ops.read_after(ops.validate(source), mark)
                 .persist(StorageLevel.MEMORY_AND_DISK))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelhouse.operators.quality import THRESHOLD, scorecard
 from funnelhouse.plans.ingest import run_log
 from funnelhouse.sources.tables import Warehouse
+from funnelhouse.functions.feed import ntz
 
 ALERT_CRASH = "PIPELINE_CRASH"
 ALERT_BREACH = "DQ_THRESHOLD_BREACH"
@@ -17,7 +18,7 @@ ALERT_BREACH = "DQ_THRESHOLD_BREACH"
 
 def history_row(card: DataFrame, dq_run_id: str, now: dt.datetime) -> DataFrame:
     return card.select(F.lit(dq_run_id).alias("dq_run_id"),
-                       F.lit(now).cast("timestamp_ntz").alias("run_timestamp"), "*")
+                       ntz(now).alias("run_timestamp"), "*")
 
 
 def run_quality_check(wh: Warehouse, dq_run_id: str, now: dt.datetime,

@@ -18,6 +18,7 @@ from funnelhouse.plans.star import build_star
 from funnelhouse.session import new_workspace
 from funnelhouse.sources.feed import read_feed, read_table
 from funnelhouse.sources.tables import Warehouse
+from funnelhouse.functions.feed import ntz
 
 NOW = model.DEFAULT_NOW
 
@@ -55,7 +56,7 @@ def future_events(spark: SparkSession, folder: str, now: dt.datetime = NOW) -> D
     """Fact events stamped after ``now``."""
     fact = _fact(spark, folder).filter(q.in_future(now))
     return fact.select("event_id", "event_timestamp", "event_type",
-                       hours_between(F.col("event_timestamp"), F.lit(now).cast("timestamp_ntz")).alias("hours_ahead"))
+                       hours_between(F.col("event_timestamp"), ntz(now)).alias("hours_ahead"))
 
 
 def _checked_model(spark: SparkSession, folder: str, name: str) -> Warehouse:

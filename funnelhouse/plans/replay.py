@@ -29,6 +29,7 @@ from funnelhouse.operators import ingest as ops
 from funnelhouse.operators.lookup import range_lookup
 from funnelhouse.plans.ingest import PIPELINE, wall_clock, write_dead_letters, write_staging
 from funnelhouse.sources.tables import Warehouse
+from funnelhouse.functions.feed import ntz
 
 FIRST_CUTOFF = dt.datetime(2025, 9, 2)
 EVERY = dt.timedelta(days=1)
@@ -46,7 +47,7 @@ def schedule_length(feed: DataFrame, first_cutoff: dt.datetime, every: dt.timede
 def first_run(first_cutoff: dt.datetime, every: dt.timedelta):
     """Index (1-based) of the first run whose cutoff is at or after ``landed_at``."""
     step = int(every / dt.timedelta(microseconds=1))
-    diff = F.timestamp_diff("MICROSECOND", F.lit(first_cutoff).cast("timestamp_ntz"), F.col("landed_at"))
+    diff = F.timestamp_diff("MICROSECOND", ntz(first_cutoff), F.col("landed_at"))
     return F.when(diff <= 0, F.lit(1)).otherwise(F.floor((diff + F.lit(step - 1)) / F.lit(step)) + 1).cast("int")
 
 
@@ -68,11 +69,11 @@ def replay_schedule(feed: DataFrame, wh: Warehouse, first_cutoff: dt.datetime =
 
     runs = (spark.range(1, n_runs + 1).select(F.col("id").cast("int").alias("k"))
             .withColumn("cutoff", F.timestamp_add("MICROSECOND", (F.col("k") - 1).cast("bigint") * F.lit(step),
-                                                  F.lit(first_cutoff).cast("timestamp_ntz")))
+                                                  ntz(first_cutoff)))
             .withColumn("run_id", F.concat(F.lit(prefix), F.date_format("cutoff", "yyyyMMdd"))))
     newest = (rows.filter(F.col("is_valid")).groupBy("k_file")
               .agg(F.max("event_time").alias("newest")))
-    epoch = F.lit(ops.EPOCH).cast("timestamp_ntz")
+    epoch = ntz(ops.EPOCH)
     upto = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     runs = (runs.join(newest.withColumnRenamed("k_file", "k"), "k", "left")
             .withColumn("watermark_after", F.greatest(epoch, F.coalesce(F.max("newest").over(upto), epoch)))
@@ -122,13 +123,13 @@ def replay_schedule(feed: DataFrame, wh: Warehouse, first_cutoff: dt.datetime =
                .checkpoint(eager=True))
 
     finished = wall_clock()
-    logged = F.lit(finished).cast("timestamp_ntz")
+    logged = ntz(finished)
     wh.append("watermarks", summary.filter(F.col("watermark_after") > F.col("watermark_before")).select(
         F.lit(pipeline).alias("pipeline"), F.col("watermark_after").alias("last_watermark"),
         F.col("cutoff").alias("updated_at"), logged.alias("logged_at")))
     wh.append("pipeline_runs", summary.select(
         "run_id", F.lit(pipeline).alias("pipeline"),
-        F.lit(started).cast("timestamp_ntz").alias("start_time"), logged.alias("end_time"),
+        ntz(started).alias("start_time"), logged.alias("end_time"),
         "rows_read", "rows_inserted", "rows_rejected", F.lit("SUCCESS").alias("status"),
         F.lit(None).cast("string").alias("error_msg"), logged.alias("logged_at")))
     return summary.orderBy("k").drop("k")

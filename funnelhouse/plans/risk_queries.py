@@ -187,3 +187,21 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """Risk table after one full refresh (gate off)."""
     return refresh(spark, folder).read("fct_daily_risk_scores")
 
+
+
+def agent_limit_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each agent-day's invites and messages against the limits recommended on the agent's
+    previous scored day, to see whether throttling advice was followed.
+
+    The first scored day of an agent has no recommendation and no verdict.
+    """
+    rows = risk_by_agent(spark, folder)
+    w = Window.partitionBy("agent_sk").orderBy("date_sk")
+    advised = (rows.withColumn("advised_on", F.lag("date_sk").over(w))
+               .withColumn("invite_limit", F.lag("recommended_invite_limit").over(w))
+               .withColumn("message_limit", F.lag("recommended_message_limit").over(w)))
+    return advised.select(
+        "agent_sk", "date_sk", "advised_on", F.col("total_invites").alias("invites"),
+        F.col("total_messages").alias("messages"), "invite_limit", "message_limit",
+        (F.col("total_invites") > F.col("invite_limit")).alias("over_invite_limit"),
+        (F.col("total_messages") > F.col("message_limit")).alias("over_message_limit"))

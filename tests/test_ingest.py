@@ -113,3 +113,18 @@ def test_first_arrival_ignores_partition_count(spark, sf0001):
     one = ops.first_arrival(valid.repartition(1)).select("event_id", "landing_file", "line_no")
     many = ops.first_arrival(valid.repartition(13)).select("event_id", "landing_file", "line_no")
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    feed = feed_frame(spark, [("f1.csv", T1, FILE_1), ("f3.csv", T3, FILE_3)])
+    utc = new_wh(spark)
+    ing.run_ingest(feed, utc, "run-1", NOW, cutoff=T1)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = new_wh(spark)
+        ing.run_ingest(feed, other, "run-1", NOW, cutoff=T1)
+        assert sorted(other.read("stg_events").collect()) == sorted(utc.read("stg_events").collect())
+        assert ing.current_watermark(other) == ing.current_watermark(utc)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
