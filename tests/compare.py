@@ -12,7 +12,7 @@ def _norm(value):
             return "nan"
         return round(value, 9) + 0.0
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "asDict"):
