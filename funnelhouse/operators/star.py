@@ -63,14 +63,15 @@ def dim_date_rows(staging: DataFrame, existing: DataFrame) -> DataFrame:
     return new_rows(existing, dates, ["date_sk"])
 
 
-def fact_rows(staging: DataFrame, dim_lead: DataFrame, dim_campaign: DataFrame,
+def fact_rows(events: DataFrame, dim_lead: DataFrame, dim_campaign: DataFrame,
               dim_agent: DataFrame, existing: DataFrame) -> DataFrame:
-    """Staged events not in the fact yet, natural keys swapped for surrogate keys.
+    """Fact rows for staged events that the fact lacks, natural keys swapped for surrogate keys.
 
-    Unmatched keys stay null. The dimension joins are left joins; AQE broadcasts
-    a dimension only when its measured size is below the broadcast threshold.
+    ``events`` must already exclude stored event ids (see ``new_rows``); keys
+    continue above the stored maximum. Unmatched keys stay null. The dimension
+    joins are left joins; AQE broadcasts a dimension only when its measured
+    size is below the broadcast threshold.
     """
-    events = new_rows(existing, staging, ["event_id"])
     leads = dim_lead.filter(F.col("is_current")).select("lead_id", "lead_sk")
     campaigns = dim_campaign.select("campaign_id", "campaign_sk")
     agents = dim_agent.select("agent_id", "agent_sk")

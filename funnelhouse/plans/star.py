@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from funnelhouse.operators import star as ops
+from funnelhouse.operators.merge import new_rows
 from funnelhouse.sources.tables import Warehouse
 
 
@@ -29,18 +30,31 @@ def build_dim_date(wh: Warehouse, staging: DataFrame) -> None:
     wh.append("dim_date", ops.dim_date_rows(staging, wh.read("dim_date")))
 
 
-def build_fact(wh: Warehouse, staging: DataFrame) -> None:
-    rows = ops.fact_rows(staging, wh.read("dim_lead"), wh.read("dim_campaign"),
+def new_events(wh: Warehouse, staging: DataFrame) -> DataFrame:
+    """Staged events the fact lacks, computed once and checkpointed to the shared folder."""
+    return new_rows(wh.read("fct_agent_events"), staging, ["event_id"]).checkpoint(eager=True)
+
+
+def build_fact(wh: Warehouse, events: DataFrame) -> None:
+    """Append fact rows for ``events``, which must exclude event ids the fact holds."""
+    rows = ops.fact_rows(events, wh.read("dim_lead"), wh.read("dim_campaign"),
                          wh.read("dim_agent"), wh.read("fct_agent_events"))
     wh.append("fct_agent_events", rows)
 
 
 def build_star(wh: Warehouse, accounts: DataFrame, staging: DataFrame | None = None) -> int:
-    """Write the four dimensions, then the fact; return the fact's row count."""
+    """Write the four dimensions, then the fact; return the fact's row count.
+
+    Only events the fact lacks are read after one anti-join: every event already
+    in the fact has its lead, campaign and date stored (dimensions are written
+    before the fact), so new members can only come from the new events, and a
+    lead's earliest staged event is among them.
+    """
     staging = wh.read("stg_events") if staging is None else staging
+    delta = new_events(wh, staging)
     build_dim_agent(wh, accounts)
-    build_dim_campaign(wh, staging)
-    build_dim_lead(wh, staging)
-    build_dim_date(wh, staging)
-    build_fact(wh, staging)
+    build_dim_campaign(wh, delta)
+    build_dim_lead(wh, delta)
+    build_dim_date(wh, delta)
+    build_fact(wh, delta)
     return wh.read("fct_agent_events").count()
