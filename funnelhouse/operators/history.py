@@ -65,3 +65,54 @@ def as_of_versions(fact: DataFrame, versions: DataFrame) -> DataFrame:
             & (events["event_timestamp"] < v["_to"]))
     return events.join(v, cond, "left").select(
         "event_id", "event_timestamp", F.col("_lead_id").alias("lead_id"), "lead_version_sk", "target_segment")
+
+
+def classify_segment_changes(dim_lead: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each segment change row with what applying it to the lead dimension did.
+
+    ``outcome`` is ``repeat`` for the second and later copies of an exact
+    repeated row, ``incomplete`` without a segment or time, ``unknown_lead`` for
+    leads the dimension lacks, ``superseded`` when another change won the same
+    instant (latest recorded, then greatest segment, then latest change time,
+    then source), ``no_op`` when it equals the segment before it, else ``applied``.
+
+    One pass of windows per lead: at each instant the picked step is the winning
+    change (or the base version), and a change's previous segment is the last
+    picked step at a strictly earlier instant.
+    """
+    cols = ["lead_id", "target_segment", "changed_at", "source", "recorded_at"]
+    by_lead = Window.partitionBy("lead_id").orderBy("valid_from")
+    base = (dim_lead.withColumn("_first", F.row_number().over(by_lead) == 1)
+            .filter("_first").select("lead_id", F.col("valid_from").alias("base_from")))
+    copies = Window.partitionBy(*cols).orderBy(F.lit(1))
+    rows = (changes.select(*cols).withColumn("_copy", F.row_number().over(copies))
+            .join(base, "lead_id", "left"))
+    usable = ((F.col("_copy") == 1) & F.col("target_segment").isNotNull() & F.col("changed_at").isNotNull()
+              & F.col("base_from").isNotNull())
+    candidates = (rows.filter(usable)
+                  .select(*cols, F.greatest("changed_at", "base_from").alias("valid_from"),
+                          F.lit(1).alias("_change")))
+    starts = base.select(F.col("lead_id"), F.lit(DEFAULT_SEGMENT).alias("target_segment"),
+                         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+                         F.lit(None).cast("string").alias("source"),
+                         F.lit(None).cast("timestamp_ntz").alias("recorded_at"),
+                         F.col("base_from").alias("valid_from"), F.lit(0).alias("_change"))
+    steps = candidates.unionByName(starts)
+    at_time = Window.partitionBy("lead_id", "valid_from").orderBy(
+        F.col("_change").desc(), F.col("recorded_at").desc_nulls_last(), F.col("target_segment").desc(),
+        F.col("changed_at").desc_nulls_last(), F.col("source").asc_nulls_last())
+    micros = F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("valid_from"))
+    earlier = (Window.partitionBy("lead_id").orderBy(micros)
+               .rangeBetween(Window.unboundedPreceding, -1))
+    picked = steps.withColumn("_picked", F.row_number().over(at_time) == 1)
+    walked = picked.withColumn(
+        "_prev", F.last(F.when(F.col("_picked"), F.col("target_segment")), ignorenulls=True).over(earlier))
+    judged = walked.filter(F.col("_change") == 1).select(
+        *cols, F.when(~F.col("_picked"), "superseded")
+        .when(F.col("_prev").isNotNull() & (F.col("_prev") == F.col("target_segment")), "no_op")
+        .otherwise("applied").alias("outcome"))
+    others = rows.filter(~usable).select(
+        *cols, F.when(F.col("_copy") > 1, "repeat")
+        .when(F.col("target_segment").isNull() | F.col("changed_at").isNull(), "incomplete")
+        .otherwise("unknown_lead").alias("outcome"))
+    return judged.unionByName(others)

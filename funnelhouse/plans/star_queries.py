@@ -87,3 +87,11 @@ def segment_conversion(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if("_replied").alias("replied"), F.count_if("_ghosted").alias("ghosted"))
     return counts.select("*", (F.col("accepted") / F.col("leads")).alias("accept_rate"),
                          (F.col("replied") / F.col("leads")).alias("reply_rate"))
+
+
+def segment_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment changes per source by what applying them did, for CRM data-quality follow-up."""
+    from funnelhouse.operators.history import classify_segment_changes
+    judged = classify_segment_changes(model.default_model(spark, folder).read("dim_lead"),
+                                      read_table(spark, folder, "segment_changes"))
+    return judged.groupBy("source", "outcome").agg(F.count(F.lit(1)).alias("changes"))
