@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +66,17 @@ def replay_schedule(feed: DataFrame, wh: Warehouse, first_cutoff: dt.datetime =
     n_runs = schedule_length(feed, first_cutoff, every)
     step = int(every / dt.timedelta(microseconds=1))
 
-    rows = ops.validate(feed).withColumn("k_file", first_run(first_cutoff, every))
+    # The validated feed is read by several steps below; keep it for the duration of the replay.
+    rows = (ops.validate(feed).withColumn("k_file", first_run(first_cutoff, every))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return _replay(spark, rows, wh, first_cutoff, every, prefix, pipeline, started, n_runs, step)
+    finally:
+        rows.unpersist()
+
+
+def _replay(spark, rows: DataFrame, wh: Warehouse, first_cutoff: dt.datetime, every: dt.timedelta,
+            prefix: str, pipeline: str, started: dt.datetime, n_runs: int, step: int) -> DataFrame:
 
     runs = (spark.range(1, n_runs + 1).select(F.col("id").cast("int").alias("k"))
             .withColumn("cutoff", F.timestamp_add("MICROSECOND", (F.col("k") - 1).cast("bigint") * F.lit(step),

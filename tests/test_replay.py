@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from funnelhouse.plans import ingest as ing
 from funnelhouse.plans.replay import replay_schedule, schedule_length

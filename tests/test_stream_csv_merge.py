@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from funnelhouse.operators.lookup import range_lookup
 from funnelhouse.operators.merge import latest_per_key, replace_by_key, update_by_key, upsert
