@@ -7,6 +7,7 @@ as their latest row per key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,12 +36,18 @@ class Warehouse:
         self._present.add(name)
 
     def read(self, name: str) -> DataFrame:
-        self.ensure(name)
-        return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
+        """The stored table; a table never written reads as an empty frame of its schema."""
+        schema = self.schemas[name]
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def append(self, name: str, df: DataFrame) -> None:
-        self.ensure(name)
         df.select(*self.schemas[name].fieldNames()).write.mode("append").parquet(self.path(name))
+        self._present.add(name)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a table with a frame that does not read the table itself."""
