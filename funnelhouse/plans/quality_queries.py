@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.scoring import hours_between
 from funnelhouse.operators import quality as q
-from funnelhouse.operators.risk import risk_scores
+from funnelhouse.schemas import DAILY_RISK
 from funnelhouse.plans import model
 from funnelhouse.plans.ingest import run_ingest, run_log
 from funnelhouse.plans.ingest_queries import RERUN_SCENARIO, apply_runs
@@ -96,7 +96,7 @@ def gated_risk(wh: Warehouse, now: dt.datetime, threshold: float, dq_run_id: str
         from funnelhouse.plans.risk import write_daily_risk
         write_daily_risk(wh)
         return wh.read("fct_daily_risk_scores")
-    return risk_scores(wh.read("fct_agent_events")).limit(0)
+    return wh.spark.createDataFrame([], DAILY_RISK)
 
 
 def dq_gate(spark: SparkSession, folder: str, threshold: float = q.THRESHOLD) -> DataFrame:
