@@ -10,6 +10,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small feed in one Parquet row group is read by a single task; spreading
+    it round-robin lets validation use every core. Large inputs already have
+    more splits than cores and are returned unchanged. Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The landed feed: one row per landed CSV line, all event fields as raw text."""
-    return read_table(spark, folder, "outreach_feed")
+    return spread(read_table(spark, folder, "outreach_feed"))
