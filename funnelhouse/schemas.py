@@ -106,3 +106,10 @@ TABLES = {
     "fct_daily_risk_scores": DAILY_RISK,
     "alerts": ALERTS,
 }
+
+# Column defaults used when a writer omits the column (anything else defaults to null).
+DEFAULTS = {
+    "pipeline_runs": {"rows_read": 0, "rows_inserted": 0, "rows_rejected": 0},
+    "dim_campaign": {"status": "ACTIVE"},
+    "dim_lead": {"target_segment": "Unknown", "valid_to": "9999-12-31 23:59:59", "is_current": True},
+}

@@ -9,10 +9,24 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-from funnelhouse.schemas import TABLES
+from funnelhouse.schemas import DEFAULTS, TABLES
+
+
+def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
+    """``df`` with the schema's columns in order and types; omitted columns take their default."""
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = F.lit(defaults.get(field.name))
+            cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
 
 
 class Warehouse:
@@ -46,10 +60,12 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.select(*self.schemas[name].fieldNames()).write.mode("append").parquet(self.path(name))
+        """Append rows; columns the frame omits take the table's defaults."""
+        rows = conform(df, self.schemas[name], DEFAULTS.get(name))
+        rows.write.mode("append").parquet(self.path(name))
         self._present.add(name)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a table with a frame that does not read the table itself."""
-        df.select(*self.schemas[name].fieldNames()).write.mode("overwrite").parquet(self.path(name))
+        conform(df, self.schemas[name], DEFAULTS.get(name)).write.mode("overwrite").parquet(self.path(name))
         self._present.add(name)

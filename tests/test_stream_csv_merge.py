@@ -110,3 +110,14 @@ def test_range_lookup_matches_scan(spark):
     got = {r.t: r.k for r in range_lookup(df, "t", spans, "lo", "hi", ["k"], max_buckets=3).collect()}
     assert got == {T(2023, 12, 31): None, T(2024, 1, 1): None, T(2024, 1, 2): 1, T(2024, 1, 3, 12): 1,
                    T(2024, 1, 3, 12, 0, 1): 2, T(2024, 2, 1): 2, T(2030, 5, 5): 3}
+
+
+def test_append_fills_defaults(spark):
+    wh = Warehouse(spark, new_workspace(spark, "defaults"))
+    wh.append("dim_campaign", spark.createDataFrame([(1, "cmp-1", "cmp-1")],
+                                                    "campaign_sk long, campaign_id string, campaign_name string"))
+    wh.append("pipeline_runs", spark.createDataFrame([("r1", "event_ingestion", "RUNNING")],
+                                                     "run_id string, pipeline string, status string"))
+    assert wh.read("dim_campaign").first().status == "ACTIVE"
+    run = wh.read("pipeline_runs").first()
+    assert (run.rows_read, run.rows_inserted, run.rows_rejected, run.error_msg) == (0, 0, 0, None)
