@@ -77,7 +77,6 @@ def replay_schedule(feed: DataFrame, wh: Warehouse, first_cutoff: dt.datetime =
 
 def _replay(spark, rows: DataFrame, wh: Warehouse, first_cutoff: dt.datetime, every: dt.timedelta,
             prefix: str, pipeline: str, started: dt.datetime, n_runs: int, step: int) -> DataFrame:
-
     runs = (spark.range(1, n_runs + 1).select(F.col("id").cast("int").alias("k"))
             .withColumn("cutoff", F.timestamp_add("MICROSECOND", (F.col("k") - 1).cast("bigint") * F.lit(step),
                                                   ntz(first_cutoff)))
