@@ -139,3 +139,20 @@ def backfill(feed: DataFrame, wh: Warehouse, run_id: str, now: dt.datetime) -> i
     """
     valid = ops.validate(feed).filter(F.col("is_valid"))
     return write_staging(wh, ops.staged_rows(ops.first_arrival(valid), run_id, now))
+
+
+# Keys and ordering column of the append-only control logs.
+CONTROL_LOGS = {"pipeline_runs": ["run_id"], "watermarks": ["pipeline"]}
+
+
+def compact_log(wh: Warehouse, name: str) -> int:
+    """Rewrite a control log as its latest row per key; return the rows kept.
+
+    Every scheduled run appends a few tiny files to these logs; compaction keeps
+    reads cheap. The result is checkpointed before it replaces the table, so the
+    write never reads the files it replaces.
+    """
+    keys = CONTROL_LOGS[name]
+    latest = latest_per_key(wh.read(name), keys, "logged_at").checkpoint(eager=True)
+    wh.overwrite(name, latest.coalesce(1))
+    return wh.read(name).count()

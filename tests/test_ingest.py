@@ -128,3 +128,16 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         assert ing.current_watermark(other) == ing.current_watermark(utc)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_compacted_logs_keep_current_state(spark):
+    wh = new_wh(spark)
+    feed = feed_frame(spark, [("f1.csv", T1, FILE_1), ("f3.csv", T3, FILE_3)])
+    ing.run_ingest(feed, wh, "run-1", NOW, cutoff=T1)
+    ing.run_ingest(feed, wh, "run-2", NOW)
+    runs_before = sorted(ing.run_log(wh).collect())
+    mark_before = ing.current_watermark(wh)
+    assert ing.compact_log(wh, "pipeline_runs") == 2
+    assert ing.compact_log(wh, "watermarks") == 1
+    assert sorted(ing.run_log(wh).collect()) == runs_before
+    assert ing.current_watermark(wh) == mark_before
