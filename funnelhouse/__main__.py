@@ -16,7 +16,7 @@ import datetime as dt
 
 from funnelhouse.plans import (feed_queries, ingest_queries, quality_queries, report_queries,
                                risk_queries, star_queries)
-from funnelhouse.session import build_session, new_workspace
+from funnelhouse.session import build_session
 from funnelhouse.sources.tables import Warehouse
 
 QUERY_MODULES = [feed_queries, ingest_queries, quality_queries, report_queries, risk_queries, star_queries]
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
-    wh = Warehouse(spark, args.warehouse or new_workspace(spark, args.command))
+    wh = Warehouse(spark, args.warehouse) if args.warehouse else Warehouse.new(spark, args.command)
     now = _time(getattr(args, "now", None)) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
     if args.command == "refresh":

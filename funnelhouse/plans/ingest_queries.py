@@ -43,13 +43,13 @@ def apply_runs(spark: SparkSession, folder: str, wh: Warehouse, runs=RERUN_SCENA
 def rerun_state(spark: SparkSession, folder: str) -> Warehouse:
     """Warehouse after the early, full and repeated runs (built once per application)."""
     return model.memo(spark, folder, "reruns", lambda: apply_runs(
-        spark, folder, Warehouse(spark, new_workspace(spark, "reruns"))))
+        spark, folder, Warehouse.new(spark, "reruns")))
 
 
 def replay_state(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
     """Warehouse and run summary of the daily schedule replayed over all landings."""
     def build():
-        wh = Warehouse(spark, new_workspace(spark, "replay"))
+        wh = Warehouse.new(spark, "replay")
         return wh, replay_schedule(read_feed(spark, folder), wh)
     return model.memo(spark, folder, "replay", build)
 
@@ -87,7 +87,7 @@ def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_missing_events(spark: SparkSession, folder: str) -> DataFrame:
     """Staging after the rerun scenario's first two runs and an insert-only backfill."""
-    wh = apply_runs(spark, folder, Warehouse(spark, new_workspace(spark, "backfill")), RERUN_SCENARIO[:2])
+    wh = apply_runs(spark, folder, Warehouse.new(spark, "backfill"), RERUN_SCENARIO[:2])
     backfill(read_feed(spark, folder), wh, *BACKFILL_RUN)
     return wh.read("stg_events")
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.plans.ingest import run_ingest
 from funnelhouse.plans.star import build_star
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.feed import read_feed, read_table
 from funnelhouse.sources.tables import Warehouse
 
@@ -28,7 +27,7 @@ _lock = threading.RLock()
 
 def loaded(spark: SparkSession, folder: str, name: str = "load") -> Warehouse:
     """A fresh warehouse holding one full load of the folder's feed."""
-    wh = Warehouse(spark, new_workspace(spark, name))
+    wh = Warehouse.new(spark, name)
     run_ingest(read_feed(spark, folder), wh, DEFAULT_RUN_ID, DEFAULT_NOW)
     return wh
 

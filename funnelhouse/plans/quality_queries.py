@@ -15,7 +15,6 @@ from funnelhouse.plans.ingest import run_ingest, run_log
 from funnelhouse.plans.ingest_queries import RERUN_SCENARIO, apply_runs
 from funnelhouse.plans.quality import breach_alerts, crash_alerts, run_quality_check
 from funnelhouse.plans.star import build_star
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.feed import read_feed, read_table
 from funnelhouse.sources.tables import Warehouse
 from funnelhouse.functions.feed import ntz
@@ -74,7 +73,7 @@ def dq_check_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_history(spark: SparkSession, folder: str) -> DataFrame:
     """History after a check on the early build and another after the full rebuild."""
-    wh = Warehouse(spark, new_workspace(spark, "dq-history"))
+    wh = Warehouse.new(spark, "dq-history")
     accounts = read_table(spark, folder, "agent_accounts")
     checks = [("dq-0001", dt.datetime(2025, 10, 15)), ("dq-0002", dt.datetime(2025, 12, 20))]
     for run, (dq_run_id, now) in zip(RERUN_SCENARIO[:2], checks):
@@ -106,7 +105,7 @@ def dq_gate(spark: SparkSession, folder: str, threshold: float = q.THRESHOLD) ->
 
 def alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts of the rerun scenario plus a run against a missing folder, and of two checks."""
-    runs = apply_runs(spark, folder, Warehouse(spark, new_workspace(spark, "alerts")))
+    runs = apply_runs(spark, folder, Warehouse.new(spark, "alerts"))
     missing = folder.rstrip("/") + "/missing-landing-folder"
     try:
         run_ingest(lambda: read_feed(spark, missing), runs, "run-x", NOW)

@@ -14,7 +14,6 @@ from funnelhouse.plans import model
 from funnelhouse.plans.ingest_queries import RERUN_SCENARIO, apply_runs
 from funnelhouse.plans.risk import replace_risk_rows
 from funnelhouse.plans.star import build_star
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.feed import read_table
 from funnelhouse.sources.tables import Warehouse
 
@@ -27,7 +26,7 @@ def _fact(spark, folder):
 
 def daily_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The daily risk table of the default fact, stored by ``date_sk``."""
-    wh = Warehouse(spark, new_workspace(spark, "risk"))
+    wh = Warehouse.new(spark, "risk")
     replace_risk_rows(wh, r.risk_scores(_fact(spark, folder)))
     return wh.read("fct_daily_risk_scores")
 
@@ -153,7 +152,7 @@ def throughput_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Risk table of the early build, with November onwards replaced from the full build."""
-    wh = Warehouse(spark, new_workspace(spark, "replace"))
+    wh = Warehouse.new(spark, "replace")
     apply_runs(spark, folder, wh, RERUN_SCENARIO[:1])
     build_star(wh, read_table(spark, folder, "agent_accounts"))
     replace_risk_rows(wh, r.risk_scores(wh.read("fct_agent_events")))
@@ -174,7 +173,7 @@ def refresh(spark: SparkSession, folder: str, run_id: str = model.DEFAULT_RUN_ID
     from funnelhouse.plans.quality import run_quality_check
     from funnelhouse.plans.risk import write_daily_risk
     from funnelhouse.sources.feed import read_feed
-    wh = wh or Warehouse(spark, new_workspace(spark, "refresh"))
+    wh = wh or Warehouse.new(spark, "refresh")
     run_ingest(read_feed(spark, folder), wh, run_id, now)
     build_star(wh, read_table(spark, folder, "agent_accounts"))
     card = run_quality_check(wh, f"dq-{uuid.uuid4().hex[:12]}", now)

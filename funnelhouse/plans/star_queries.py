@@ -9,7 +9,6 @@ from funnelhouse.operators.history import apply_segment_changes, as_of_versions
 from funnelhouse.plans import model
 from funnelhouse.plans.ingest_queries import RERUN_SCENARIO, apply_runs
 from funnelhouse.plans.star import build_dim_lead
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.feed import read_table
 from funnelhouse.sources.tables import Warehouse
 
@@ -42,7 +41,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Lead dimension built after the early run, then again after the full run."""
-    wh = Warehouse(spark, new_workspace(spark, "keys"))
+    wh = Warehouse.new(spark, "keys")
     for run in RERUN_SCENARIO[:2]:
         apply_runs(spark, folder, wh, [run])
         build_dim_lead(wh, wh.read("stg_events"))
@@ -52,7 +51,7 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def lead_history(spark: SparkSession, folder: str) -> DataFrame:
     """The default lead dimension with segment changes applied, written to its own table."""
     def build():
-        wh = Warehouse(spark, new_workspace(spark, "lead-history"))
+        wh = Warehouse.new(spark, "lead-history")
         versions = apply_segment_changes(model.default_model(spark, folder).read("dim_lead"),
                                          read_table(spark, folder, "segment_changes"))
         wh.append("dim_lead", versions)

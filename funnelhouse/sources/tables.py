@@ -32,11 +32,20 @@ def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) ->
 class Warehouse:
     """Parquet tables under ``root``, each read with its declared schema."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None,
+                 fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(TABLES if schemas is None else schemas)
         self._present: set[str] = set()
+        # A fresh warehouse holds only the tables written through this object.
+        self._fresh = fresh
+
+    @classmethod
+    def new(cls, spark: SparkSession, name: str) -> "Warehouse":
+        """An empty warehouse in a new folder under the session's shared folder."""
+        from funnelhouse.session import new_workspace
+        return cls(spark, new_workspace(spark, name), fresh=True)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -52,6 +61,8 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The stored table; a table never written reads as an empty frame of its schema."""
         schema = self.schemas[name]
+        if self._fresh and name not in self._present:
+            return self.spark.createDataFrame([], schema)
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException as exc:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from funnelhouse.operators import ingest as ops
 from funnelhouse.plans import ingest as ing
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.tables import Warehouse
 from tests.feeds import FILE_1, FILE_3, feed_frame
 
@@ -17,7 +16,7 @@ NOW = dt.datetime(2024, 2, 1)
 
 
 def new_wh(spark):
-    return Warehouse(spark, new_workspace(spark, "test"))
+    return Warehouse.new(spark, "test")
 
 
 def test_three_runs_match_hand_worked_counts(spark):

@@ -6,7 +6,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from funnelhouse.plans import ingest as ing
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.tables import Warehouse
 from tests.feeds import feed_frame
 
@@ -45,9 +44,9 @@ def staged(wh):
 def test_split_load_equals_single_load_and_rerun_is_noop(spark, lines, split):
     files = build(lines, 4)
     feed = feed_frame(spark, files)
-    whole = Warehouse(spark, new_workspace(spark, "prop-whole"))
+    whole = Warehouse.new(spark, "prop-whole")
     ing.run_ingest(feed, whole, "one", NOW)
-    parts = Warehouse(spark, new_workspace(spark, "prop-parts"))
+    parts = Warehouse.new(spark, "prop-parts")
     cutoff = files[split - 1][1]
     ing.run_ingest(feed, parts, "first", NOW, cutoff=cutoff)
     ing.run_ingest(feed, parts, "second", NOW)

@@ -5,7 +5,6 @@ import datetime as dt
 from funnelhouse.plans import ingest as ing
 from funnelhouse.plans.quality_queries import gated_risk
 from funnelhouse.plans.risk_queries import refresh
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.tables import Warehouse
 
 NOW = dt.datetime(2025, 12, 1)
@@ -18,7 +17,7 @@ def _sorted(rows):
 
 
 def test_second_refresh_changes_no_data(spark, sf0001):
-    wh = Warehouse(spark, new_workspace(spark, "refresh-test"))
+    wh = Warehouse.new(spark, "refresh-test")
     refresh(spark, sf0001, "run-0001", NOW, wh=wh)
     before = {t: _sorted(wh.read(t).drop("run_id", "ingested_at", "created_at").collect()) for t in DATA}
     refresh(spark, sf0001, "run-0002", NOW, wh=wh)
@@ -30,7 +29,7 @@ def test_second_refresh_changes_no_data(spark, sf0001):
 
 
 def test_gate_closed_at_full_threshold(spark, sf0001):
-    wh = Warehouse(spark, new_workspace(spark, "gate-test"))
+    wh = Warehouse.new(spark, "gate-test")
     refresh(spark, sf0001, "run-0001", NOW, gate=True, wh=wh)
     stored = wh.read("fct_daily_risk_scores").count()
     out = gated_risk(wh, NOW, 100.0, "dq-strict")

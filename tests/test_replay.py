@@ -6,7 +6,6 @@ import pytest
 
 from funnelhouse.plans import ingest as ing
 from funnelhouse.plans.replay import replay_schedule, schedule_length
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.feed import read_feed
 from funnelhouse.sources.tables import Warehouse
 
@@ -15,7 +14,7 @@ STAGED = ["event_id", "event_timestamp", "lead_id", "campaign_id", "event_type",
 
 
 def brute_force(spark, feed, first, every, n_runs):
-    wh = Warehouse(spark, new_workspace(spark, "brute"))
+    wh = Warehouse.new(spark, "brute")
     rows = []
     for k in range(n_runs):
         cutoff = first + k * every
@@ -36,7 +35,7 @@ def test_replay_equals_sequential_runs(spark, folder_name, first, every):
     feed = read_feed(spark, folder)
     n_runs = schedule_length(feed, first, every)
     expected_wh, expected_runs = brute_force(spark, feed, first, every, n_runs)
-    wh = Warehouse(spark, new_workspace(spark, "replay"))
+    wh = Warehouse.new(spark, "replay")
     summary = replay_schedule(feed, wh, first, every)
     got_runs = [tuple(r) for r in summary.collect()]
     assert got_runs == expected_runs

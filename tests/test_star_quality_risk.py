@@ -12,7 +12,6 @@ from funnelhouse.operators.keys import assign_dense_keys
 from funnelhouse.plans import ingest as ing
 from funnelhouse.plans.star import build_star
 from funnelhouse.schemas import DIM_LEAD, FACT_EVENTS
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.feed import read_feed, read_table
 from funnelhouse.sources.tables import Warehouse
 from tests.feeds import FILE_1, FILE_3, feed_frame
@@ -21,7 +20,7 @@ T = dt.datetime
 
 
 def test_rebuild_adds_nothing_and_new_keys_go_above(spark, sf0001):
-    wh = Warehouse(spark, new_workspace(spark, "star"))
+    wh = Warehouse.new(spark, "star")
     feed = read_feed(spark, sf0001)
     accounts = read_table(spark, sf0001, "agent_accounts")
     ing.run_ingest(feed.filter(F.col("landed_at") < T(2025, 10, 20)), wh, "a", T(2025, 10, 20))
@@ -155,7 +154,7 @@ def test_lead_history_versions(spark):
 
 
 def test_first_load_star_counts(spark):
-    wh = Warehouse(spark, new_workspace(spark, "star-small"))
+    wh = Warehouse.new(spark, "star-small")
     ing.run_ingest(feed_frame(spark, [("f1.csv", T(2024, 1, 5), FILE_1)]), wh, "run-1", T(2024, 2, 1))
     accounts = spark.createDataFrame([("agt-1", "Agent", "1+ Year", 30, 60, T(2023, 1, 1), True)],
                                      "agent_id string, agent_name string, account_age_tier string, "

@@ -8,7 +8,6 @@ from funnelhouse.operators.lookup import range_lookup
 from funnelhouse.operators.merge import latest_per_key, replace_by_key, update_by_key, upsert
 from funnelhouse.operators.reports import furthest_stage
 from funnelhouse.plans import ingest as ing
-from funnelhouse.session import new_workspace
 from funnelhouse.sources.csv_files import read_events_csv, read_landing_csv, write_events_csv
 from funnelhouse.sources.tables import Warehouse
 from funnelhouse.streaming import ingest as streams
@@ -43,7 +42,7 @@ def test_stream_restart_equals_batch(spark, scratch):
     half = len(FILE_1) // 2
     write_landing(root, "in/a.csv", T(2024, 1, 2), FILE_1[:half])
     write_landing(root, "in/b.csv", T(2024, 1, 3), FILE_1[half:])
-    wh = Warehouse(spark, new_workspace(spark, "stream-test"))
+    wh = Warehouse.new(spark, "stream-test")
     checkpoint = wh.path("_checkpoint")
     streams.ingest_stream(spark, root, wh, checkpoint, max_files_per_trigger=1).awaitTermination()
     first = wh.read("stg_events").count()
@@ -52,7 +51,7 @@ def test_stream_restart_equals_batch(spark, scratch):
     write_landing(root, "in/c.csv", T(2024, 1, 6), FILE_3)
     streams.ingest_stream(spark, root, wh, checkpoint, max_files_per_trigger=1).awaitTermination()
 
-    batch = Warehouse(spark, new_workspace(spark, "batch-test"))
+    batch = Warehouse.new(spark, "batch-test")
     feed = feed_frame(spark, [("in/a.csv", T(2024, 1, 2), FILE_1[:half]),
                               ("in/b.csv", T(2024, 1, 3), FILE_1[half:]), ("in/c.csv", T(2024, 1, 6), FILE_3)])
     ing.backfill(feed, batch, "all", T(2024, 2, 1))
@@ -113,7 +112,7 @@ def test_range_lookup_matches_scan(spark):
 
 
 def test_append_fills_defaults(spark):
-    wh = Warehouse(spark, new_workspace(spark, "defaults"))
+    wh = Warehouse.new(spark, "defaults")
     wh.append("dim_campaign", spark.createDataFrame([(1, "cmp-1", "cmp-1")],
                                                     "campaign_sk long, campaign_id string, campaign_name string"))
     wh.append("pipeline_runs", spark.createDataFrame([("r1", "event_ingestion", "RUNNING")],
