@@ -62,16 +62,17 @@ def test_rows_we_reject_on_purpose(spark):
                    "e27": None}
 
 
-def test_stop_before_watermark_then_rerun_equals_clean_run(spark, monkeypatch):
+@pytest.mark.parametrize("step", ["write_dead_letters", "write_staging", "write_watermark"])
+def test_stop_before_each_write_then_rerun_equals_clean_run(spark, monkeypatch, step):
     feed = feed_frame(spark, [("f1.csv", T1, FILE_1), ("f3.csv", T3, FILE_3)])
     clean = new_wh(spark)
     ing.run_ingest(feed, clean, "run-1", NOW)
     crashed = new_wh(spark)
 
     def stop(*args, **kwargs):
-        raise RuntimeError("stopped before the watermark write")
+        raise RuntimeError(f"stopped before {step}")
 
-    monkeypatch.setattr(ing, "write_watermark", stop)
+    monkeypatch.setattr(ing, step, stop)
     with pytest.raises(RuntimeError):
         ing.run_ingest(feed, crashed, "run-1", NOW)
     monkeypatch.undo()
