@@ -65,17 +65,39 @@ def _log_run(wh: Warehouse, run_id: str, pipeline: str, start: dt.datetime, end,
     wh.append("pipeline_runs", spark.createDataFrame(row, wh.schemas["pipeline_runs"]))
 
 
-def write_dead_letters(wh: Warehouse, rejected: DataFrame) -> None:
-    """Insert dead letters whose id is not stored yet."""
-    wh.append("dead_letter_queue", new_rows(wh.read("dead_letter_queue"), rejected, ["dlq_id"]))
+# Batches of at most this many rows (counted first) look their keys up in the stored table
+# through a broadcast of the batch's keys, so the stored key column is scanned, not shuffled.
+KEY_PROBE_LIMIT = 1_000_000
+
+
+def insert_new(wh: Warehouse, name: str, incoming: DataFrame, keys: list[str]) -> int:
+    """Append the incoming rows whose key the table lacks; return how many were appended.
+
+    A batch within ``KEY_PROBE_LIMIT`` rows first finds which of its keys are
+    stored (a semi-join of the stored keys against the broadcast batch keys),
+    then drops those; a larger batch is anti-joined with the stored keys directly.
+    """
+    batch = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = wh.read(name).select(*keys)
+        if batch.count() <= KEY_PROBE_LIMIT:
+            stored = stored.join(F.broadcast(batch.select(*keys).distinct()), keys, "left_semi")
+        fresh = new_rows(stored, batch, keys)
+        appended = Observation(f"appended-{name}")
+        wh.append(name, fresh.observe(appended, F.count(F.lit(1)).alias("n")))
+        return int(appended.get["n"])
+    finally:
+        batch.unpersist()
+
+
+def write_dead_letters(wh: Warehouse, rejected: DataFrame) -> int:
+    """Insert dead letters whose id is not stored yet; return how many."""
+    return insert_new(wh, "dead_letter_queue", rejected, ["dlq_id"])
 
 
 def write_staging(wh: Warehouse, staged: DataFrame) -> int:
     """Insert staged events whose ``event_id`` is not stored yet; return how many."""
-    fresh = new_rows(wh.read("stg_events"), staged, ["event_id"])
-    inserted = Observation("inserted")
-    wh.append("stg_events", fresh.observe(inserted, F.count(F.lit(1)).alias("n")))
-    return int(inserted.get["n"])
+    return insert_new(wh, "stg_events", staged, ["event_id"])
 
 
 def write_watermark(wh: Warehouse, pipeline: str, mark: dt.datetime, updated_at: dt.datetime) -> None:
