@@ -8,9 +8,12 @@ staged numbers only the new members, above the stored maximum.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from funnelhouse.functions.feed import ntz
 from funnelhouse.operators import star as ops
 from funnelhouse.operators.merge import new_rows
+from funnelhouse.plans.ingest import wall_clock
 from funnelhouse.sources.tables import Warehouse
 
 
@@ -30,9 +33,25 @@ def build_dim_date(wh: Warehouse, staging: DataFrame) -> None:
     wh.append("dim_date", ops.dim_date_rows(staging, wh.read("dim_date")))
 
 
-def new_events(wh: Warehouse, staging: DataFrame) -> DataFrame:
-    """Staged events the fact lacks, computed once and checkpointed to the shared folder."""
-    return new_rows(wh.read("fct_agent_events"), staging, ["event_id"]).checkpoint(eager=True)
+# Pending batches of at most this many rows (counted) probe the fact's keys through a broadcast.
+KEY_PROBE_LIMIT = 1_000_000
+
+
+def new_events(wh: Warehouse, staging: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged events the fact lacks, and the staging runs they came from.
+
+    Only rows of staging runs no earlier build consumed are considered; those
+    are checkpointed, and a counted pending set of checked size finds its ids in
+    the fact through a broadcast of its own ids (the fact's key column is
+    scanned, not shuffled). Rows already in the fact are dropped either way.
+    """
+    done = wh.read("built_runs").select("run_id").distinct()
+    pending = staging.join(done, "run_id", "left_anti").checkpoint(eager=True)
+    stored = wh.read("fct_agent_events").select("event_id")
+    if pending.count() <= KEY_PROBE_LIMIT:
+        stored = stored.join(F.broadcast(pending.select("event_id").distinct()), "event_id", "left_semi")
+    delta = new_rows(stored, pending, ["event_id"]).checkpoint(eager=True)
+    return delta, pending.select("run_id").distinct()
 
 
 def build_fact(wh: Warehouse, events: DataFrame) -> None:
@@ -45,16 +64,19 @@ def build_fact(wh: Warehouse, events: DataFrame) -> None:
 def build_star(wh: Warehouse, accounts: DataFrame, staging: DataFrame | None = None) -> int:
     """Write the four dimensions, then the fact; return the fact's row count.
 
-    Only events the fact lacks are read after one anti-join: every event already
-    in the fact has its lead, campaign and date stored (dimensions are written
-    before the fact), so new members can only come from the new events, and a
-    lead's earliest staged event is among them.
+    Only events the fact lacks are used: every event already in the fact has its
+    lead, campaign and date stored (dimensions are written before the fact), so
+    new members can only come from the new events, and a lead's earliest staged
+    event is among them. Staging runs a previous build consumed are skipped.
     """
     staging = wh.read("stg_events") if staging is None else staging
-    delta = new_events(wh, staging)
+    delta, runs = new_events(wh, staging)
     build_dim_agent(wh, accounts)
     build_dim_campaign(wh, delta)
     build_dim_lead(wh, delta)
     build_dim_date(wh, delta)
     build_fact(wh, delta)
+    # Mark the runs consumed only after their facts are stored; a build stopped
+    # earlier simply considers the same runs again.
+    wh.append("built_runs", runs.withColumn("built_at", ntz(wall_clock())))
     return wh.read("fct_agent_events").count()
