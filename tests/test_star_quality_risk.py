@@ -168,3 +168,26 @@ def test_first_load_star_counts(spark):
     assert abs(card.score_completeness - 85.714286) < 1e-6 and card.status == "FAIL"
     assert abs(card.composite_score - 94.285714) < 1e-6
     assert FILE_3
+
+
+def test_build_stopped_before_marking_runs_adds_nothing_on_rerun(spark, sf0001):
+    wh = Warehouse.new(spark, "star-stop")
+    ing.run_ingest(read_feed(spark, sf0001), wh, "a", T(2025, 12, 1))
+    accounts = read_table(spark, sf0001, "agent_accounts")
+    original = wh.append
+
+    def append(name, df):
+        if name == "built_runs":
+            raise RuntimeError("stopped before recording the consumed runs")
+        original(name, df)
+
+    wh.append = append
+    try:
+        build_star(wh, accounts)
+    except RuntimeError:
+        pass
+    wh.append = original
+    facts = sorted(wh.read("fct_agent_events").collect())
+    assert build_star(wh, accounts) == len(facts)
+    assert sorted(wh.read("fct_agent_events").collect()) == facts
+    assert wh.read("built_runs").count() == 1
