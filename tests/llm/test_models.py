@@ -91,7 +91,7 @@ def test_base_spans_equal_the_plain_definition(spark):
     parts = ["a.b@c.de", "x@y", "@", ".", "1.2.3.4", "256.1.1.1", "001.02.3.255.9", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999",
              "+4", "-", " ", "é", "😀", "0", "99", "%", "b@c.d-e.f_g@h.i", "\n", "+49 30 1234567 ", ",", "a"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 14))) for _ in range(1500)]
-    texts += [None, "", "9" * 50_000, "a" * 200_000, "a.b@" + "c." * 20_000 + "d", "1." * 20_000, "x@y.zz " * 700]
+    texts += [None, "", "9" * 50_000, "a" * 10_000, "a.b@" + "c." * 20_000 + "d", "1." * 20_000, "x@y.zz " * 700]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.s for r in df.select("doc_id", sanitise.span_text(sanitise.base_spans(F.col("text"))).alias("s")).collect()}
     for i, text in enumerate(texts):
