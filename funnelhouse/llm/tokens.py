@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: The cache starts anew at this many chunks; longer chunks aren't kept.
-CACHED_CHUNKS, CACHED_LENGTH = 400_000, 40
+CACHED_CHUNKS, CACHED_LENGTH = 1_000_000, 40
+MARKS = ",.;:!?)"
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -28,6 +29,20 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class _Known(dict):
+    """Ids of the chunks seen so far, as bytes; a new chunk is encoded when it is looked up."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, chunk: str | bytes) -> bytes:
+        ids = self.encode(chunk if isinstance(chunk, str) else chunk.decode())
+        if len(chunk) <= CACHED_LENGTH:
+            self[chunk] = ids
+        return ids
+
+
 class ChunkEncoder:
     """Gives the ids that the tokenizers library gives, without special tokens added."""
 
@@ -38,38 +53,33 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.lowers = "Lowercase" in json.dumps(json.loads(self.tokenizer.to_str())["normalizer"])
-        self.known: dict[str | bytes, bytes] = {}
+        self.known = _Known(self._chunk)
 
     def whole(self, text: str) -> bytes:
         """Ids of a text encoded in one go, as little-endian unsigned 32-bit integers."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
-        """A word of ASCII letters is one unit of the split pattern, so it goes straight to the BPE model."""
-        word = chunk if self.lowers else chunk[1:] if chunk[0] == " " else chunk
-        if word.isascii() and word.isalpha():
-            units = self.tokenizer.model.tokenize(word if len(word) == len(chunk) else "Ġ" + word)
-            return np.array([u.id for u in units], "<u4").tobytes()
+        """Ids of a chunk. A word of ASCII letters is one unit of the split pattern and goes
+        straight to the BPE model; a single mark at its end is a unit of its own."""
+        word = chunk[1:] if chunk[0] == " " else chunk
+        if word and word.isascii():
+            if word.isalpha():
+                units = self.tokenizer.model.tokenize(word if len(word) == len(chunk) else "Ġ" + word)
+                return np.array([u.id for u in units], "<u4").tobytes()
+            if word[-1] in MARKS and word[:-1].isalpha():
+                stem, mark = chunk[:-1], chunk[-1]
+                return self.known[stem.encode() if self.lowers else stem] + self.known[mark.encode() if self.lowers else mark]
         return self.whole(chunk)
 
     def __call__(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self.whole(text)
+        if len(self.known) > CACHED_CHUNKS:
+            self.known.clear()
         # a tokenizer that lower-cases also drops white space
         chunks = text.encode().lower().split() if self.lowers else CHUNK.findall(text)
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            pass
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
-        long = {}
-        for chunk in set(chunks):
-            if chunk not in known:
-                ids = self._chunk(chunk.decode() if self.lowers else chunk)
-                (known if len(chunk) <= CACHED_LENGTH else long)[chunk] = ids
-        return b"".join([known[c] if c in known else long[c] for c in chunks])
+        return b"".join(map(self.known.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
