@@ -80,8 +80,9 @@ def duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "digest")
     repeated = flagged.filter("maybe")
-    groups = repeated.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("best"),
-                                            F.count("*").alias("group_size"))
+    # stored, so that the join below deals a very large group to several tasks
+    groups = stored(repeated.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("best"),
+                                                   F.count("*").alias("group_size")), "repeated-texts")
     return alone.unionByName(repeated.join(groups, "digest").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), "digest"))

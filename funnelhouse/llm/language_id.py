@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 #: The model is fitted on at most this many documents of each language, chosen by the hash of their id.
-SAMPLE_PER_LANGUAGE = 3_000
+#: Spark keeps that many per task before the shuffle only up to its windowGroupLimitThreshold of 1000.
+SAMPLE_PER_LANGUAGE = 1_000
 SLICE_CHARS = 1 << 18
 LETTER = re.compile(r"[^\W\d_]")
 

@@ -99,8 +99,8 @@ def revealing_terms(found: DataFrame) -> DataFrame:
                   .join(together.select("term").distinct(), "term", "left_semi"), "terms-in-documents")
     total = F.lit(float(found.count()))
     share = F.log2(F.col("both") * total / (F.col("seen") * F.col("documents"))) / F.log2(total / F.col("seen"))
-    shares = (together.join(held.groupBy("term").agg(F.count("*").alias("documents")), "term")
-              .groupBy("term").agg(F.max(share).alias("share")).filter(F.col("share") >= GENERALISE))
+    shares = stored(together.join(held.groupBy("term").agg(F.count("*").alias("documents")), "term")
+                    .groupBy("term").agg(F.max(share).alias("share")).filter(F.col("share") >= GENERALISE), "revealing-terms")
     return held.join(shares, "term").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term")))).alias("removed"),
         F.array_sort(F.collect_set(F.when(F.col("share") < REMOVE, F.col("term")))).alias("generalised"))
