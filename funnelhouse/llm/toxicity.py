@@ -26,6 +26,8 @@ PREFIXES = (4, 5, 6)
 PRECISION = 0.9
 #: Chance that any term at all would pass as a voter by luck.
 LUCK = 0.05
+#: Toxic texts that no other voter explains and a further voter must.
+LEAST_GAIN = 3
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -82,7 +84,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "good": pa.array([other[t] for t in part], pa.int64())})
 
 
-def _choose_voters(votes: np.ndarray, labels: np.ndarray, terms: list[str], support: int) -> list[int]:
+def _choose_voters(votes: np.ndarray, labels: np.ndarray, terms: list[str]) -> list[int]:
     """Take the term that explains most toxic texts not yet explained, again and again.
 
     So a text that exists in many similar copies doesn't turn its ordinary words into voters.
@@ -93,7 +95,7 @@ def _choose_voters(votes: np.ndarray, labels: np.ndarray, terms: list[str], supp
     while len(order):
         gain = votes[open_].sum(axis=0) - 2 * wrong
         best = int(gain.argmax())
-        if gain[best] < support:
+        if gain[best] < LEAST_GAIN:
             break
         chosen.append(order[best])
         open_ &= votes[:, best] == 0
@@ -110,21 +112,20 @@ def label_posteriors(votes: np.ndarray, precision: np.ndarray, rounds: int = 10)
     Expectation-maximisation for a hidden label behind the voters: each round estimates
     their accuracy from the labels it infers, held towards the precision known from the
     sample. A voter that finds nothing abstains; the absence of all votes counts as a vote
-    of its own. A voter's weight is divided by how much it correlates with others among texts
-    with the same label, so voters that repeat each other count once.
+    of its own. Where voters agree that correlate among texts with the same label, their weights
+    are divided by that correlation, so voters that repeat each other count once.
     """
     votes = np.column_stack([votes, ~votes.any(axis=1)])
-    times, share = votes.sum(axis=0) + 1e-9, np.ones(votes.shape[1])
+    times, repeats = votes.sum(axis=0) + 1e-9, np.eye(votes.shape[1])
     posterior = (votes * precision).max(axis=1)
     for _ in range(rounds):
         accuracy = (posterior @ votes / times + precision) / 2
         for w in (posterior, 1 - posterior):
             centred = (votes - w @ votes / (w.sum() + 1e-9)) * np.sqrt(w)[:, None]
             scale = np.sqrt((centred ** 2).sum(axis=0)) + 1e-9
-            correlation = np.clip(centred.T @ centred / np.outer(scale, scale), 0, 1)
-            share = np.maximum(share, (correlation * (correlation > 0.3)).sum(axis=0))
+            repeats = np.maximum(repeats, np.clip(centred.T @ centred / np.outer(scale, scale), 0, 1))
         prior = _logit(posterior.mean())
-        odds = prior + votes @ ((_logit(accuracy) - prior) / share)
+        odds = prior + (votes / np.maximum(1, votes @ repeats)) @ (_logit(accuracy) - prior)
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
@@ -174,7 +175,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     votes, truth = np.zeros((total, len(terms)), np.float32), found["toxic"].to_numpy()
     for i, hits in enumerate(found["votes"].to_pylist()):
         votes[i, hits] = 1
-    chosen = _choose_voters(votes, truth, terms, support)
+    chosen = _choose_voters(votes, truth, terms)
     if not chosen:
         return ToxicityModel([], np.zeros(0), math.log(base / (1 - base)))
     votes = votes[:, chosen].astype(float)
