@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import uuid
 
 from funnelhouse.plans import (feed_queries, ingest_queries, quality_queries, report_queries,
                                risk_queries, star_queries)
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--warehouse")
         p.add_argument("--master")
         if name in ("refresh", "ingest"):
-            p.add_argument("--run-id", default="run-0001")
+            p.add_argument("--run-id", default=f"run-{uuid.uuid4().hex[:12]}")
             p.add_argument("--now", default=None)
         if name == "refresh":
             p.add_argument("--gate", action="store_true")

@@ -19,7 +19,7 @@ STAGE_RANKS = {"INVITE_SENT": 1, "INVITE_ACCEPTED": 2, "MESSAGE_SENT": 3,
 NULL_LIKE_LEAD_IDS = ["NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a", "#N/A", "<NA>"]
 
 # Event time text: date, space, time, optional 1-6 digit fraction; nothing else.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 REASON_MALFORMED = "Malformed row"
 REASON_MISSING_LEAD = "Missing lead_id"

@@ -20,12 +20,13 @@ def core_kpis(fact: DataFrame) -> DataFrame:
     """Totals by type, overall rates, mean daily invites and active leads, in one row.
 
     The mean over present days of each day's invites is the invite total over
-    the number of distinct days, so one aggregate suffices.
+    the number of distinct days, so one aggregate suffices. An empty fact has zero
+    totals and no rates.
     """
     totals = fact.agg(F.count(F.lit(1)).alias("total_events"), *type_counts(),
                       F.count_distinct("lead_sk").alias("active_leads"),
                       F.count_distinct("date_sk").alias("_days"))
-    return totals.filter(F.col("total_events") > 0).select(
+    return totals.select(
         "total_events", *COUNT_NAMES,
         rate("accepts", "invites").alias("acceptance_rate"),
         rate("replies", "messages").alias("reply_rate"),

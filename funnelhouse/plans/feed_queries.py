@@ -63,10 +63,13 @@ def load_stats(spark: SparkSession, folder: str) -> DataFrame:
     keeps a hot id cheap) and are counted per file before joining the per-file
     totals, so no step holds all rows of one id.
     """
-    read = ops.read_after(ops.validate(read_feed(spark, folder)), ops.EPOCH)
-    totals = read.groupBy("landing_file").agg(
-        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~F.col("is_valid")).alias("rows_rejected"))
+    rows = ops.validate(read_feed(spark, folder))
+    read = ops.read_after(rows, ops.EPOCH)
+    # a file with no row to read still gets a row of zeros
+    is_read = F.col("event_time").isNull() | (F.col("event_time") > ntz(ops.EPOCH))
+    totals = rows.groupBy("landing_file").agg(
+        F.max("landed_at").alias("landed_at"), F.count_if(is_read).alias("rows_read"),
+        F.count_if(is_read & ~F.col("is_valid")).alias("rows_rejected"))
     first = F.min_by(F.col("landing_file"), F.struct(*ops.FILE_ORDER))
     survivors = (read.filter(F.col("is_valid")).groupBy("event_id").agg(first.alias("landing_file"))
                  .groupBy("landing_file").agg(F.count(F.lit(1)).alias("rows_inserted")))

@@ -24,6 +24,7 @@ from funnelhouse.sources.tables import Warehouse
 from funnelhouse.functions.feed import ntz
 
 PIPELINE = "event_ingestion"
+ALERT_CRASH = "PIPELINE_CRASH"
 
 
 @dataclass
@@ -45,7 +46,7 @@ def wall_clock() -> dt.datetime:
 def current_watermark(wh: Warehouse, pipeline: str = PIPELINE) -> dt.datetime:
     """The pipeline's stored watermark, or 1970-01-01 00:00:00 when it has none."""
     row = (wh.read("watermarks").filter(F.col("pipeline") == pipeline)
-           .agg(F.max_by("last_watermark", "logged_at")).first())
+           .agg(F.max(F.struct("logged_at", "last_watermark"))["last_watermark"]).first())
     return row[0] if row[0] is not None else ops.EPOCH
 
 
@@ -65,23 +66,17 @@ def _log_run(wh: Warehouse, run_id: str, pipeline: str, start: dt.datetime, end,
     wh.append("pipeline_runs", spark.createDataFrame(row, wh.schemas["pipeline_runs"]))
 
 
-# Batches of at most this many rows (counted first) look their keys up in the stored table
-# through a broadcast of the batch's keys, so the stored key column is scanned, not shuffled.
-KEY_PROBE_LIMIT = 1_000_000
-
-
 def insert_new(wh: Warehouse, name: str, incoming: DataFrame, keys: list[str]) -> int:
     """Append the incoming rows whose key the table lacks; return how many were appended.
 
-    A batch within ``KEY_PROBE_LIMIT`` rows first finds which of its keys are
-    stored (a semi-join of the stored keys against the broadcast batch keys),
-    then drops those; a larger batch is anti-joined with the stored keys directly.
+    A semi-join finds which of the batch's keys are stored, and those are dropped.
+    The batch is persisted, so Spark knows its size and broadcasts its keys if they
+    are few; the stored key column is then scanned, not shuffled.
     """
     batch = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = wh.read(name).select(*keys)
-        if batch.count() <= KEY_PROBE_LIMIT:
-            stored = stored.join(F.broadcast(batch.select(*keys).distinct()), keys, "left_semi")
+        batch.count()
+        stored = wh.read(name).select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi")
         fresh = new_rows(stored, batch, keys)
         appended = Observation(f"appended-{name}")
         wh.append(name, fresh.observe(appended, F.count(F.lit(1)).alias("n")))
@@ -111,8 +106,11 @@ def run_ingest(feed: DataFrame | Callable[[], DataFrame], wh: Warehouse, run_id:
                pipeline: str = PIPELINE) -> RunResult:
     """One incremental load of ``feed`` (rows landed at or before ``cutoff``) into ``wh``.
 
-    The run is logged as RUNNING, then SUCCESS with its counters; on error it is
-    logged as FAILED with zero counters and the error is raised again.
+    The run is logged as RUNNING, then SUCCESS with its counters, and the watermark
+    moves last: a run stopped anywhere reads the same rows again. Inserted rows are those
+    staged under the run's id, so a rerun counts what the stopped attempt staged. On error
+    the run is logged as FAILED with zero counters, a crash alert is stored, and the error
+    is raised again.
     """
     start = wall_clock()
     _log_run(wh, run_id, pipeline, start, None, (0, 0, 0), "RUNNING", None)
@@ -127,26 +125,24 @@ def run_ingest(feed: DataFrame | Callable[[], DataFrame], wh: Warehouse, run_id:
 
         write_dead_letters(wh, ops.dead_letter_rows(read.filter(~F.col("is_valid")), run_id, now))
 
-        stats = Observation("read")
-        observed = read.observe(
-            stats,
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(~F.col("is_valid")).alias("rows_rejected"),
-            F.max(F.when(F.col("is_valid"), F.col("event_time"))).alias("max_time"))
-        survivors = ops.first_arrival(observed.filter(F.col("is_valid")))
-        inserted = write_staging(wh, ops.staged_rows(survivors, run_id, now))
-        got = stats.get
-        rows_read, rows_rejected, max_time = int(got["rows_read"]), int(got["rows_rejected"]), got["max_time"]
+        rows_read, rows_rejected, max_time = read.agg(
+            F.count(F.lit(1)), F.count_if(~F.col("is_valid")),
+            F.max(F.when(F.col("is_valid"), F.col("event_time")))).first()
+        survivors = ops.first_arrival(read.filter(F.col("is_valid")))
+        write_staging(wh, ops.staged_rows(survivors, run_id, now))
+        inserted = wh.read("stg_events").filter(F.col("run_id") == run_id).count()
 
+        _log_run(wh, run_id, pipeline, start, wall_clock(), (rows_read, inserted, rows_rejected),
+                 "SUCCESS", None)
         after = mark
         if max_time is not None:
             after = max(mark, max_time)
             write_watermark(wh, pipeline, after, now)
-        _log_run(wh, run_id, pipeline, start, wall_clock(), (rows_read, inserted, rows_rejected),
-                 "SUCCESS", None)
         return RunResult(run_id, "SUCCESS", rows_read, inserted, rows_rejected, mark, after)
     except Exception as exc:
-        _log_run(wh, run_id, pipeline, start, wall_clock(), (0, 0, 0), "FAILED", str(exc)[:4000])
+        end = wall_clock()
+        _log_run(wh, run_id, pipeline, start, end, (0, 0, 0), "FAILED", str(exc))
+        wh.append("alerts", wh.spark.createDataFrame([(run_id, ALERT_CRASH, str(exc), end)], wh.schemas["alerts"]))
         raise
     finally:
         if read is not None:

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.operators.quality import THRESHOLD, scorecard
-from funnelhouse.plans.ingest import run_log
+from funnelhouse.plans.ingest import ALERT_CRASH, run_log
 from funnelhouse.sources.tables import Warehouse
 from funnelhouse.functions.feed import ntz
 
-ALERT_CRASH = "PIPELINE_CRASH"
 ALERT_BREACH = "DQ_THRESHOLD_BREACH"
 
 
@@ -26,8 +25,12 @@ def run_quality_check(wh: Warehouse, dq_run_id: str, now: dt.datetime,
     """Append the scorecard of the stored fact to the history; empty fact appends nothing.
 
     Returns the stored history row (empty when the fact is empty). A FAIL also
-    appends a breach alert with the composite score.
+    appends a breach alert with the composite score. Repeating a check under the same
+    id returns the stored row and adds nothing.
     """
+    row = wh.read("dq_results_history").filter(F.col("dq_run_id") == dq_run_id)
+    if not row.isEmpty():
+        return row
     card = scorecard(wh.read("fct_agent_events"), wh.read("dim_lead"), now, threshold)
     wh.append("dq_results_history", history_row(card, dq_run_id, now))
     row = wh.read("dq_results_history").filter(F.col("dq_run_id") == dq_run_id)

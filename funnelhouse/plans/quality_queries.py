@@ -13,7 +13,7 @@ from funnelhouse.schemas import DAILY_RISK
 from funnelhouse.plans import model
 from funnelhouse.plans.ingest import run_ingest, run_log
 from funnelhouse.plans.ingest_queries import RERUN_SCENARIO, apply_runs
-from funnelhouse.plans.quality import breach_alerts, crash_alerts, run_quality_check
+from funnelhouse.plans.quality import ALERT_BREACH, breach_alerts, crash_alerts, run_quality_check
 from funnelhouse.plans.star import build_star
 from funnelhouse.sources.feed import read_feed, read_table
 from funnelhouse.sources.tables import Warehouse
@@ -95,6 +95,9 @@ def gated_risk(wh: Warehouse, now: dt.datetime, threshold: float, dq_run_id: str
         from funnelhouse.plans.risk import write_daily_risk
         write_daily_risk(wh)
         return wh.read("fct_daily_risk_scores")
+    if card.isEmpty():
+        missing = [(dq_run_id, ALERT_BREACH, "no events to check", now)]
+        wh.append("alerts", wh.spark.createDataFrame(missing, wh.schemas["alerts"]))
     return wh.spark.createDataFrame([], DAILY_RISK)
 
 

@@ -7,10 +7,10 @@ staged numbers only the new members, above the stored maximum.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from funnelhouse.functions.feed import ntz
 from funnelhouse.operators import star as ops
 from funnelhouse.operators.merge import new_rows
 from funnelhouse.plans.ingest import wall_clock
@@ -33,25 +33,22 @@ def build_dim_date(wh: Warehouse, staging: DataFrame) -> None:
     wh.append("dim_date", ops.dim_date_rows(staging, wh.read("dim_date")))
 
 
-# Pending batches of at most this many rows (counted) probe the fact's keys through a broadcast.
-KEY_PROBE_LIMIT = 1_000_000
+def pending_files(wh: Warehouse) -> list[str]:
+    """Files of the staging table that no earlier build has consumed.
 
+    Staging is only ever appended to, and each append writes files with new names, so a
+    build reads what was staged since the last one, under whatever run id.
+    """
+    done = {row.file for row in wh.read("built_files").select("file").collect()}
+    return sorted(set(wh.read("stg_events").inputFiles()) - done)
 
-def new_events(wh: Warehouse, staging: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Staged events the fact lacks, and the staging runs they came from.
 
-    Only rows of staging runs no earlier build consumed are considered; those
-    are checkpointed, and a counted pending set of checked size finds its ids in
-    the fact through a broadcast of its own ids (the fact's key column is
-    scanned, not shuffled). Rows already in the fact are dropped either way.
-    """
-    done = wh.read("built_runs").select("run_id").distinct()
-    pending = staging.join(done, "run_id", "left_anti").checkpoint(eager=True)
-    stored = wh.read("fct_agent_events").select("event_id")
-    if pending.count() <= KEY_PROBE_LIMIT:
-        stored = stored.join(F.broadcast(pending.select("event_id").distinct()), "event_id", "left_semi")
-    delta = new_rows(stored, pending, ["event_id"]).checkpoint(eager=True)
-    return delta, pending.select("run_id").distinct()
+def new_events(wh: Warehouse, files: list[str]) -> DataFrame:
+    """Events in these staging files that the fact lacks."""
+    reader = wh.spark.read.schema(wh.schemas["stg_events"])
+    pending = reader.parquet(*map(unquote, files)) if files else wh.spark.createDataFrame([], wh.schemas["stg_events"])
+    stored = wh.read("fct_agent_events").select("event_id").join(pending.select("event_id").distinct(), "event_id", "left_semi")
+    return new_rows(stored, pending, ["event_id"]).checkpoint(eager=True)
 
 
 def build_fact(wh: Warehouse, events: DataFrame) -> None:
@@ -61,22 +58,24 @@ def build_fact(wh: Warehouse, events: DataFrame) -> None:
     wh.append("fct_agent_events", rows)
 
 
-def build_star(wh: Warehouse, accounts: DataFrame, staging: DataFrame | None = None) -> int:
+def build_star(wh: Warehouse, accounts: DataFrame) -> int:
     """Write the four dimensions, then the fact; return the fact's row count.
 
     Only events the fact lacks are used: every event already in the fact has its
     lead, campaign and date stored (dimensions are written before the fact), so
     new members can only come from the new events, and a lead's earliest staged
-    event is among them. Staging runs a previous build consumed are skipped.
+    event is among them. Staging files a previous build consumed are not read.
     """
-    staging = wh.read("stg_events") if staging is None else staging
-    delta, runs = new_events(wh, staging)
+    files = pending_files(wh)
+    delta = new_events(wh, files)
     build_dim_agent(wh, accounts)
     build_dim_campaign(wh, delta)
     build_dim_lead(wh, delta)
     build_dim_date(wh, delta)
     build_fact(wh, delta)
-    # Mark the runs consumed only after their facts are stored; a build stopped
-    # earlier simply considers the same runs again.
-    wh.append("built_runs", runs.withColumn("built_at", ntz(wall_clock())))
+    # Record the files only after their facts are stored; a build stopped earlier
+    # simply considers the same files again.
+    if files:
+        built = wh.spark.createDataFrame([(file, wall_clock()) for file in files], wh.schemas["built_files"])
+        wh.append("built_files", built.coalesce(1))
     return wh.read("fct_agent_events").count()

@@ -89,11 +89,11 @@ AGENT_RISK = struct(
     "rolling_7d_acceptance_std DOUBLE, z_score_acceptance DOUBLE, composite_risk_score INT, "
     "recommended_invite_limit INT, recommended_message_limit INT, risk_status STRING")
 
-# Staging runs whose rows a star build has already turned into facts.
-BUILT_RUNS = struct("run_id STRING, built_at TIMESTAMP_NTZ")
+# Staging files whose rows a star build has already turned into facts.
+BUILT_FILES = struct("file STRING, built_at TIMESTAMP_NTZ")
 
 TABLES = {
-    "built_runs": BUILT_RUNS,
+    "built_files": BUILT_FILES,
     "stream_daily_counts": STREAM_DAILY_COUNTS,
     "stream_lead_states": STREAM_LEAD_STATES,
     "agent_risk_scores": AGENT_RISK,

@@ -170,15 +170,15 @@ def test_first_load_star_counts(spark):
     assert FILE_3
 
 
-def test_build_stopped_before_marking_runs_adds_nothing_on_rerun(spark, sf0001):
+def test_build_stopped_before_marking_files_adds_nothing_on_rerun(spark, sf0001):
     wh = Warehouse.new(spark, "star-stop")
     ing.run_ingest(read_feed(spark, sf0001), wh, "a", T(2025, 12, 1))
     accounts = read_table(spark, sf0001, "agent_accounts")
     original = wh.append
 
     def append(name, df):
-        if name == "built_runs":
-            raise RuntimeError("stopped before recording the consumed runs")
+        if name == "built_files":
+            raise RuntimeError("stopped before recording the consumed files")
         original(name, df)
 
     wh.append = append
@@ -190,4 +190,4 @@ def test_build_stopped_before_marking_runs_adds_nothing_on_rerun(spark, sf0001):
     facts = sorted(wh.read("fct_agent_events").collect())
     assert build_star(wh, accounts) == len(facts)
     assert sorted(wh.read("fct_agent_events").collect()) == facts
-    assert wh.read("built_runs").count() == 1
+    assert {r.file for r in wh.read("built_files").collect()} == set(wh.read("stg_events").inputFiles())
