@@ -46,6 +46,8 @@ def _tokenized(path: str, end_id: int, kind: str):
                 packed.append(ids.astype(kind).tobytes())
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "sign": pa.array(signs, pa.int64()),
                                    "ids": pa.array(packed, pa.binary())})
+        encoder.known.clear()  # workers live on and do other work
+        pa.default_memory_pool().release_unused()
     return run
 
 

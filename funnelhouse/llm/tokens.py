@@ -10,6 +10,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,6 +30,9 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+BYTE_CHARS = {byte: char for char, byte in byte_alphabet().items()}
+
+
 class _Known(dict):
     """Ids of the chunks seen so far, as bytes; a new chunk is encoded when it is looked up."""
 
@@ -59,17 +63,20 @@ class ChunkEncoder:
         """Ids of a text encoded in one go, as little-endian unsigned 32-bit integers."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _unit(self, word: str) -> bool:
+        """Whether the split pattern keeps a word whole and the normalizer leaves it as it is."""
+        return word.isalpha() and (word.isascii() or not self.lowers or (word == word.lower() and is_normalized("NFC", word)))
+
     def _chunk(self, chunk: str) -> bytes:
-        """Ids of a chunk. A word of ASCII letters is one unit of the split pattern and goes
+        """Ids of a chunk. A word of letters is one unit of the split pattern and goes
         straight to the BPE model; a single mark at its end is a unit of its own."""
         word = chunk[1:] if chunk[0] == " " else chunk
-        if word and word.isascii():
-            if word.isalpha():
-                units = self.tokenizer.model.tokenize(word if len(word) == len(chunk) else "Ġ" + word)
-                return np.array([u.id for u in units], "<u4").tobytes()
-            if word[-1] in MARKS and word[:-1].isalpha():
-                stem, mark = chunk[:-1], chunk[-1]
-                return self.known[stem.encode() if self.lowers else stem] + self.known[mark.encode() if self.lowers else mark]
+        if self._unit(word):
+            units = self.tokenizer.model.tokenize(chunk.encode().decode("latin-1").translate(BYTE_CHARS))
+            return np.array([u.id for u in units], "<u4").tobytes()
+        if word and word[-1] in MARKS and self._unit(word[:-1]):
+            stem, mark = chunk[:-1], chunk[-1]
+            return self.known[stem.encode() if self.lowers else stem] + self.known[mark.encode() if self.lowers else mark]
         return self.whole(chunk)
 
     def __call__(self, text: str) -> bytes:
