@@ -84,23 +84,28 @@ def revealing_terms(found: DataFrame) -> DataFrame:
 
     ``found`` has doc_id, text and base. Counts cover all documents.
     """
-    words = r"\p{L}{3,}"
-    near = (found.filter(F.size("base") > 0).select("text", F.explode("base").alias("s"))
-            .select(F.lower("s.value").alias("entity"), F.lower(F.concat_ws(
-                " | ", F.substring("text", F.greatest(F.lit(1), F.col("s.start") - NEARBY + 1), F.least(F.lit(NEARBY), F.col("s.start"))),
-                F.substring("text", F.col("s.end") + 1, F.lit(NEARBY)))).alias("around")).distinct())
+    words = lambda text: F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), F.lit(0)))
+    total = F.lit(float(found.count()))
+    share = lambda documents: F.log2(F.col("both") * total / (F.col("seen") * documents)) / F.log2(total / F.col("seen"))
+    beside = (found.filter(F.size("base") > 0).select("doc_id", "text", F.explode("base").alias("s"))
+              .select("doc_id", F.lower("s.value").alias("entity"), F.lower(F.concat_ws(
+                  " | ", F.substring("text", F.greatest(F.lit(1), F.col("s.start") - NEARBY + 1), F.least(F.lit(NEARBY), F.col("s.start"))),
+                  F.substring("text", F.col("s.end") + 1, F.lit(NEARBY)))).alias("around")))
+    near = beside.select("entity", "around").distinct()
     entities = near.groupBy("entity").agg(F.count("*").alias("seen")).filter(F.col("seen") >= SURROUNDINGS)
-    together = stored(near.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(words), F.lit(0)))).alias("term"))
+    # A term is in at least the documents that have it beside any entity. That bounds its share
+    # from above, so common words needn't be counted in all texts.
+    least = (beside.select("doc_id", F.explode(words("around")).alias("term")).distinct()
+             .groupBy("term").agg(F.count("*").alias("least")))
+    together = stored(near.select("entity", F.explode(words("around")).alias("term"))
                       .groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= SURROUNDINGS)
-                      .join(entities, "entity"), "terms-near-entities")
+                      .join(entities, "entity").join(least, "term").filter(share(F.col("least")) >= GENERALISE), "terms-near-entities")
     if together.isEmpty():
         return found.sparkSession.createDataFrame([], "doc_id long, removed array<string>, generalised array<string>")
-    held = stored(found.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(words), F.lit(0)))).alias("term"))
+    held = stored(found.select("doc_id", F.explode(words(F.lower("text"))).alias("term"))
                   .join(together.select("term").distinct(), "term", "left_semi"), "terms-in-documents")
-    total = F.lit(float(found.count()))
-    share = F.log2(F.col("both") * total / (F.col("seen") * F.col("documents"))) / F.log2(total / F.col("seen"))
     shares = stored(together.join(held.groupBy("term").agg(F.count("*").alias("documents")), "term")
-                    .groupBy("term").agg(F.max(share).alias("share")).filter(F.col("share") >= GENERALISE), "revealing-terms")
+                    .groupBy("term").agg(F.max(share(F.col("documents"))).alias("share")).filter(F.col("share") >= GENERALISE), "revealing-terms")
     return held.join(shares, "term").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term")))).alias("removed"),
         F.array_sort(F.collect_set(F.when(F.col("share") < REMOVE, F.col("term")))).alias("generalised"))
