@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     now = _time(getattr(args, "now", None)) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
     if args.command == "refresh":
-        risk_queries.refresh(spark, args.tables, args.run_id, now, gate=args.gate, wh=wh)
+        risk_queries.refresh(spark, args.tables, args.run_id, now, gate=args.gate, wh=wh, lead_history=True)
         print(f"warehouse: {wh.root}")
     elif args.command == "ingest":
         from funnelhouse.plans.ingest import run_ingest

@@ -21,9 +21,7 @@ def apply_segment_changes(dim_lead: DataFrame, changes: DataFrame) -> DataFrame:
     every other winner opens a version. Stored versions keep their keys, new
     ones are numbered above the stored maximum. Reapplying changes nothing.
     """
-    by_lead = Window.partitionBy("lead_id").orderBy("valid_from")
-    base = (dim_lead.withColumn("_first", F.row_number().over(by_lead) == 1)
-            .filter("_first").select("lead_id", F.col("valid_from").alias("base_from")))
+    base = dim_lead.groupBy("lead_id").agg(F.min("valid_from").alias("base_from"))
     usable = (changes.filter(F.col("target_segment").isNotNull() & F.col("changed_at").isNotNull())
               .select("lead_id", "target_segment", "changed_at", "source", "recorded_at").distinct()
               .join(base, "lead_id", "inner")
@@ -44,7 +42,8 @@ def apply_segment_changes(dim_lead: DataFrame, changes: DataFrame) -> DataFrame:
             .withColumn("is_current", F.lead("valid_from").over(in_time).isNull())
             .select("lead_id", "target_segment", "valid_from", "valid_to", "is_current"))
     stored_keys = dim_lead.select("lead_id", "valid_from", "lead_sk")
-    matched = kept.join(stored_keys, ["lead_id", "valid_from"], "left")
+    # Kept and new versions both come from this, so it is computed once.
+    matched = kept.join(stored_keys, ["lead_id", "valid_from"], "left").checkpoint(eager=True)
     fresh = matched.filter(F.col("lead_sk").isNull()).drop("lead_sk")
     numbered = assign_dense_keys(fresh, "lead_sk", ["valid_from", "lead_id"], max_key(dim_lead, "lead_sk"))
     cols = ["lead_sk", "lead_id", "target_segment", "valid_from", "valid_to", "is_current"]
@@ -81,9 +80,7 @@ def classify_segment_changes(dim_lead: DataFrame, changes: DataFrame) -> DataFra
     picked step at a strictly earlier instant.
     """
     cols = ["lead_id", "target_segment", "changed_at", "source", "recorded_at"]
-    by_lead = Window.partitionBy("lead_id").orderBy("valid_from")
-    base = (dim_lead.withColumn("_first", F.row_number().over(by_lead) == 1)
-            .filter("_first").select("lead_id", F.col("valid_from").alias("base_from")))
+    base = dim_lead.groupBy("lead_id").agg(F.min("valid_from").alias("base_from"))
     copies = Window.partitionBy(*cols).orderBy(F.lit(1))
     rows = (changes.select(*cols).withColumn("_copy", F.row_number().over(copies))
             .join(base, "lead_id", "left"))

@@ -53,7 +53,10 @@ def update_by_key(target: DataFrame, changes: DataFrame, keys: list[str]) -> Dat
 
 
 def latest_per_key(log: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Current state of an append-only log: the row with the greatest ``order`` per key."""
+    """Current state of an append-only log: the row with the greatest ``order`` per key.
+
+    Of rows with equal ``order`` the one with the greatest other columns, left to right, counts.
+    """
     others = [c for c in log.columns if c not in keys]
-    latest = F.max_by(F.struct(*others), F.col(order)).alias("_row")
+    latest = F.max_by(F.struct(*others), F.struct(order, *[c for c in others if c != order])).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, "_row.*")

@@ -67,8 +67,12 @@ def measured_z(value: str | Column, mean: str | Column, std: str | Column) -> Co
 
 def acceptance_zscores(fact: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Daily rates with the seven-row rolling acceptance mean and the fixed-deviation z."""
-    by = by or []
-    rated = daily_rates(daily_counts(fact, by))
+    return zscores_of_counts(daily_counts(fact, by), by or [])
+
+
+def zscores_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """``acceptance_zscores`` from stored daily counts."""
+    rated = daily_rates(counts)
     frame = trailing_rows(by)
     return (rated.withColumn("rolling_mean", F.avg("acceptance_rate").over(frame))
             .withColumn("rows_in_frame", F.count(F.lit(1)).over(frame).cast("int"))
@@ -78,8 +82,12 @@ def acceptance_zscores(fact: DataFrame, by: list[str] | None = None) -> DataFram
 
 def risk_scores(fact: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The daily risk table: counts, rates (null shown as 0), rolling mean, z, band, limits."""
-    by = by or []
-    z = acceptance_zscores(fact, by)
+    return risk_of_counts(daily_counts(fact, by), by or [])
+
+
+def risk_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """``risk_scores`` from stored daily counts."""
+    z = zscores_of_counts(counts, by)
     return z.select(
         *by, "date_sk",
         F.col("invites").alias("total_invites"), F.col("messages").alias("total_messages"),

@@ -11,8 +11,10 @@ between writes, leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.operators import ingest as ops
 from funnelhouse.operators.merge import latest_per_key, new_rows
+from funnelhouse.schemas import LOG_KEYS
 from funnelhouse.sources.tables import Warehouse
 from funnelhouse.functions.feed import ntz
 
@@ -52,18 +55,47 @@ def current_watermark(wh: Warehouse, pipeline: str = PIPELINE) -> dt.datetime:
 
 def watermarks(wh: Warehouse) -> DataFrame:
     """Current watermark per pipeline."""
-    return latest_per_key(wh.read("watermarks"), ["pipeline"], "logged_at").drop("logged_at")
+    return wh.current("watermarks")
 
 
 def run_log(wh: Warehouse) -> DataFrame:
-    """Latest state of every run."""
-    return latest_per_key(wh.read("pipeline_runs"), ["run_id"], "logged_at").drop("logged_at")
+    """Latest state of every load."""
+    return wh.current("pipeline_runs")
 
 
-def _log_run(wh: Warehouse, run_id: str, pipeline: str, start: dt.datetime, end, counts, status, error):
+def stage_log(wh: Warehouse) -> DataFrame:
+    """Latest state of every stage of every run: loads and the stages after them."""
+    return run_log(wh).unionByName(wh.current("stage_runs"))
+
+
+def _log_run(wh: Warehouse, run_id: str, pipeline: str, start: dt.datetime, end, counts, status, error,
+             table: str = "pipeline_runs"):
     spark = wh.spark
     row = [(run_id, pipeline, start, end, counts[0], counts[1], counts[2], status, error, wall_clock())]
-    wh.append("pipeline_runs", spark.createDataFrame(row, wh.schemas["pipeline_runs"]))
+    wh.append(table, spark.createDataFrame(row, wh.schemas[table]))
+
+
+def store_crash(wh: Warehouse, run_id: str, exc: Exception, at: dt.datetime) -> None:
+    """Append a crash alert with the whole error text."""
+    wh.append("alerts", wh.spark.createDataFrame([(run_id, ALERT_CRASH, str(exc), at)], wh.schemas["alerts"]))
+
+
+@contextmanager
+def audited(wh: Warehouse, run_id: str, stage: str) -> Iterator[None]:
+    """Record a stage that follows the load as RUNNING, then SUCCESS or FAILED.
+
+    A failure also stores a crash alert and is raised again.
+    """
+    start = wall_clock()
+    log = partial(_log_run, wh, run_id, stage, start, counts=(0, 0, 0), table="stage_runs")
+    log(end=None, status="RUNNING", error=None)
+    try:
+        yield
+    except Exception as exc:
+        log(end=wall_clock(), status="FAILED", error=str(exc))
+        store_crash(wh, run_id, exc, wall_clock())
+        raise
+    log(end=wall_clock(), status="SUCCESS", error=None)
 
 
 def insert_new(wh: Warehouse, name: str, incoming: DataFrame, keys: list[str]) -> int:
@@ -142,7 +174,7 @@ def run_ingest(feed: DataFrame | Callable[[], DataFrame], wh: Warehouse, run_id:
     except Exception as exc:
         end = wall_clock()
         _log_run(wh, run_id, pipeline, start, end, (0, 0, 0), "FAILED", str(exc))
-        wh.append("alerts", wh.spark.createDataFrame([(run_id, ALERT_CRASH, str(exc), end)], wh.schemas["alerts"]))
+        store_crash(wh, run_id, exc, end)
         raise
     finally:
         if read is not None:
@@ -159,18 +191,11 @@ def backfill(feed: DataFrame, wh: Warehouse, run_id: str, now: dt.datetime) -> i
     return write_staging(wh, ops.staged_rows(ops.first_arrival(valid), run_id, now))
 
 
-# Keys and ordering column of the append-only control logs.
-CONTROL_LOGS = {"pipeline_runs": ["run_id"], "watermarks": ["pipeline"]}
-
-
 def compact_log(wh: Warehouse, name: str) -> int:
-    """Rewrite a control log as its latest row per key; return the rows kept.
+    """Rewrite a log of changes as its latest row per key; return the rows kept.
 
-    Every scheduled run appends a few tiny files to these logs; compaction keeps
-    reads cheap. The result is checkpointed before it replaces the table, so the
-    write never reads the files it replaces.
+    Every run or micro-batch appends small files to these logs; compaction keeps
+    reads cheap. Nothing else may write to the log meanwhile.
     """
-    keys = CONTROL_LOGS[name]
-    latest = latest_per_key(wh.read(name), keys, "logged_at").checkpoint(eager=True)
-    wh.overwrite(name, latest.coalesce(1))
+    wh.overwrite(name, latest_per_key(wh.read(name), LOG_KEYS[name], "logged_at"))
     return wh.read(name).count()

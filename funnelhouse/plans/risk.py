@@ -10,13 +10,8 @@ from funnelhouse.sources.tables import Warehouse
 
 
 def replace_risk_rows(wh: Warehouse, incoming: DataFrame) -> None:
-    """Replace stored risk rows of the incoming dates, keeping other dates.
-
-    The merged table is checkpointed before it overwrites the stored one, so
-    the write never reads the files it replaces.
-    """
-    merged = replace_by_key(wh.read("fct_daily_risk_scores"), incoming, ["date_sk"])
-    wh.overwrite("fct_daily_risk_scores", merged.checkpoint(eager=True))
+    """Replace stored risk rows of the incoming dates, keeping other dates."""
+    wh.overwrite("fct_daily_risk_scores", replace_by_key(wh.read("fct_daily_risk_scores"), incoming, ["date_sk"]))
 
 
 def write_daily_risk(wh: Warehouse) -> None:

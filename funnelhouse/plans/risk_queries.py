@@ -13,7 +13,7 @@ from funnelhouse.operators import risk as r
 from funnelhouse.plans import model
 from funnelhouse.plans.ingest_queries import RERUN_SCENARIO, apply_runs
 from funnelhouse.plans.risk import replace_risk_rows
-from funnelhouse.plans.star import build_star
+from funnelhouse.plans.star import build_star, write_lead_history
 from funnelhouse.sources.feed import read_table
 from funnelhouse.sources.tables import Warehouse
 
@@ -163,22 +163,30 @@ def replace_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh(spark: SparkSession, folder: str, run_id: str = model.DEFAULT_RUN_ID,
             now: dt.datetime = model.DEFAULT_NOW, gate: bool = False,
-            wh: Warehouse | None = None) -> Warehouse:
+            wh: Warehouse | None = None, lead_history: bool = False) -> Warehouse:
     """One scheduled refresh: load, star build, quality check, then risk scoring.
 
-    A failed load is recorded and raised, so later stages do not run. With
-    ``gate`` a failed scorecard holds back the risk write.
+    Every stage is recorded (``plans.ingest.stage_log``). A failed one stores a crash
+    alert and is raised, so later stages do not run. With ``gate`` a failed scorecard
+    holds back the risk write; with ``lead_history`` segment changes are applied to the
+    stored lead dimension after the star build.
     """
-    from funnelhouse.plans.ingest import run_ingest
+    from funnelhouse.plans.ingest import audited, run_ingest
     from funnelhouse.plans.quality import run_quality_check
     from funnelhouse.plans.risk import write_daily_risk
     from funnelhouse.sources.feed import read_feed
     wh = wh or Warehouse.new(spark, "refresh")
-    run_ingest(read_feed(spark, folder), wh, run_id, now)
-    build_star(wh, read_table(spark, folder, "agent_accounts"))
-    card = run_quality_check(wh, f"dq-{uuid.uuid4().hex[:12]}", now)
+    run_ingest(lambda: read_feed(spark, folder), wh, run_id, now)
+    with audited(wh, run_id, "star_build"):
+        build_star(wh, read_table(spark, folder, "agent_accounts"))
+    if lead_history:
+        with audited(wh, run_id, "lead_history"):
+            write_lead_history(wh, read_table(spark, folder, "segment_changes"))
+    with audited(wh, run_id, "quality_check"):
+        card = run_quality_check(wh, f"dq-{uuid.uuid4().hex[:12]}", now)
     if not gate or card.filter(F.col("status") == "PASS").count() > 0:
-        write_daily_risk(wh)
+        with audited(wh, run_id, "risk_scoring"):
+            write_daily_risk(wh)
     return wh
 
 

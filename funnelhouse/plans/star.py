@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from funnelhouse.operators import star as ops
+from funnelhouse.operators.history import apply_segment_changes
 from funnelhouse.operators.merge import new_rows
 from funnelhouse.plans.ingest import wall_clock
 from funnelhouse.sources.tables import Warehouse
@@ -29,6 +30,14 @@ def build_dim_lead(wh: Warehouse, staging: DataFrame) -> None:
     wh.append("dim_lead", ops.dim_lead_rows(staging, wh.read("dim_lead")))
 
 
+def write_lead_history(wh: Warehouse, changes: DataFrame) -> None:
+    """Rewrite the stored lead dimension with the versions that segment changes open.
+
+    Later facts get the key of their lead's current version. A repeat changes nothing.
+    """
+    wh.overwrite("dim_lead", apply_segment_changes(wh.read("dim_lead"), changes))
+
+
 def build_dim_date(wh: Warehouse, staging: DataFrame) -> None:
     wh.append("dim_date", ops.dim_date_rows(staging, wh.read("dim_date")))
 

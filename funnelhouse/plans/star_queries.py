@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.history import apply_segment_changes, as_of_versions
+from funnelhouse.operators.history import as_of_versions
 from funnelhouse.plans import model
 from funnelhouse.plans.ingest_queries import RERUN_SCENARIO, apply_runs
-from funnelhouse.plans.star import build_dim_lead
+from funnelhouse.plans.star import build_dim_lead, write_lead_history
 from funnelhouse.sources.feed import read_table
 from funnelhouse.sources.tables import Warehouse
 
@@ -49,12 +49,11 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lead_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The default lead dimension with segment changes applied, written to its own table."""
+    """A copy of the default lead dimension, rewritten with segment changes applied."""
     def build():
         wh = Warehouse.new(spark, "lead-history")
-        versions = apply_segment_changes(model.default_model(spark, folder).read("dim_lead"),
-                                         read_table(spark, folder, "segment_changes"))
-        wh.append("dim_lead", versions)
+        wh.append("dim_lead", model.default_model(spark, folder).read("dim_lead"))
+        write_lead_history(wh, read_table(spark, folder, "segment_changes"))
         return wh
     return model.memo(spark, folder, "lead-history", build).read("dim_lead")
 
@@ -71,11 +70,11 @@ def fact_as_of_segment(spark: SparkSession, folder: str) -> DataFrame:
 def segment_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Acceptance and reply conversion of leads by the segment valid when first invited."""
     fact = model.fact(spark, folder)
-    segments = fact_as_of_segment(spark, folder).select("event_id", "target_segment")
+    first = F.min(F.struct("event_timestamp", "event_id"))
     invites = (fact.filter((F.col("event_type") == "INVITE_SENT") & F.col("lead_sk").isNotNull())
-               .join(segments, "event_id", "left"))
-    first = F.min_by(F.struct("target_segment"), F.struct("event_timestamp", "event_id"))
-    invited = invites.groupBy("lead_sk").agg(first.alias("_f")).select("lead_sk", "_f.target_segment")
+               .groupBy("lead_sk").agg(first.alias("_f")).select("lead_sk", "_f.*"))
+    segments = as_of_versions(invites, lead_history(spark, folder)).select("event_id", "target_segment")
+    invited = invites.join(segments, "event_id").select("lead_sk", "target_segment")
     outcomes = (fact.filter(F.col("lead_sk").isNotNull()).groupBy("lead_sk").agg(
         (F.count_if(F.col("event_type") == "INVITE_ACCEPTED") > 0).alias("_accepted"),
         (F.count_if(F.col("event_type") == "REPLY_RECEIVED") > 0).alias("_replied"),

@@ -76,24 +76,32 @@ DAILY_RISK = struct(
 ALERTS = struct(
     "run_id STRING, alert_type STRING, details STRING, alert_time TIMESTAMP_NTZ")
 
+# The streamed tables are logs of changes; the current row of a key is its latest.
 STREAM_DAILY_COUNTS = struct(
     "agent_id STRING, event_date DATE, events BIGINT, invites BIGINT, accepts BIGINT, "
-    "messages BIGINT, replies BIGINT, ghosted BIGINT")
+    "messages BIGINT, replies BIGINT, ghosted BIGINT, logged_at TIMESTAMP_NTZ")
 
 STREAM_LEAD_STATES = struct(
-    "lead_id STRING, state STRING, stage INT, reached_at TIMESTAMP_NTZ, event_id STRING")
+    "lead_id STRING, state STRING, stage INT, reached_at TIMESTAMP_NTZ, event_id STRING, "
+    "logged_at TIMESTAMP_NTZ")
 
 AGENT_RISK = struct(
     "agent_sk BIGINT, date_sk INT, total_invites BIGINT, total_messages BIGINT, acceptance_rate DOUBLE, "
     "reply_rate DOUBLE, ghosting_rate DOUBLE, rolling_7d_acceptance_avg DOUBLE, "
     "rolling_7d_acceptance_std DOUBLE, z_score_acceptance DOUBLE, composite_risk_score INT, "
-    "recommended_invite_limit INT, recommended_message_limit INT, risk_status STRING")
+    "recommended_invite_limit INT, recommended_message_limit INT, risk_status STRING, "
+    "logged_at TIMESTAMP_NTZ")
 
 # Staging files whose rows a star build has already turned into facts.
 BUILT_FILES = struct("file STRING, built_at TIMESTAMP_NTZ")
 
+# Folders of the versions that replaced a table; the highest version is current.
+TABLE_VERSIONS = struct("table_name STRING, version BIGINT, folder STRING")
+
 TABLES = {
     "built_files": BUILT_FILES,
+    "stage_runs": PIPELINE_RUNS,
+    "agent_day_counts": STREAM_DAILY_COUNTS,
     "stream_daily_counts": STREAM_DAILY_COUNTS,
     "stream_lead_states": STREAM_LEAD_STATES,
     "agent_risk_scores": AGENT_RISK,
@@ -111,6 +119,17 @@ TABLES = {
     "alerts": ALERTS,
 }
 
+# Keys of the tables that are logs of changes.
+LOG_KEYS = {
+    "pipeline_runs": ["run_id"],
+    "stage_runs": ["run_id", "pipeline"],
+    "watermarks": ["pipeline"],
+    "agent_day_counts": ["agent_id", "event_date"],
+    "stream_daily_counts": ["agent_id", "event_date"],
+    "stream_lead_states": ["lead_id"],
+    "agent_risk_scores": ["agent_sk", "date_sk"],
+}
+
 # Column defaults used when a writer omits the column (anything else defaults to null).
 DEFAULTS = {
     "pipeline_runs": {"rows_read": 0, "rows_inserted": 0, "rows_rejected": 0},

@@ -63,9 +63,9 @@ def test_stream_restart_equals_batch(spark, scratch):
 
     streams.lead_states_stream(spark, wh, wh.path("_states")).awaitTermination()
     expected = furthest_stage(batch.read("stg_events"), "lead_id")
-    assert sorted(wh.read("stream_lead_states").collect()) == sorted(expected.collect())
+    assert sorted(wh.current("stream_lead_states").collect()) == sorted(expected.collect())
     streams.daily_counts_stream(spark, wh, wh.path("_counts")).awaitTermination()
-    counts = {(r.agent_id, r.event_date): r.events for r in wh.read("stream_daily_counts").collect()}
+    counts = {(r.agent_id, r.event_date): r.events for r in wh.current("stream_daily_counts").collect()}
     assert sum(counts.values()) == batch.read("stg_events").count()
 
 
