@@ -77,6 +77,8 @@ class Warehouse:
 
     def _versions(self, name: str) -> tuple[int, str]:
         """Number and folder of the version that last replaced a table; 0 and its own folder without one."""
+        if self._fresh and not self._replaced:
+            return 0, self.path(name)
         log = self._scan(self.path("table_versions"), TABLE_VERSIONS).filter(F.col("table_name") == name)
         last = log.agg(F.max(F.struct("version", "folder"))).first()[0]
         return (last.version, f"{self.root}/{last.folder}") if last else (0, self.path(name))
