@@ -8,10 +8,11 @@ straight through; only the others are shuffled and compared by SHA-256.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -21,29 +22,30 @@ BITS_PER_ROW = 16
 #: The filter is sent to every executor, so it has at most 2**28 bits (32 MiB). With
 #: more rows it lets more unique texts through to the exact comparison; results stay the same.
 MAX_FILTER_BITS = 28
-SEEDS = (1, 2)
+#: A text's two filter positions come from the ends of its digest's first two words of 8 bytes.
+WORDS = (0, 1)
+
+
+def _digests(data: pa.Array) -> list[bytes]:
+    return [hashlib.sha256(d.lower()).digest() for d in data.to_pylist()]
 
 
 @F.arrow_udf(BinaryType())
 def text_digest(data: pa.Array) -> pa.Array:
     """SHA-256 of the UTF-8 bytes with A-Z lower-cased."""
-    return pa.array([hashlib.sha256(d.lower()).digest() for d in data.to_pylist()], pa.binary())
-
+    return pa.array(_digests(data), pa.binary())
 
-def _positions(digest: Column, bits: int) -> list[Column]:
-    return [F.xxhash64(digest, F.lit(seed)).bitwiseAND(F.lit((1 << bits) - 1)) for seed in SEEDS]
 
+def repeat_test(hashed: DataFrame) -> Callable[[list[bytes]], np.ndarray]:
+    """A test for digests that holds for every text that occurs more than once.
 
-def may_repeat(hashed: DataFrame, digest_col: str = "digest") -> Column:
-    """A condition on the digest that holds for every text that occurs more than once.
-
-    It also holds for about one in a hundred unique texts.
+    It also holds for about one in a hundred unique texts. ``hashed`` has the column
+    digest, with one row per text.
     """
-    rows = hashed.count()
-    bits = min(MAX_FILTER_BITS, max(16, (rows * BITS_PER_ROW).bit_length()))
-    digest = hashed[digest_col]
-    shared = (hashed.select(F.explode(F.array(*_positions(digest, bits))).alias("position"))
-              .groupBy("position").count().filter("count > 1"))
+    bits = min(MAX_FILTER_BITS, max(16, (hashed.count() * BITS_PER_ROW).bit_length()))
+    mask = (1 << bits) - 1
+    positions = [F.conv(F.hex(F.substring("digest", 8 * word + 2, 7)), 16, 10).cast("long").bitwiseAND(F.lit(mask)) for word in WORDS]
+    shared = hashed.select(F.explode(F.array(*positions)).alias("position")).groupBy("position").count().filter("count > 1")
     words = (shared.groupBy(F.shiftright("position", 15).alias("word"))
              .agg(F.expr("bitmap_construct_agg(position & 32767)").alias("bits")).toArrow())
     marked = np.zeros((1 << (bits - 3)), np.uint8)
@@ -52,15 +54,11 @@ def may_repeat(hashed: DataFrame, digest_col: str = "digest") -> Column:
         marked[word * 4096:word * 4096 + len(piece)] = piece
     sent = hashed.sparkSession.sparkContext.broadcast(marked)
 
-    @F.arrow_udf("boolean")
-    def all_marked(a: pa.Array, b: pa.Array) -> pa.Array:
-        hit = np.ones(len(a), bool)
-        for column in (a, b):
-            at = column.to_numpy(zero_copy_only=False)
-            hit &= (sent.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-        return pa.array(hit)
+    def may_repeat(digests: list[bytes]) -> np.ndarray:
+        at = np.frombuffer(b"".join(digests), ">u8").reshape(-1, 4)[:, WORDS].astype(np.int64) & mask
+        return (sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1).all(axis=1)
 
-    return all_marked(*_positions(F.col(digest_col), bits))
+    return may_repeat
 
 
 def duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -75,7 +73,13 @@ def duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hashed = stored(texts(df, id_col, text_col)
                     .select("doc_id", text_digest("data").alias("digest"),
                             F.monotonically_increasing_id().alias("row")), "digests")
-    flagged = stored(hashed.withColumn("maybe", may_repeat(hashed)), "flagged-digests")
+    may_repeat = repeat_test(hashed)
+
+    @F.arrow_udf("boolean")
+    def maybe(digest: pa.Array) -> pa.Array:
+        return pa.array(may_repeat(digest.to_pylist()))
+
+    flagged = stored(hashed.withColumn("maybe", maybe("digest")), "flagged-digests")
     alone = flagged.filter("not maybe").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "digest")
@@ -94,9 +98,16 @@ def drop_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     The same rows stay as in ``duplicate_groups``. Rows with a unique text are not
     shuffled.
     """
+    may_repeat = repeat_test(stored(df.select(text_digest(utf8(df[text_col])).alias("digest")), "digests"))
+
+    @F.arrow_udf(BinaryType())
+    def repeated_digest(data: pa.Array) -> pa.Array:
+        digests = _digests(data)
+        return pa.array([d if m else None for d, m in zip(digests, may_repeat(digests))], pa.binary())
+
+    # Spark would compute a deterministic function twice where its result is filtered, each time
+    # in a Python worker of its own.
     packed = df.select(F.struct(*[df[c] for c in df.columns]).alias("row"), df[id_col].alias("id"),
-                       text_digest(utf8(df[text_col])).alias("digest"))
-    flagged = packed.withColumn("maybe", may_repeat(packed))
-    best = (flagged.filter("maybe").groupBy("digest")
-            .agg(F.max_by("row", F.struct("id")).alias("row")))
-    return flagged.filter("not maybe").select("row.*").unionByName(best.select("row.*"))
+                       repeated_digest.asNondeterministic()(utf8(df[text_col])).alias("digest"))
+    best = packed.filter("digest is not null").groupBy("digest").agg(F.max_by("row", F.struct("id")).alias("row"))
+    return packed.filter("digest is null").select("row.*").unionByName(best.select("row.*"))
