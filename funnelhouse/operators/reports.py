@@ -20,12 +20,15 @@ def core_kpis(fact: DataFrame) -> DataFrame:
     """Totals by type, overall rates, mean daily invites and active leads, in one row.
 
     The mean over present days of each day's invites is the invite total over
-    the number of distinct days, so one aggregate suffices. An empty fact has zero
+    the number of distinct days. Days and leads are grouped apart, since two distinct
+    counts in one aggregate would multiply the fact's rows. An empty fact has zero
     totals and no rates.
     """
-    totals = fact.agg(F.count(F.lit(1)).alias("total_events"), *type_counts(),
-                      F.count_distinct("lead_sk").alias("active_leads"),
-                      F.count_distinct("date_sk").alias("_days"))
+    days = (fact.groupBy("date_sk").agg(F.count(F.lit(1)).alias("total_events"), *type_counts())
+            .withColumn("_days", F.col("date_sk").isNotNull().cast("long")).drop("date_sk"))
+    leads = fact.select("lead_sk").distinct().select(F.col("lead_sk").isNotNull().cast("long").alias("active_leads"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*days.columns, *leads.columns]]
+    totals = days.unionByName(leads, allowMissingColumns=True).agg(*sums)
     return totals.select(
         "total_events", *COUNT_NAMES,
         rate("accepts", "invites").alias("acceptance_rate"),

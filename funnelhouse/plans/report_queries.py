@@ -54,8 +54,12 @@ def invite_cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return rep.invite_cohorts(_fact(spark, folder))
 
 
-def approx_distinct_leads(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct leads per campaign and day, plus exact event counts."""
+def approx_distinct_leads(spark: SparkSession, folder: str, rsd: float = 0.0125) -> DataFrame:
+    """HyperLogLog estimate of distinct leads per campaign and day, plus exact event counts.
+
+    At this setting an estimate is off by more than 5% about once in 15,000 groups, and a
+    group's sketch takes 6 KB.
+    """
     fact = _fact(spark, folder)
     return fact.groupBy("campaign_sk", "date_sk").agg(
         F.approx_count_distinct("lead_sk", rsd).cast("double").alias("approx_leads"),
