@@ -30,8 +30,8 @@ HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-
 SPAN = "array<struct<start:int,place:int,end:int,kind:string,value:string>>"
 #: Characters on each side of an entity whose words are taken as next to it.
 NEARBY = 60
-#: An entity and a term must meet in this many different surroundings, so copies of a text don't count.
-SURROUNDINGS = 3
+#: An entity and a term must meet in this many different texts.
+SUPPORT = 3
 GENERALISE, REMOVE = 0.8, 0.95
 
 
@@ -82,29 +82,31 @@ def span_text(spans: Column) -> Column:
 def revealing_terms(found: DataFrame) -> DataFrame:
     """Terms that give an entity away, per document: doc_id, removed and generalised (arrays of words).
 
-    ``found`` has doc_id, text and base. Counts cover all documents.
+    ``found`` has doc_id, text and base. All counts are of distinct texts, so copies change none of them.
     """
     words = lambda text: F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), F.lit(0)))
-    total = F.lit(float(found.count()))
-    share = lambda documents: F.log2(F.col("both") * total / (F.col("seen") * documents)) / F.log2(total / F.col("seen"))
-    beside = (found.filter(F.size("base") > 0).select("doc_id", "text", F.explode("base").alias("s"))
-              .select("doc_id", F.lower("s.value").alias("entity"), F.lower(F.concat_ws(
+    found = found.filter(F.col("text").isNotNull()).withColumn("digest", F.unhex(F.md5("text")))
+    total = F.lit(float(found.select("digest").distinct().count()))
+    # An entity in every text carries no information, so it has no share (null).
+    share = lambda documents: F.try_divide(F.log2(F.col("both") * total / (F.col("seen") * documents)), F.log2(total / F.col("seen")))
+    beside = (found.filter(F.size("base") > 0).select("digest", "text", F.explode("base").alias("s"))
+              .select("digest", F.lower("s.value").alias("entity"), F.lower(F.concat_ws(
                   " | ", F.substring("text", F.greatest(F.lit(1), F.col("s.start") - NEARBY + 1), F.least(F.lit(NEARBY), F.col("s.start"))),
                   F.substring("text", F.col("s.end") + 1, F.lit(NEARBY)))).alias("around")))
-    near = beside.select("entity", "around").distinct()
-    entities = near.groupBy("entity").agg(F.count("*").alias("seen")).filter(F.col("seen") >= SURROUNDINGS)
-    # A term is in at least the documents that have it beside any entity. That bounds its share
+    near = stored(beside.select("digest", "entity", F.explode_outer(words("around")).alias("term")).distinct(), "terms-beside-entities")
+    entities = (near.select("digest", "entity").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
+                .filter(F.col("seen") >= SUPPORT))
+    # A term is in at least the texts that have it beside any entity. That bounds its share
     # from above, so common words needn't be counted in all texts.
-    least = (beside.select("doc_id", F.explode(words("around")).alias("term")).distinct()
-             .groupBy("term").agg(F.count("*").alias("least")))
-    together = stored(near.select("entity", F.explode(words("around")).alias("term"))
-                      .groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= SURROUNDINGS)
+    least = near.select("digest", "term").distinct().groupBy("term").agg(F.count("*").alias("least"))
+    together = stored(near.groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= SUPPORT)
                       .join(entities, "entity").join(least, "term").filter(share(F.col("least")) >= GENERALISE), "terms-near-entities")
     if together.isEmpty():
         return found.sparkSession.createDataFrame([], "doc_id long, removed array<string>, generalised array<string>")
-    held = stored(found.select("doc_id", F.explode(words(F.lower("text"))).alias("term"))
+    held = stored(found.select("doc_id", "digest", F.explode(words(F.lower("text"))).alias("term"))
                   .join(together.select("term").distinct(), "term", "left_semi"), "terms-in-documents")
-    shares = stored(together.join(held.groupBy("term").agg(F.count("*").alias("documents")), "term")
+    documents = held.select("digest", "term").distinct().groupBy("term").agg(F.count("*").alias("documents"))
+    shares = stored(together.join(documents, "term")
                     .groupBy("term").agg(F.max(share(F.col("documents"))).alias("share")).filter(F.col("share") >= GENERALISE), "revealing-terms")
     return held.join(shares, "term").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term")))).alias("removed"),

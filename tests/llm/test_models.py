@@ -114,6 +114,19 @@ def test_revealing_terms_and_redaction(spark):
     assert sanitise.sanitise(df.filter("false")).count() == 0
 
 
+def test_copies_and_shared_passages_keep_revealing_terms(spark):
+    """People and addresses are made up for the test."""
+    rng = random.Random(7)
+    texts = [" ".join(words(rng, "aa", 30)) for _ in range(600)]
+    texts += [f"{' '.join(words(rng, 'aa', 9))} ask Quillon at q@mail.example {' '.join(words(rng, 'aa', 9))}" for _ in range(5)] * 40
+    line = f"{' '.join(words(rng, 'bb', 30))} write to Vexmoor, v@mail.example, {' '.join(words(rng, 'bb', 30))}"
+    texts += [f"{' '.join(words(rng, 'aa', 9))} {line} {' '.join(words(rng, 'aa', 9))}" for _ in range(20)]
+    found = sanitise.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    clean = [r.clean_text for r in found.orderBy("doc_id").collect()]
+    assert clean[:600] == texts[:600]
+    assert not any("Quillon" in c or "Vexmoor" in c for c in clean)
+
+
 def test_shards_stay_within_their_limit(spark, scratch):
     rng = random.Random(3)
     rows = [(i, "x" * rng.randint(0, 400), "clash") for i in range(400)] + [(5, "repeated row" * 5, "clash")] * 300
