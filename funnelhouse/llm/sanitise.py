@@ -1,7 +1,7 @@
 """Find and remove personal data, and the terms that would still give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Corpus
-co-occurrence then tells how much of an entity's information content a term next to it
+co-occurrence then tells how much of an entity's information content a term in the same texts
 carries: the pointwise mutual information of both, as a share of the entity's own
 information. A term over the lower threshold is generalised, one over the upper removed.
 Everything is DataFrame expressions.
@@ -9,6 +9,7 @@ Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,6 @@ PATTERNS = {
 #: What a text must hold for the pattern to match at all.
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 SPAN = "array<struct<start:int,place:int,end:int,kind:string,value:string>>"
-#: Characters on each side of an entity whose words are taken as next to it.
-NEARBY = 60
 #: An entity and a term must meet in this many different texts.
 SUPPORT = 3
 GENERALISE, REMOVE = 0.8, 0.95
@@ -82,43 +81,58 @@ def span_text(spans: Column) -> Column:
 def revealing_terms(found: DataFrame) -> DataFrame:
     """Terms that give an entity away, per document: doc_id, removed and generalised (arrays of words).
 
-    ``found`` has doc_id, text and base. All counts are of distinct texts, so copies change none of them.
+    ``found`` has doc_id, text and base. An entity and a term meet when both are anywhere in a
+    text, the term outside all spans of ``base``. All counts are of distinct texts, so copies
+    change none of them.
     """
-    words = lambda text: F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), F.lit(0)))
     found = found.filter(F.col("text").isNotNull()).withColumn("digest", F.unhex(F.md5("text")))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(redact(F.col("text"), F.col("base"), lambda s: F.lit(" "))), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    nothing = found.sparkSession.createDataFrame([], "doc_id long, removed array<string>, generalised array<string>")
     total = F.lit(float(found.select("digest").distinct().count()))
-    # An entity in every text carries no information, so it has no share (null).
-    share = lambda documents: F.try_divide(F.log2(F.col("both") * total / (F.col("seen") * documents)), F.log2(total / F.col("seen")))
-    beside = (found.filter(F.size("base") > 0).select("digest", "text", F.explode("base").alias("s"))
-              .select("digest", F.lower("s.value").alias("entity"), F.lower(F.concat_ws(
-                  " | ", F.substring("text", F.greatest(F.lit(1), F.col("s.start") - NEARBY + 1), F.least(F.lit(NEARBY), F.col("s.start"))),
-                  F.substring("text", F.col("s.end") + 1, F.lit(NEARBY)))).alias("around")))
-    near = stored(beside.select("digest", "entity", F.explode_outer(words("around")).alias("term")).distinct(), "terms-beside-entities")
-    entities = (near.select("digest", "entity").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
-                .filter(F.col("seen") >= SUPPORT))
-    # A term is in at least the texts that have it beside any entity. That bounds its share
-    # from above, so common words needn't be counted in all texts.
-    least = near.select("digest", "term").distinct().groupBy("term").agg(F.count("*").alias("least"))
-    together = stored(near.groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= SUPPORT)
-                      .join(entities, "entity").join(least, "term").filter(share(F.col("least")) >= GENERALISE), "terms-near-entities")
+
+    def share(both: Column, documents: Column) -> Column:
+        # An entity in every text carries no information, so it has no share (null).
+        return F.try_divide(F.log2(both * total / (F.col("seen") * documents)), F.log2(total / F.col("seen")))
+
+    texts = stored(found.filter(F.size("base") > 0).select(
+        "digest", F.array_distinct(F.transform("base", lambda s: F.lower(s["value"]))).alias("entities"), words.alias("terms"))
+        .dropDuplicates(["digest"]), "texts-with-entities")
+    entities = texts.select("digest", F.explode("entities").alias("entity"))
+    often = stored(entities.groupBy("entity").agg(F.count("*").alias("seen")).filter(F.col("seen") >= SUPPORT), "entities")
+    most = often.agg(F.max("seen")).first()[0]
+    if most is None:
+        return nothing
+    # A term is in at least the texts that have it together with any entity, and meets an entity in
+    # no more texts than either is in. Both bound its share from above, so common words needn't be
+    # paired with entities or counted in all texts.
+    possible = share(F.least("seen", "least"), F.col("least")) >= GENERALISE
+    terms = texts.select("digest", F.explode("terms").alias("term"))
+    rare = (terms.groupBy("term").agg(F.count("*").alias("least")).filter(F.col("least") >= SUPPORT)
+            .withColumn("seen", F.lit(most)).filter(possible | (F.col("seen") == total)).drop("seen"))
+    together = stored(entities.join(often, "entity").join(terms.join(rare, "term"), "digest").filter(possible)
+                      .groupBy("entity", "term", "seen", "least").agg(F.count("*").alias("both"))
+                      .filter((F.col("both") >= SUPPORT) & (share(F.col("both"), F.col("least")) >= GENERALISE)), "terms-with-entities")
     if together.isEmpty():
-        return found.sparkSession.createDataFrame([], "doc_id long, removed array<string>, generalised array<string>")
-    held = stored(found.select("doc_id", "digest", F.explode(words(F.lower("text"))).alias("term"))
+        return nothing
+    held = stored(found.select("doc_id", "digest", F.explode(words).alias("term"))
                   .join(together.select("term").distinct(), "term", "left_semi"), "terms-in-documents")
     documents = held.select("digest", "term").distinct().groupBy("term").agg(F.count("*").alias("documents"))
-    shares = stored(together.join(documents, "term")
-                    .groupBy("term").agg(F.max(share(F.col("documents"))).alias("share")).filter(F.col("share") >= GENERALISE), "revealing-terms")
+    shares = stored(together.join(documents, "term").groupBy("term").agg(F.max(share(F.col("both"), F.col("documents"))).alias("share"))
+                    .filter(F.col("share") >= GENERALISE), "revealing-terms")
     return held.join(shares, "term").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term")))).alias("removed"),
         F.array_sort(F.collect_set(F.when(F.col("share") < REMOVE, F.col("term")))).alias("generalised"))
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets, and removed terms left out."""
+def _label(s: Column) -> Column:
+    return F.when(s["kind"] == "removed", F.lit("")).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+
+
+def redact(text: Column, spans: Column, mark: Callable[[Column], Column] = _label) -> Column:
+    """The text with each span replaced by its mark: its kind in brackets, or nothing for removed terms."""
     def step(done: Column, s: Column) -> Column:
-        mark = F.when(s["kind"] == "removed", F.lit("")).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
         kept = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.when(s["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(kept, mark)))
+        parts = F.when(s["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(kept, mark(s))))
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))

@@ -127,6 +127,17 @@ def test_copies_and_shared_passages_keep_revealing_terms(spark):
     assert not any("Quillon" in c or "Vexmoor" in c for c in clean)
 
 
+def test_terms_far_from_an_entity_reveal_it(spark):
+    """People and addresses are made up for the test."""
+    rng = random.Random(9)
+    texts = [" ".join(words(rng, "aa", 30)) for _ in range(300)]
+    texts += [f"Dear Quillon, {' '.join(words(rng, 'aa', 80))} q@mail.example" for _ in range(5)] + ["Only quillon knows."]
+    found = sanitise.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    clean = [r.clean_text for r in found.orderBy("doc_id").collect()]
+    assert clean[:300] == texts[:300]
+    assert not any("quillon" in c.lower() for c in clean)
+
+
 def test_shards_stay_within_their_limit(spark, scratch):
     rng = random.Random(3)
     rows = [(i, "x" * rng.randint(0, 400), "clash") for i in range(400)] + [(5, "repeated row" * 5, "clash")] * 300
