@@ -78,8 +78,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal all documents to shards of at most 64 MiB of text."""
-    return sharding.assign_shards(table(spark, folder, "documents"), SHARD_BYTES)
+    """Write all documents to shards of at most 64 MiB of text and read back which shard holds each."""
+    written = sharding.write_shards(table(spark, folder, "documents"), new_workspace(spark, "sharded-documents"), SHARD_BYTES)
+    found = written.select("document.doc_id", F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long").alias("bytes"), "shard")
+    sizes = found.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    return found.join(sizes, "shard").select("doc_id", "bytes", "shard", "shard_bytes", "shard_rows")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,35 +22,56 @@ def _bits(value: Column) -> Column:
     return F.lpad(F.bin(F.xxhash64(value)), BITS, "0")
 
 
-def assign_shards(df: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return doc_id, bytes, shard (the leading hash bits), shard_bytes and shard_rows for each row.
+def _numbered(df: DataFrame, id_col: str, text_col: str, *others: Column) -> DataFrame:
+    """doc_id, bytes and path (the bits that lead to a row's shard) of each row, stored so that they stay."""
+    doc_id = df[id_col]
+    path = F.concat(_bits(F.coalesce(doc_id.cast("string"), F.lit(""))), _bits(F.monotonically_increasing_id()))
+    return stored(df.select(doc_id.alias("doc_id"), F.coalesce(F.octet_length(df[text_col]), F.lit(0)).cast("long").alias("bytes"),
+                            path.alias("path"), *others), "documents-to-shard")
 
-    No shard is over ``max_bytes``, except one that holds a single larger document. A null
-    text has no bytes. Rows that repeat an id share its 64 hash bits; beyond those they are
-    told apart by a hash of their position, so even a very often repeated id splits. A null
-    id is dealt like any other. An empty table has no shards; other columns are ignored.
-    """
-    rows = stored(df.select(df[id_col].alias("doc_id"), F.coalesce(F.octet_length(df[text_col]), F.lit(0)).cast("long").alias("bytes"),
-                            F.monotonically_increasing_id().alias("row")), "document-sizes")
+
+def _directory(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """All shards of the numbered rows: shard, shard_bytes and shard_rows."""
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     depth = math.ceil(math.log2(max(1, total / max_bytes)))
-    path = F.concat(_bits(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), _bits(F.col("row")))
-    open_, settled = rows, []
+    open_, settled = rows.select("path", "bytes"), []
     while True:
-        bucketed = open_.withColumn("shard", F.substring(path, 1, depth))
+        bucketed = open_.withColumn("shard", F.substring("path", 1, depth))
         sizes = stored(bucketed.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_rows")), "shards")
         full = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
-        settled.append(bucketed.join(sizes.filter(~full), "shard"))
+        settled.append(sizes.filter(~full))
         if sizes.filter(full).isEmpty():
-            break
-        open_ = stored(bucketed.join(sizes.filter(full), "shard", "left_semi").select("doc_id", "bytes", "row"), "oversized")
+            return reduce(DataFrame.unionByName, settled)
+        open_ = stored(bucketed.join(sizes.filter(full), "shard", "left_semi").select("path", "bytes"), "oversized")
         depth += 1
-    return reduce(DataFrame.unionByName, settled).select("doc_id", "bytes", "shard", "shard_bytes", "shard_rows")
 
 
-def write_shards(df: DataFrame, path: str, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write a frame with unique ids as Parquet, one folder ``shard=<bits>`` per shard."""
-    shards = assign_shards(df, max_bytes, id_col, text_col).select(F.col("doc_id").alias("sharded id"), F.concat(F.lit("b"), "shard").alias("shard"))
-    packed = df.select(F.struct(*[df[c] for c in df.columns]).alias("document"), df[id_col].alias("own id"))
-    (packed.join(shards, F.col("own id").eqNullSafe(F.col("sharded id"))).select("document", "shard")
-     .repartition("shard").write.partitionBy("shard").parquet(path))
+def _dealt(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """The numbered rows, each with its shard: the only one whose bits its path starts with."""
+    shards = _directory(rows, max_bytes)
+    depths = [r[0] for r in shards.select(F.length("shard")).distinct().collect()]
+    starts = F.array(*[F.substring("path", 1, depth) for depth in depths]).cast("array<string>")
+    return rows.withColumn("shard", F.explode(starts)).join(F.broadcast(shards), "shard")
+
+
+def assign_shards(df: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return doc_id, bytes, shard (the leading hash bits), shard_bytes and shard_rows for each row.
+
+    No shard is over ``max_bytes``, except one that holds a single larger document. A null
+    text has no bytes. Rows that repeat an id share its 64 hash bits; beyond those they are
+    told apart by a hash of their position, so even a very often repeated id splits. A null
+    id is dealt like any other. An empty table has no shards; other columns are ignored.
+    """
+    return _dealt(_numbered(df, id_col, text_col), max_bytes).select("doc_id", "bytes", "shard", "shard_bytes", "shard_rows")
+
+
+def write_shards(df: DataFrame, path: str, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Write each row once as Parquet, in one folder ``shard=b<bits>`` per shard, and return them as read from there.
+
+    The result has document (the row as a struct) and shard (the bits). Shards are those of
+    ``assign_shards``, also for repeated and null ids.
+    """
+    rows = _numbered(df, id_col, text_col, F.struct(*[df[c] for c in df.columns]).alias("document"))
+    written = _dealt(rows, max_bytes).select("document", F.concat(F.lit("b"), "shard").alias("shard"))
+    written.repartition("shard").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    return df.sparkSession.read.schema(written.schema).parquet(path).withColumn("shard", F.expr("substring(shard, 2)"))

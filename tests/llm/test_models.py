@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from funnelhouse.llm import language_id, neighbours, sanitise, sharding, toxicity, warc
+from funnelhouse.llm import language_id, neighbours, queries, sanitise, sharding, toxicity, warc
 from funnelhouse.llm.common import stored
 
 SYLLABLES = {"aa": ["ba", "ko", "ti", "mu"], "bb": ["èr", "oß", "ul", "ti"]}
@@ -157,6 +157,26 @@ def test_shards_stay_within_their_limit(spark, scratch):
     assert spark.read.parquet(f"{scratch}/shards").select("document.*").exceptAll(unique).count() == 0
 
 
+def test_written_shards_hold_every_row_once(spark, scratch):
+    rows = [(i % 150, "x" * (i % 300)) for i in range(300)] + [(5, "repeated row" * 5)] * 300 + [(None, "z"), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    written = sharding.write_shards(df, f"{scratch}/shards", 4000)
+    found = [(r.shard, r.document.doc_id, r.document.text) for r in written.collect()]
+    assert sorted(map(str, rows)) == sorted(str(f[1:]) for f in found)
+    sizes = defaultdict(int)
+    for shard, _, text in found:
+        sizes[shard] += len(text or "")
+    assert len(sizes) > 10 and max(sizes.values()) <= 4000
+    assert sharding.write_shards(df.filter("false"), f"{scratch}/none", 4000).count() == 0
+
+
+def test_documents_are_written_to_shards(spark, sf0001):
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
+    found = queries.shard_documents(spark, sf0001)
+    assert all("shard=b" in file for file in found.inputFiles())
+    assert sorted(r.doc_id for r in found.collect()) == sorted(r.doc_id for r in documents.select("doc_id").collect())
+
+
 def test_archives_round_trip(spark, scratch):
     rng = random.Random(8)
     body = "<p>é" + "copy " * 400
