@@ -21,7 +21,7 @@ from funnelhouse.llm.common import stored
 DEGREE = 40
 TREES = 8
 LEAF = 1_024
-#: Neighbours that each leaf and each meeting may add to a node.
+#: Neighbours that each leaf (at least) and each meeting may add to a node.
 LEAF_NEAR, MEETING_NEAR = 12, 6
 #: Vectors of one random partition that a task splits into leaves at a time.
 BLOCK = 16_384
@@ -29,7 +29,7 @@ ROUNDS = 2
 #: Neighbours that a node brings together in one round, its nearest and those that list it.
 MEETING = 56
 #: Nodes that a query keeps, and those whose neighbours it visits in one hop.
-POOL, STEP, HOPS = 64, 6, 4
+POOL, STEP = 64, 16
 EDGES = "node long, other long, near float"
 
 
@@ -77,21 +77,25 @@ def _edges(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordB
     return pa.record_batch({"node": pa.array(node, pa.int64()), "other": pa.array(other, pa.int64()), "near": pa.array(near, pa.float32())})
 
 
-def _compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_leaves(least: int, degree: int):
+    """Compare the vectors of each leaf; a node gets ``least`` neighbours or more."""
     def compared(ids: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
         rng = np.random.default_rng(len(ids))
-        return _edges([_nearest(ids[leaf], matrix[leaf], LEAF_NEAR if len(ids) > DEGREE else DEGREE) for leaf in _leaves(np.arange(len(ids)), matrix, rng) if len(leaf) > 1])
-
-    held: list[tuple[int, np.ndarray, np.ndarray]] = []
-    for batch in batches:
-        trees, ids, matrix = batch.column("tree").to_numpy(), batch.column("node").to_numpy(), _matrix(batch.column("vector"))
-        for tree in np.unique(trees):
-            if held and (held[0][0] != tree or sum(len(h[1]) for h in held) >= BLOCK):
-                yield compared(np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held]))
-                held = []
-            held.append((tree, ids[trees == tree], matrix[trees == tree]))
-    if held:
-        yield compared(np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held]))
+        count = max(LEAF_NEAR, least) if len(ids) > degree else degree
+        return _edges([_nearest(ids[leaf], matrix[leaf], count) for leaf in _leaves(np.arange(len(ids)), matrix, rng) if len(leaf) > 1])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[int, np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            trees, ids, matrix = batch.column("tree").to_numpy(), batch.column("node").to_numpy(), _matrix(batch.column("vector"))
+            for tree in np.unique(trees):
+                if held and (held[0][0] != tree or sum(len(h[1]) for h in held) >= BLOCK):
+                    yield compared(np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held]))
+                    held = []
+                held.append((tree, ids[trees == tree], matrix[trees == tree]))
+        if held:
+            yield compared(np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held]))
+    return run
 
 
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +128,11 @@ def _top(edges: DataFrame, key: str, count: int, *order: Column) -> DataFrame:
     return edges.withColumn("place", place).filter(F.col("place") <= count).drop("place")
 
 
-def build_graph(nodes: DataFrame) -> DataFrame:
+def build_graph(nodes: DataFrame, least: int = LEAF_NEAR) -> DataFrame:
     """The approximate nearest neighbours (node, other, near) of each of the distinct vectors.
 
-    ``nodes`` has node and vector. For vectors of unequal length, an added component makes
+    ``nodes`` has node and vector. Each leaf gives a node ``least`` neighbours, so that it has
+    links out of any smaller group of near copies. For vectors of unequal length, an added component makes
     all equally long, so that large inner products mean small distances.
     """
     size = nodes.agg(F.max(F.size("vector"))).first()[0] or 1
@@ -139,6 +144,7 @@ def build_graph(nodes: DataFrame) -> DataFrame:
         flat = np.column_stack([vectors.flatten().to_numpy().reshape(-1, size), lifts.to_numpy()]) / max(longest, 1e-30) ** 0.5
         return pa.array([row.tobytes() for row in flat.astype(np.float16)], pa.binary())
 
+    degree = max(DEGREE, least)
     rng = np.random.default_rng(7)
     directions = [F.array(*[F.lit(float(x)) for x in rng.normal(size=size)]) for _ in range(TREES)]
     light = stored(nodes.select("node", half_precision("vector", lift).alias("vector"),
@@ -146,15 +152,15 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     trees = light.select("node", "vector", F.posexplode("along").alias("tree", "along"))
     nearest = (F.desc("near"), F.col("other"))
     graph = stored(_top(trees.repartitionByRange("tree", "along", "node").sortWithinPartitions("tree", "along").select("tree", "node", "vector")
-                        .mapInArrow(_compare_leaves, EDGES).dropDuplicates(["node", "other"]), "node", DEGREE, *nearest), "neighbours")
+                        .mapInArrow(_compare_leaves(least, degree), EDGES).dropDuplicates(["node", "other"]), "node", degree, *nearest), "neighbours")
     for _ in range(ROUNDS):
-        worst = graph.groupBy("node").agg(F.when(F.count("*") == DEGREE, F.min("near")).otherwise(F.lit(-float("inf"))).cast("float").alias("worst"))
+        worst = graph.groupBy("node").agg(F.when(F.count("*") == degree, F.min("near")).otherwise(F.lit(-float("inf"))).cast("float").alias("worst"))
         meeting = graph.select(F.col("node").alias("host"), F.col("other").alias("node"), "near").union(
             graph.select(F.col("other").alias("host"), "node", "near"))
         meeting = _top(meeting.dropDuplicates(["host", "node"]), "host", MEETING, F.xxhash64("node", "host")).select("host", "node")
         found = (meeting.join(light.select("node", "vector").join(worst, "node"), "node")
                  .repartition("host").sortWithinPartitions("host").mapInArrow(_introduce, EDGES))
-        graph = stored(_top(graph.union(found).dropDuplicates(["node", "other"]), "node", DEGREE, *nearest), "neighbours")
+        graph = stored(_top(graph.union(found).dropDuplicates(["node", "other"]), "node", degree, *nearest), "neighbours")
     return graph
 
 
@@ -162,7 +168,7 @@ def _walk(starts: DataFrame, nodes: DataFrame, graph: DataFrame, count: int) ->
     """The nearest nodes (query, node, score) found from each query node.
 
     A hop visits the neighbours of the nearest nodes not yet visited; the walk ends when all
-    of the ``count`` nearest have been.
+    that the query keeps have been. Queries that then have fewer are compared with all nodes.
     """
     other = nodes.select(F.col("node").alias("found"), F.col("vector").alias("found vector"))
 
@@ -173,17 +179,20 @@ def _walk(starts: DataFrame, nodes: DataFrame, graph: DataFrame, count: int) ->
     own = starts.select(F.col("node").alias("query"), "node")
     near = own.select("query").join(graph.select(F.col("node").alias("query"), F.col("other").alias("node")), "query")
     pool = stored(scored(own.union(near)), "search")
-    for _ in range(HOPS):
-        nearest = _top(pool, "query", count, F.desc("score"), F.col("node")).filter("not seen")
-        front = stored(_top(nearest, "query", STEP, F.desc("score"), F.col("node")).select("query", "node"), "front")
+    while True:
+        front = stored(_top(pool.filter("not seen"), "query", STEP, F.desc("score"), F.col("node")).select("query", "node"), "front")
         if front.isEmpty():
             break
         steps = front.join(graph, "node").select("query", F.col("other").alias("node")).distinct()
         fresh = scored(steps.join(pool, ["query", "node"], "left_anti"))
         marked = pool.join(front.withColumn("now", F.lit(True)), ["query", "node"], "left").select(
             "query", "node", "score", (F.col("seen") | F.col("now").isNotNull()).alias("seen"))
-        pool = stored(_top(marked.union(fresh), "query", POOL, F.desc("score"), F.col("node")), "search")
-    return pool.select("query", "node", "score")
+        pool = stored(_top(marked.union(fresh), "query", max(POOL, count), F.desc("score"), F.col("node")), "search")
+    short = own.join(pool.groupBy("query").count().filter(F.col("count") >= count), "query", "left_anti").select("query")
+    if short.isEmpty():
+        return pool.select("query", "node", "score")
+    whole = _top(scored(short.crossJoin(nodes.select("node"))), "query", count, F.desc("score"), F.col("node"))
+    return pool.join(short, "query", "left_anti").unionByName(whole).select("query", "node", "score")
 
 
 def nearest_neighbours(df: DataFrame, is_query: Column, count: int = 20, id_col: str = "vec_id",
@@ -203,7 +212,7 @@ def nearest_neighbours(df: DataFrame, is_query: Column, count: int = 20, id_col:
     nodes = members.filter("place = 1").select("node", "vector")
     queries = stored(rows.filter(is_query).join(nodes, "vector").select(F.col("vec_id").alias("query_id"), "node"), "queries")
     starts = nodes.join(queries.select("node").distinct(), "node", "left_semi")
-    found = _walk(starts, nodes, build_graph(nodes), count + 1)
+    found = _walk(starts, nodes, build_graph(nodes, count + 1), count + 1)
     best = _top(found.join(members.select("node", "vec_id"), "node"), "query", count + 1, F.desc("score"), F.col("vec_id"))
     ranked = (queries.join(best, queries["node"] == best["query"]).filter("vec_id != query_id")
               .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))))

@@ -223,3 +223,13 @@ def test_neighbour_search_recall(spark, n, scale):
         assert [(-g[2], g[1]) for g in got] == sorted((-g[2], g[1]) for g in got)
         hits.append(len({g[1] for g in got} & {int(b) for b in best}) / len(best))
     assert np.mean(hits) >= 0.95
+
+
+def test_queries_in_small_groups_of_near_copies_get_all_their_rows(spark):
+    rng = np.random.default_rng(5)
+    groups = np.repeat(np.arange(150), rng.integers(13, 21, 150))
+    x = (rng.normal(size=(150, 24))[groups] + rng.normal(size=(len(groups), 24)) * 0.01).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0, len(x), 20), 20)
