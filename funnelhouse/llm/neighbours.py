@@ -9,6 +9,7 @@ Nearness is the inner product. Equal vectors are one node, however many there ar
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,8 @@ LEAF = 1_024
 LEAF_NEAR, MEETING_NEAR = 12, 6
 #: Vectors of one random partition that a task splits into leaves at a time.
 BLOCK = 16_384
-ROUNDS = 2
+#: Rounds end when no more than this share of the links is new.
+CONVERGED = 0.01
 #: Neighbours that a node brings together in one round, its nearest and those that list it.
 MEETING = 56
 #: Nodes that a query keeps, and those whose neighbours it visits in one hop.
@@ -153,15 +155,19 @@ def build_graph(nodes: DataFrame, least: int = LEAF_NEAR) -> DataFrame:
     nearest = (F.desc("near"), F.col("other"))
     graph = stored(_top(trees.repartitionByRange("tree", "along", "node").sortWithinPartitions("tree", "along").select("tree", "node", "vector")
                         .mapInArrow(_compare_leaves(least, degree), EDGES).dropDuplicates(["node", "other"]), "node", degree, *nearest), "neighbours")
-    for _ in range(ROUNDS):
+    for turn in itertools.count():
         worst = graph.groupBy("node").agg(F.when(F.count("*") == degree, F.min("near")).otherwise(F.lit(-float("inf"))).cast("float").alias("worst"))
         meeting = graph.select(F.col("node").alias("host"), F.col("other").alias("node"), "near").union(
             graph.select(F.col("other").alias("host"), "node", "near"))
-        meeting = _top(meeting.dropDuplicates(["host", "node"]), "host", MEETING, F.xxhash64("node", "host")).select("host", "node")
+        meeting = _top(meeting.dropDuplicates(["host", "node"]), "host", MEETING, F.xxhash64("node", "host", F.lit(turn))).select("host", "node")
         found = (meeting.join(light.select("node", "vector").join(worst, "node"), "node")
                  .repartition("host").sortWithinPartitions("host").mapInArrow(_introduce, EDGES))
-        graph = stored(_top(graph.union(found).dropDuplicates(["node", "other"]), "node", degree, *nearest), "neighbours")
-    return graph
+        links = (graph.select("node", "other", "near", F.lit(0).alias("new")).union(found.withColumn("new", F.lit(1)))
+                 .groupBy("node", "other").agg(F.max("near").alias("near"), F.min("new").alias("new")))
+        links = stored(_top(links, "node", degree, *nearest), "neighbours")
+        graph = links.drop("new")
+        if (links.agg(F.avg("new")).first()[0] or 0) <= CONVERGED:
+            return graph
 
 
 def _walk(starts: DataFrame, nodes: DataFrame, graph: DataFrame, count: int) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,3 +234,15 @@ def test_queries_in_small_groups_of_near_copies_get_all_their_rows(spark):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
     found = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0).groupBy("query_id").count().collect()
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0, len(x), 20), 20)
+
+
+def test_neighbour_recall_on_a_table_of_many_blocks(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(3 * neighbours.BLOCK, 16)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x), pa.list_(pa.float32()))}))
+    found = defaultdict(set)
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 500 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    best = {q: set(np.argsort(-(x @ x[q]))[1:21].tolist()) for q in range(0, len(x), 500)}
+    assert np.mean([len(found[q] & best[q]) / 20 for q in best]) >= 0.95
