@@ -85,45 +85,57 @@ def join_all(parts: list[np.ndarray], encoder: ChunkEncoder, table: list[bytes])
     return parts[0]
 
 
-def _encode_column(path: str):
-    @F.arrow_udf("binary")
-    def encode(text: pa.Array) -> pa.Array:
+def _encoded(path: str, keys: list[str], decoded: bool):
+    """Ids of each text beside its key columns, and the text that they decode to if asked for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(path)
-        return pa.array([encoder(t.as_py()) for t in text], pa.binary())
-    return encode
+        for batch in batches:
+            ids = [encoder(text.as_py()) for text in batch.column("text")]
+            columns = {k: batch.column(k) for k in keys} | {"ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["text"] = pa.array([decode(np.frombuffer(i, "<u4"), token_bytes(path)) for i in ids], pa.string())
+            yield pa.record_batch(columns)
+        encoder.known.clear()  # workers live on and do other work
+        pa.default_memory_pool().release_unused()
+    return run
 
 
 def encode_texts(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                 piece_chars: int = PIECE_CHARS) -> DataFrame:
+                 piece_chars: int = PIECE_CHARS, decoded: bool = False) -> DataFrame:
     """Return doc_id and ids (little-endian unsigned 32-bit integers) for each row.
 
     The ids are those of the tokenizers library for the whole text without added
-    special tokens; special tokens written out in a text get their own ids. A null or
-    empty text has no ids. Repeated rows and null ids give a row each; other columns
-    are ignored.
+    special tokens; special tokens written out in a text get their own ids. With
+    ``decoded`` the text that the ids stand for follows. A null or empty text has no
+    ids. Texts of more than ``piece_chars`` characters are cut at their special tokens and
+    into pieces. Repeated rows and null ids give a row each; other columns are ignored.
     """
-    special = chunk_encoder(tokenizer_path).special
+    special = "|".join(regex.escape(token, special_only=True) for token in chunk_encoder(tokenizer_path).special) or r"\z"
     rows = df.select(df[id_col].alias("doc_id"), F.coalesce(df[text_col], F.lit("")).alias("text"))
-    cut = F.length("text") > piece_chars
-    for token in special:
-        cut = cut & ~F.contains("text", F.lit(token))
-    encode = _encode_column(tokenizer_path)
-
-    def join_pieces(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("piece")
-        parts = [np.frombuffer(p, "<u4") for p in piece["ids"].to_pylist()]
-        whole = join_all(parts, chunk_encoder(tokenizer_path), token_bytes(tokenizer_path))
-        return pa.table({"doc_id": piece["doc_id"][:1], "ids": pa.array([whole.tobytes()], pa.binary())})
-
-    pieces = (rows.filter(cut).withColumn("row", F.monotonically_increasing_id())
-              .select("doc_id", "row", F.posexplode(F.transform(
-                  F.sequence(F.lit(0), F.floor((F.length("text") - 1) / piece_chars).cast("int")),
-                  lambda i: F.substring("text", i * piece_chars + 1, F.lit(piece_chars)))).alias("piece", "text"))
-              .repartition("row", "piece")
-              .select("doc_id", "row", "piece", encode("text").alias("ids")))
-    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, ids binary"
-    return (rows.filter(~cut).select("doc_id", encode("text").alias("ids"))
-            .unionByName(pieces.groupBy("row").applyInArrow(join_pieces, schema)))
+    long_text = F.length("text") > piece_chars
+
+    def join_pieces(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([("part", "ascending"), ("piece", "ascending")])
+        parts: dict[int, list[np.ndarray]] = {}
+        for part, ids in zip(pieces["part"].to_pylist(), pieces["ids"].to_pylist()):
+            parts.setdefault(part, []).append(np.frombuffer(ids, "<u4"))
+        table = token_bytes(tokenizer_path)
+        whole = np.concatenate([join_all(p, chunk_encoder(tokenizer_path), table) for p in parts.values()])
+        out = {"doc_id": pieces["doc_id"][:1], "ids": pa.array([whole.tobytes()], pa.binary())}
+        return pa.table(out | ({"text": pa.array([decode(whole, table)])} if decoded else {}))
+
+    # The tokenizer cuts at special tokens before anything else, so the parts don't touch.
+    parts = F.filter(F.split("text", f"(?={special})|(?<={special})"), lambda part: part != "")
+    cut = F.regexp_extract_all("text", F.lit("(?s).{1,%d}" % piece_chars), F.lit(0))
+    pieces = (rows.filter(long_text).withColumn("row", F.monotonically_increasing_id())
+              .select("doc_id", "row", F.posexplode(parts).alias("part", "text"))
+              .select("doc_id", "row", "part", F.posexplode(cut).alias("piece", "text")).repartition("row", "part", "piece"))
+    id_type, text_type = dict(rows.dtypes)["doc_id"], ", text string" if decoded else ""
+    ids = pieces.mapInArrow(_encoded(tokenizer_path, ["doc_id", "row", "part", "piece"], False),
+                            f"doc_id {id_type}, row long, part int, piece int, ids binary")
+    schema = f"doc_id {id_type}, ids binary{text_type}"
+    return (rows.filter(~long_text).mapInArrow(_encoded(tokenizer_path, ["doc_id"], decoded), schema)
+            .unionByName(ids.groupBy("row").applyInArrow(join_pieces, schema)))
 
 
 def decode_ids(df: DataFrame, tokenizer_path: str, ids_col: str = "ids", to: str = "text") -> DataFrame:

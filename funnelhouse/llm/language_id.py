@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +16,6 @@ ORDERS = (1, 2, 3)
 #: Spark keeps that many per task before the shuffle only up to its windowGroupLimitThreshold of 1000.
 SAMPLE_PER_LANGUAGE = 1_000
 SLICE_CHARS = 1 << 18
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -86,7 +84,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
 def identify(text: str | None, model: LanguageModel) -> tuple[str, float]:
     """The likeliest language and its posterior probability."""
-    if not text or not model.languages or not LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return "und", 0.0
     scores = model.priors.copy()
     for buckets in ngram_buckets(text):

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.llm import (bpe, exact_dedup, language_id, neighbours, packing, sanitise, sharding,
+from funnelhouse.llm import (bpe, exact_dedup, infilling, language_id, neighbours, packing, sanitise, sharding,
                              simhash, toxicity, warc)
 from funnelhouse.llm.common import fold, hex_bytes, stored, table
 from funnelhouse.session import new_workspace
@@ -49,7 +49,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents with a byte-level BPE and decode them again: counts and digests."""
     path = _tokenizer("byte_bpe_50k.json")
-    decoded = bpe.decode_ids(bpe.encode_texts(table(spark, folder, "documents"), path), path)
+    decoded = bpe.encode_texts(table(spark, folder, "documents"), path, decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
@@ -96,3 +96,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in sanitise.KINDS], F.sha2(sanitise.span_text(F.col("base")), 256).alias("base_sha256"),
                         sanitise.span_text(F.col("spans")).alias("spans"))
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training and put them back: sizes and digests."""
+    moved = infilling.restore(infilling.rearrange(table(spark, folder, "documents"), seed=7))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("text", 256).alias("restored_sha256"))

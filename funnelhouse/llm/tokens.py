@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 #: White space as the tokenizers' patterns see it (the Unicode property White_Space).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: The cache starts anew at this many chunks; longer chunks aren't kept.
-CACHED_CHUNKS, CACHED_LENGTH = 1_000_000, 40
+#: The cache starts anew at this many chunks, about 100 MB; longer chunks aren't kept.
+CACHED_CHUNKS, CACHED_LENGTH = 500_000, 40
 MARKS = ",.;:!?)"
 
 

@@ -31,7 +31,8 @@ def docs(spark):
     base = [random_text(rng, rng.choice([3, 40, 400])) for _ in range(60)]
     near = [" ".join(["zz"] + b.split()[1:]) for b in base[:25] for _ in range(2)]
     odd = [None, None, "", " ", "a", "Ab", "aB", "É", "é", "\t x   y\x1cz  \n\n q's ''ll 12ab!!'s", "x<|endoftext|> y  ",
-           "k" * 3000 + "é" * 900, "%$" * 2000 + "'ll" * 900 + "7" * 999, " " * 2500 + "end", random_text(rng, 9000)]
+           "k" * 3000 + "é" * 900, "%$" * 2000 + "'ll" * 900 + "7" * 999, " " * 2500 + "end", random_text(rng, 9000),
+           "<|endoftext|>" + random_text(rng, 300) + " <|endoftext|><|endoftext|>" + "q" * 2000 + "<|endoftext|>\n"]
     texts = base + base[:20] + [t.upper() for t in base[:10]] + near + odd + ["hot copy of a line"] * 70
     rows = [(i * 7 % 1009, t, "s", "clash", 1, 2, 3) for i, t in enumerate(texts)]
     rows += [rows[3], rows[3], (None, "no id", *rows[0][2:])]
@@ -119,8 +120,11 @@ def test_hot_groups_are_compared_in_tiles(spark, monkeypatch):
 def test_ids_equal_the_tokenizers_library(docs, path):
     df, rows = docs
     library = Tokenizer.from_file(path)
-    found = bpe.encode_texts(df, path, piece_chars=700)
+    found = bpe.encode_texts(df, path, piece_chars=700, decoded=path == BYTES)
     if path == BYTES:
+        assert {(bytes(r.ids), r.text) for r in found.collect()} == {
+            (np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False))
+            for ids in (library.encode(r[1] or "", add_special_tokens=False).ids for r in rows)}
         expected = sorted((str(r[0]), np.array(library.encode(r[1] or "", add_special_tokens=False).ids, "<u4").tobytes(), r[1] or "") for r in rows)
         assert sorted((str(r.doc_id), bytes(r.ids), r.decoded) for r in bpe.decode_ids(found, path, to="decoded").collect()) == expected
     else:
