@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +47,21 @@ def hex_bytes(data: Column) -> Column:
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id as text, modulo the number of folds."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a column of texts (null: empty) in one row, and where each text starts; the end comes last."""
+    column = pa.concat_arrays([column.fill_null("")])
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:][:len(column) + 1].astype(np.int64)
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+    return data, ends - ends[0]
+
+
+def bounded_batches(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows whose texts hold about ``size`` bytes, or one long text."""
+    for batch in batches:
+        sizes = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        groups = np.cumsum(sizes, dtype=np.int64) // size
+        for rows in np.split(np.arange(len(groups)), np.flatnonzero(np.diff(groups)) + 1):
+            if len(rows):
+                yield batch.slice(rows[0], len(rows))

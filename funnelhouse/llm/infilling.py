@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelhouse.llm.common import bounded_batches, text_bytes
+
 #: Marks before the prefix, the suffix and the middle. None starts inside another.
 MARKS = ("<P>", "<S>", "<M>")
 #: Texts moved together, and bytes whose distances are summed at once.
@@ -37,14 +39,6 @@ def targets(starts: np.ndarray, shifts: np.ndarray, size: int, block: int = BLOC
         yield slice(low, high), np.arange(low, high) + np.cumsum(moved)
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a column of texts (null: empty) in one row, and where each text starts; the end comes last."""
-    column = pa.concat_arrays([column.fill_null("")])
-    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:][:len(column) + 1].astype(np.int64)
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
-    return data, ends - ends[0]
-
-
 def text_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
@@ -115,14 +109,7 @@ def gather(out: np.ndarray, out_bounds: np.ndarray, plain: np.ndarray, suffix_fi
 
 def _sliced(column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch]):
     """Apply ``work`` to runs of rows that hold a bounded number of bytes, or one long text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-            groups = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
-            for rows in np.split(np.arange(len(groups)), np.flatnonzero(np.diff(groups)) + 1):
-                if len(rows):
-                    yield work(batch.slice(rows[0], len(rows)))
-    return run
+    return lambda batches: map(work, bounded_batches(batches, column, SLICE_BYTES))
 
 
 def _characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, plain: np.ndarray) -> pa.Array:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.llm import (bpe, exact_dedup, infilling, language_id, neighbours, packing, sanitise, sharding,
+from funnelhouse.llm import (bpe, exact_dedup, infilling, language_id, language_model, neighbours, packing, sanitise, sharding,
                              simhash, toxicity, warc)
 from funnelhouse.llm.common import fold, hex_bytes, stored, table
 from funnelhouse.session import new_workspace
@@ -103,3 +103,13 @@ def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
     moved = infilling.restore(infilling.rearrange(table(spark, folder, "documents"), seed=7))
     return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                         F.sha2("text", 256).alias("restored_sha256"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a backoff model; one fold in five is held out from training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 1
+    blocks = language_model.tokenized(docs, ~held_out)
+    model = language_model.train(blocks)
+    return language_model.score(blocks, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                                      F.lit(model.rates.tokens).cast("long").alias("train_tokens"), "base_score", "score")
