@@ -10,7 +10,7 @@ from funnelhouse.operators.star import DEFAULT_SEGMENT, OPEN_END
 from funnelhouse.functions.feed import ntz
 
 
-def apply_segment_changes(dim_lead: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_segment_changes(dim_lead: DataFrame, changes: DataFrame, last_key: int | None = None) -> DataFrame:
     """The lead dimension with segment changes applied as versions ``[valid_from, valid_to)``.
 
     Each lead's base version (its earliest stored version) keeps its key and
@@ -19,7 +19,8 @@ def apply_segment_changes(dim_lead: DataFrame, changes: DataFrame) -> DataFrame:
     recorded (then the greatest segment) wins. A winner at the base time sets
     the base segment; a later winner equal to the segment before it is dropped;
     every other winner opens a version. Stored versions keep their keys, new
-    ones are numbered above the stored maximum. Reapplying changes nothing.
+    ones are numbered above ``last_key`` (by default the stored maximum). Late changes may
+    split, alter or remove stored versions, but never a lead's first one. Reapplying changes nothing.
     """
     base = dim_lead.groupBy("lead_id").agg(F.min("valid_from").alias("base_from"))
     usable = (changes.filter(F.col("target_segment").isNotNull() & F.col("changed_at").isNotNull())
@@ -45,7 +46,8 @@ def apply_segment_changes(dim_lead: DataFrame, changes: DataFrame) -> DataFrame:
     # Kept and new versions both come from this, so it is computed once.
     matched = kept.join(stored_keys, ["lead_id", "valid_from"], "left").checkpoint(eager=True)
     fresh = matched.filter(F.col("lead_sk").isNull()).drop("lead_sk")
-    numbered = assign_dense_keys(fresh, "lead_sk", ["valid_from", "lead_id"], max_key(dim_lead, "lead_sk"))
+    numbered = assign_dense_keys(fresh, "lead_sk", ["valid_from", "lead_id"],
+                                 max_key(dim_lead, "lead_sk") if last_key is None else last_key)
     cols = ["lead_sk", "lead_id", "target_segment", "valid_from", "valid_to", "is_current"]
     return matched.filter(F.col("lead_sk").isNotNull()).select(*cols).unionByName(numbered.select(*cols))
 

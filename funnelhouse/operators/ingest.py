@@ -16,9 +16,12 @@ FILE_ORDER = ["landed_at", "landing_file", "line_no"]
 EPOCH = dt.datetime(1970, 1, 1)
 
 
-def validate(feed: DataFrame) -> DataFrame:
-    """Add ``event_time`` (parsed, null when invalid), ``reason`` and ``is_valid``."""
-    parsed = feed.withColumn("event_time", event_time("event_timestamp"))
+def validate(feed: DataFrame, time: Column | None = None) -> DataFrame:
+    """Add ``event_time`` (parsed, null when invalid), ``reason`` and ``is_valid``.
+
+    ``time`` reads the event time in another way than ``event_time``.
+    """
+    parsed = feed.withColumn("event_time", event_time("event_timestamp") if time is None else time)
     return (parsed.withColumn("reason", rejection_reason(F.col("event_time")))
             .withColumn("is_valid", F.col("reason").isNull()))
 

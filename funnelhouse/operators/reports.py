@@ -92,19 +92,45 @@ def limit_usage(fact: DataFrame, dim_agent: DataFrame) -> DataFrame:
                          rate("invites", "invite_limit").alias("invite_usage"))
 
 
-def furthest_stage(events: DataFrame, key: str) -> DataFrame:
+def furthest_stage(events: DataFrame, key: str, carry: list[str] | None = None) -> DataFrame:
     """Per key, the event of highest funnel stage; ties go to the later time, then greater id.
 
+    ``carry`` names further columns of that event to return.
+
     A grouped ``max_by`` with partial aggregation, so a lead with many events
     does not need one task to hold them all.
     """
     ranked = events.filter(F.col(key).isNotNull()).withColumn("stage", stage_rank()).filter(
         F.col("stage").isNotNull())
-    best = F.max_by(F.struct("event_type", "stage", "event_timestamp", "event_id"),
+    carry = carry or []
+    best = F.max_by(F.struct("event_type", "stage", "event_timestamp", "event_id", *carry),
                     F.struct("stage", "event_timestamp", "event_id"))
     return ranked.groupBy(key).agg(best.alias("_b")).select(
         key, F.col("_b.event_type").alias("state"), F.col("_b.stage").cast("int").alias("stage"),
-        F.col("_b.event_timestamp").alias("reached_at"), F.col("_b.event_id").alias("event_id"))
+        F.col("_b.event_timestamp").alias("reached_at"), F.col("_b.event_id").alias("event_id"),
+        *[F.col(f"_b.{c}").alias(c) for c in carry])
+
+
+def campaign_cost_return(fact: DataFrame, dim_campaign: DataFrame, registry: DataFrame, spend: DataFrame) -> DataFrame:
+    """Acceptances and replies per unit of spend, one row per campaign and currency.
+
+    The latest exported figure of a campaign and day counts, then the greatest amount. Credits
+    lower the spend. Without an exchange rate, campaigns with several currencies have no ratios.
+    """
+    currency = F.upper(F.trim("currency"))
+    usable = spend.select("campaign_id", F.to_date("spend_day").alias("day"), "amount_cents", currency.alias("currency"), "recorded_at").filter(
+        F.col("day").isNotNull() & F.col("amount_cents").isNotNull() & (F.col("currency") != ""))
+    figure = F.max_by(F.struct("amount_cents", "currency"), F.struct("recorded_at", "amount_cents", "currency"))
+    daily = usable.groupBy("campaign_id", "day").agg(figure.alias("_f")).select("campaign_id", "_f.*")
+    totals = daily.groupBy("campaign_id", "currency").agg(F.sum("amount_cents").alias("spend_cents"))
+    totals = totals.withColumn("_currencies", F.count(F.lit(1)).over(Window.partitionBy("campaign_id")))
+    outcomes = (fact.groupBy("campaign_sk").agg(F.count_if(is_type("INVITE_ACCEPTED")).alias("accepts"), F.count_if(is_type("REPLY_RECEIVED")).alias("replies"))
+                .join(dim_campaign.select("campaign_sk", "campaign_id"), "campaign_sk").drop("campaign_sk"))
+    rows = (totals.join(outcomes, "campaign_id", "left").join(registry.select("campaign_id", "campaign_name"), "campaign_id", "left")
+            .na.fill(0, ["accepts", "replies"]))
+    units = F.when((F.col("spend_cents") > 0) & (F.col("_currencies") == 1), F.col("spend_cents") / 100)
+    return rows.select("campaign_id", "currency", "campaign_name", "spend_cents", "accepts", "replies",
+                       (F.col("accepts") / units).alias("accepts_per_unit"), (F.col("replies") / units).alias("replies_per_unit"))
 
 
 def campaign_daily_funnel(fact: DataFrame) -> DataFrame:

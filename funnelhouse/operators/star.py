@@ -43,12 +43,21 @@ def first_seen_leads(staging: DataFrame) -> DataFrame:
             .groupBy("lead_id").agg(F.min("event_timestamp").alias("valid_from")))
 
 
-def dim_lead_rows(staging: DataFrame, existing: DataFrame) -> DataFrame:
-    """Leads not stored yet (matched on ``lead_id`` alone), one current version each."""
+def dim_lead_rows(staging: DataFrame, existing: DataFrame, last_key: int | None = None) -> DataFrame:
+    """Leads not stored yet (matched on ``lead_id`` alone), one current version each.
+
+    Keys continue above ``last_key``, by default the greatest stored one.
+    """
     fresh = new_rows(existing, first_seen_leads(staging), ["lead_id"]).select(
         "lead_id", F.lit(DEFAULT_SEGMENT).alias("target_segment"), "valid_from",
         ntz(OPEN_END).alias("valid_to"), F.lit(True).alias("is_current"))
-    return assign_dense_keys(fresh, "lead_sk", ["valid_from", "lead_id"], max_key(existing, "lead_sk"))
+    start = max_key(existing, "lead_sk") if last_key is None else last_key
+    return assign_dense_keys(fresh, "lead_sk", ["valid_from", "lead_id"], start)
+
+
+def first_versions(dim_lead: DataFrame) -> DataFrame:
+    """Each lead with the key of its first version, which later segment changes never remove."""
+    return dim_lead.groupBy("lead_id").agg(F.min_by("lead_sk", "valid_from").alias("lead_sk"))
 
 
 def dim_date_rows(staging: DataFrame, existing: DataFrame) -> DataFrame:
@@ -68,11 +77,12 @@ def fact_rows(events: DataFrame, dim_lead: DataFrame, dim_campaign: DataFrame,
     """Fact rows for staged events that the fact lacks, natural keys swapped for surrogate keys.
 
     ``events`` must already exclude stored event ids (see ``new_rows``); keys
-    continue above the stored maximum. Unmatched keys stay null. The dimension
+    continue above the stored maximum. Unmatched keys stay null. A fact names its lead by the
+    key of the first version; ``history.as_of_versions`` finds the one valid at its time. The dimension
     joins are left joins; AQE broadcasts a dimension only when its measured
     size is below the broadcast threshold.
     """
-    leads = dim_lead.filter(F.col("is_current")).select("lead_id", "lead_sk")
+    leads = first_versions(dim_lead)
     campaigns = dim_campaign.select("campaign_id", "campaign_sk")
     agents = dim_agent.select("agent_id", "agent_sk")
     joined = (events.join(leads, "lead_id", "left")

@@ -80,22 +80,50 @@ def store_crash(wh: Warehouse, run_id: str, exc: Exception, at: dt.datetime) ->
     wh.append("alerts", wh.spark.createDataFrame([(run_id, ALERT_CRASH, str(exc), at)], wh.schemas["alerts"]))
 
 
+@dataclass
+class Stage:
+    """A running stage; it sets how many rows it processed."""
+
+    rows: int = 0
+
+
 @contextmanager
-def audited(wh: Warehouse, run_id: str, stage: str) -> Iterator[None]:
-    """Record a stage that follows the load as RUNNING, then SUCCESS or FAILED.
+def audited(wh: Warehouse, run_id: str, stage: str) -> Iterator[Stage]:
+    """Record a stage that follows the load as RUNNING, then SUCCESS with its rows or FAILED.
 
     A failure also stores a crash alert and is raised again.
     """
-    start = wall_clock()
-    log = partial(_log_run, wh, run_id, stage, start, counts=(0, 0, 0), table="stage_runs")
-    log(end=None, status="RUNNING", error=None)
+    start, running = wall_clock(), Stage()
+    log = partial(_log_run, wh, run_id, stage, start, table="stage_runs")
+    log(end=None, counts=(0, 0, 0), status="RUNNING", error=None)
     try:
-        yield
+        yield running
     except Exception as exc:
-        log(end=wall_clock(), status="FAILED", error=str(exc))
+        log(end=wall_clock(), counts=(0, 0, 0), status="FAILED", error=str(exc))
         store_crash(wh, run_id, exc, wall_clock())
         raise
-    log(end=wall_clock(), status="SUCCESS", error=None)
+    log(end=wall_clock(), counts=(running.rows, 0, 0), status="SUCCESS", error=None)
+
+
+def staged_under(wh: Warehouse, run_id: str) -> int:
+    """Events in staging that carry a run's id."""
+    return wh.read("stg_events").filter(F.col("run_id") == run_id).count()
+
+
+def staged_by_completed_attempts(wh: Warehouse, run_id: str, pipeline: str) -> int:
+    """Events that earlier, completed attempts under a run's id staged.
+
+    An attempt keeps this number in its RUNNING record, so the next one finds it if the
+    attempt is stopped. An attempt is complete once the watermark has moved after its success.
+    """
+    record = (wh.read("pipeline_runs").filter((F.col("run_id") == run_id) & (F.col("status") != "FAILED"))
+              .agg(F.max(F.struct("logged_at", "status", "rows_inserted")).alias("last")).first().last)
+    if record is None:
+        return 0
+    if record.status == "RUNNING":
+        return record.rows_inserted
+    moved = wh.read("watermarks").filter((F.col("pipeline") == pipeline) & (F.col("logged_at") >= ntz(record.logged_at)))
+    return staged_under(wh, run_id) - (record.rows_inserted if moved.isEmpty() else 0)
 
 
 def insert_new(wh: Warehouse, name: str, incoming: DataFrame, keys: list[str]) -> int:
@@ -139,13 +167,14 @@ def run_ingest(feed: DataFrame | Callable[[], DataFrame], wh: Warehouse, run_id:
     """One incremental load of ``feed`` (rows landed at or before ``cutoff``) into ``wh``.
 
     The run is logged as RUNNING, then SUCCESS with its counters, and the watermark
-    moves last: a run stopped anywhere reads the same rows again. Inserted rows are those
-    staged under the run's id, so a rerun counts what the stopped attempt staged. On error
+    moves last: a run stopped anywhere reads the same rows again. A rerun's inserted rows
+    include those of stopped attempts under its id, not those of completed ones. On error
     the run is logged as FAILED with zero counters, a crash alert is stored, and the error
     is raised again.
     """
     start = wall_clock()
-    _log_run(wh, run_id, pipeline, start, None, (0, 0, 0), "RUNNING", None)
+    earlier = staged_by_completed_attempts(wh, run_id, pipeline)
+    _log_run(wh, run_id, pipeline, start, None, (0, earlier, 0), "RUNNING", None)
     read = None
     try:
         mark = current_watermark(wh, pipeline)
@@ -162,7 +191,7 @@ def run_ingest(feed: DataFrame | Callable[[], DataFrame], wh: Warehouse, run_id:
             F.max(F.when(F.col("is_valid"), F.col("event_time")))).first()
         survivors = ops.first_arrival(read.filter(F.col("is_valid")))
         write_staging(wh, ops.staged_rows(survivors, run_id, now))
-        inserted = wh.read("stg_events").filter(F.col("run_id") == run_id).count()
+        inserted = staged_under(wh, run_id) - earlier
 
         _log_run(wh, run_id, pipeline, start, wall_clock(), (rows_read, inserted, rows_rejected),
                  "SUCCESS", None)

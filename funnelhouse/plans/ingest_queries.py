@@ -15,7 +15,9 @@ from funnelhouse.functions.scoring import hours_between
 from funnelhouse.operators import ingest as ops
 from funnelhouse.plans import model
 from funnelhouse.plans.ingest import backfill, run_ingest, run_log
-from funnelhouse.plans.replay import replay_schedule
+from funnelhouse.plans.dead_letters import replay_dead_letters
+from funnelhouse.plans.landing import daily_runs, load_landed
+from funnelhouse.plans.replay import FIRST_CUTOFF, replay_schedule
 from funnelhouse.session import new_workspace
 from funnelhouse.sources.csv_files import read_events_csv, write_events_csv
 from funnelhouse.sources.feed import read_feed, read_table
@@ -28,6 +30,7 @@ RERUN_SCENARIO = [
     ("run-c", None, dt.datetime(2025, 12, 21)),
 ]
 BACKFILL_RUN = ("backfill-0001", dt.datetime(2025, 12, 22))
+REPLAY_RUN = ("replay-0001", dt.datetime(2025, 12, 2))
 
 STAGING_COLUMNS = ["event_id", "event_timestamp", "lead_id", "campaign_id", "event_type",
                    "agent_id", "run_id", "ingested_at"]
@@ -106,6 +109,20 @@ def late_row_loss(spark: SparkSession, folder: str) -> DataFrame:
                        "landed_at", hours_between("landed_at", "event_time").alias("delay_hours"))
 
 
+def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Log of landed files after daily loads that read each file once: counts and event times per file."""
+    feed, wh = read_feed(spark, folder), Warehouse.new(spark, "landing")
+    load_landed(feed, wh, daily_runs(feed, FIRST_CUTOFF))
+    return wh.read("landed_files").drop("ingested_at")
+
+
+def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each dead letter of a full load when replayed under mended rules."""
+    wh = model.loaded(spark, folder, "letters")
+    outcomes = replay_dead_letters(wh, read_feed(spark, folder).select("landing_file", "landed_at"), *REPLAY_RUN)
+    return outcomes.select("landing_file", "line_no", "event_id", "event_timestamp", "outcome", "reason")
+
+
 def export_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Default staging exported as headed CSV in time order, then read back as text."""
     path = new_workspace(spark, "export") + "/events_csv"

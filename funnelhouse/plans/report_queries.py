@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.feed import ntz
+from funnelhouse.operators import limits as lim
 from funnelhouse.operators import reports as rep
+from funnelhouse.operators.risk import risk_scores
 from funnelhouse.plans import model
 from funnelhouse.sources.feed import read_table
 
@@ -38,6 +43,26 @@ def limit_usage(spark: SparkSession, folder: str) -> DataFrame:
     return rep.limit_usage(wh.read("fct_agent_events"), wh.read("dim_agent"))
 
 
+def sends_over_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """Invites and messages beyond the cap in force on their day, the sends that risk a ban."""
+    wh = model.default_model(spark, folder)
+    return lim.sends_over_cap(wh.read("fct_agent_events"), wh.read("dim_agent"), read_table(spark, folder, "agent_limits"))
+
+
+def daily_message_plan(spark: SparkSession, folder: str, day: dt.datetime = model.DEFAULT_NOW) -> DataFrame:
+    """Whom each agent should message on a day, within the account's cap and the recommended limit."""
+    wh = model.default_model(spark, folder)
+    known = wh.read("fct_agent_events").filter(F.col("event_timestamp") < ntz(day))
+    return lim.message_plan(known, wh.read("dim_lead"), read_table(spark, folder, "agent_accounts"), wh.read("dim_agent"),
+                            risk_scores(known.filter(F.col("agent_sk").isNotNull()), by=["agent_sk"]))
+
+
+def campaign_cost_return(spark: SparkSession, folder: str) -> DataFrame:
+    wh = model.default_model(spark, folder)
+    return rep.campaign_cost_return(wh.read("fct_agent_events"), wh.read("dim_campaign"), read_table(spark, folder, "campaigns"),
+                                    read_table(spark, folder, "campaign_spend"))
+
+
 def lead_states(spark: SparkSession, folder: str) -> DataFrame:
     return rep.furthest_stage(_fact(spark, folder), "lead_sk")
 

@@ -5,16 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.scoring import risk_columns
 from funnelhouse.operators import risk as r
 from funnelhouse.plans import model
-from funnelhouse.plans.ingest_queries import RERUN_SCENARIO, apply_runs
-from funnelhouse.plans.risk import replace_risk_rows
+from funnelhouse.plans.ingest import audited, backfill, run_ingest
+from funnelhouse.plans.ingest_queries import BACKFILL_RUN, RERUN_SCENARIO, apply_runs
+from funnelhouse.plans.quality import run_quality_check, stage_audit
+from funnelhouse.plans.risk import replace_risk_rows, restate_risk, write_daily_risk
 from funnelhouse.plans.star import build_star, write_lead_history
-from funnelhouse.sources.feed import read_table
+from funnelhouse.sources.feed import read_feed, read_table
 from funnelhouse.sources.tables import Warehouse
 
 CRITICAL = "CRITICAL: Acceptance Collapse"
@@ -163,30 +166,29 @@ def replace_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh(spark: SparkSession, folder: str, run_id: str = model.DEFAULT_RUN_ID,
             now: dt.datetime = model.DEFAULT_NOW, gate: bool = False,
-            wh: Warehouse | None = None, lead_history: bool = False) -> Warehouse:
-    """One scheduled refresh: load, star build, quality check, then risk scoring.
+            wh: Warehouse | None = None, lead_history: bool = False,
+            cutoff: dt.datetime | None = None) -> Warehouse:
+    """One scheduled refresh: load (files landed by ``cutoff``), star build, quality check, then risk scoring.
 
     Every stage is recorded (``plans.ingest.stage_log``). A failed one stores a crash
     alert and is raised, so later stages do not run. With ``gate`` a failed scorecard
     holds back the risk write; with ``lead_history`` segment changes are applied to the
     stored lead dimension after the star build.
     """
-    from funnelhouse.plans.ingest import audited, run_ingest
-    from funnelhouse.plans.quality import run_quality_check
-    from funnelhouse.plans.risk import write_daily_risk
-    from funnelhouse.sources.feed import read_feed
     wh = wh or Warehouse.new(spark, "refresh")
-    run_ingest(lambda: read_feed(spark, folder), wh, run_id, now)
-    with audited(wh, run_id, "star_build"):
-        build_star(wh, read_table(spark, folder, "agent_accounts"))
+    run_ingest(lambda: read_feed(spark, folder), wh, run_id, now, cutoff=cutoff)
+    with audited(wh, run_id, "star_build") as stage:
+        facts = wh.read("fct_agent_events").count()
+        stage.rows = build_star(wh, read_table(spark, folder, "agent_accounts")) - facts
     if lead_history:
         with audited(wh, run_id, "lead_history"):
             write_lead_history(wh, read_table(spark, folder, "segment_changes"))
-    with audited(wh, run_id, "quality_check"):
-        card = run_quality_check(wh, f"dq-{uuid.uuid4().hex[:12]}", now)
-    if not gate or card.filter(F.col("status") == "PASS").count() > 0:
-        with audited(wh, run_id, "risk_scoring"):
-            write_daily_risk(wh)
+    with audited(wh, run_id, "quality_check") as stage:
+        card = run_quality_check(wh, f"dq-{uuid.uuid4().hex[:12]}", now, run_id=run_id).first()
+        stage.rows = card.total_records if card else 0
+    if not gate or (card and card.status == "PASS"):
+        with audited(wh, run_id, "risk_scoring") as stage:
+            stage.rows = write_daily_risk(wh)
     return wh
 
 
@@ -195,6 +197,34 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(spark, folder).read("fct_daily_risk_scores")
 
 
+# Scheduled refreshes, the second of which finds its landing folder missing: (run id, folder below the tables', cutoff, now).
+REFRESHES = [("run-a", "", dt.datetime(2025, 10, 15), dt.datetime(2025, 10, 15)),
+             ("run-x", "/missing-landing-folder", None, dt.datetime(2025, 10, 16)),
+             ("run-b", "", None, dt.datetime(2025, 12, 20))]
+
+
+def refresh_stage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages of three refreshes, one of which fails, with the rows each processed and the alert it raised."""
+    wh = Warehouse.new(spark, "stage-audit")
+    for run_id, below, cutoff, now in REFRESHES:
+        try:
+            refresh(spark, folder.rstrip("/") + below, run_id, now, wh=wh, cutoff=cutoff)
+        except AnalysisException:
+            # The failure is on record, which is what this report shows; the next refresh goes on.
+            if not below:
+                raise
+    return stage_audit(wh)
+
+
+def restate_risk_after_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """How late events that loads had missed restate the risk score of each day."""
+    wh = apply_runs(spark, folder, Warehouse.new(spark, "restated"), RERUN_SCENARIO[:2])
+    accounts = read_table(spark, folder, "agent_accounts")
+    build_star(wh, accounts)
+    write_daily_risk(wh)
+    backfill(read_feed(spark, folder), wh, *BACKFILL_RUN)
+    return restate_risk(wh, accounts)
+
 
 def agent_limit_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Each agent-day's invites and messages against the limits recommended on the agent's

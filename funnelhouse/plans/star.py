@@ -7,13 +7,17 @@ staged numbers only the new members, above the stored maximum.
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelhouse.operators import star as ops
 from funnelhouse.operators.history import apply_segment_changes
+from funnelhouse.operators.keys import max_key
 from funnelhouse.operators.merge import new_rows
+from funnelhouse.operators.risk import daily_counts
 from funnelhouse.plans.ingest import wall_clock
 from funnelhouse.sources.tables import Warehouse
 
@@ -26,16 +30,25 @@ def build_dim_campaign(wh: Warehouse, staging: DataFrame) -> None:
     wh.append("dim_campaign", ops.dim_campaign_rows(staging, wh.read("dim_campaign")))
 
 
+def last_lead_key(wh: Warehouse) -> int:
+    """Greatest lead key ever stored, also if its version was removed since."""
+    marks = wh.read("key_marks").filter(F.col("table_name") == "dim_lead")
+    return max(max_key(wh.read("dim_lead"), "lead_sk"), max_key(marks, "last_key"))
+
+
 def build_dim_lead(wh: Warehouse, staging: DataFrame) -> None:
-    wh.append("dim_lead", ops.dim_lead_rows(staging, wh.read("dim_lead")))
+    wh.append("dim_lead", ops.dim_lead_rows(staging, wh.read("dim_lead"), last_lead_key(wh)))
 
 
 def write_lead_history(wh: Warehouse, changes: DataFrame) -> None:
-    """Rewrite the stored lead dimension with the versions that segment changes open.
+    """Correct the stored lead dimension so that it holds the versions all changes so far open.
 
-    Later facts get the key of their lead's current version. A repeat changes nothing.
+    Facts name their lead's first version, which stays, so late changes leave none without its
+    lead. A repeat changes nothing.
     """
-    wh.overwrite("dim_lead", apply_segment_changes(wh.read("dim_lead"), changes))
+    last = last_lead_key(wh)
+    wh.append("key_marks", wh.spark.createDataFrame([("dim_lead", last)], wh.schemas["key_marks"]).coalesce(1))
+    wh.overwrite("dim_lead", apply_segment_changes(wh.read("dim_lead"), changes, last))
 
 
 def build_dim_date(wh: Warehouse, staging: DataFrame) -> None:
@@ -82,6 +95,8 @@ def build_star(wh: Warehouse, accounts: DataFrame) -> int:
     build_dim_lead(wh, delta)
     build_dim_date(wh, delta)
     build_fact(wh, delta)
+    added = daily_counts(delta.withColumn("date_sk", ops.date_key()))
+    wh.append("fct_day_counts", added.withColumn("build_id", F.lit(uuid.uuid4().hex)).coalesce(1))
     # Record the files only after their facts are stored; a build stopped earlier
     # simply considers the same files again.
     if files:

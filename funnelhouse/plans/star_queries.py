@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.feed import ntz
 from funnelhouse.operators.history import as_of_versions
 from funnelhouse.plans import model
 from funnelhouse.plans.ingest_queries import RERUN_SCENARIO, apply_runs
-from funnelhouse.plans.star import build_dim_lead, write_lead_history
-from funnelhouse.sources.feed import read_table
+from funnelhouse.plans.landing import load_landed
+from funnelhouse.plans.star import build_dim_lead, build_star, write_lead_history
+from funnelhouse.sources.feed import read_feed, read_table
 from funnelhouse.sources.tables import Warehouse
 
 
@@ -58,6 +62,25 @@ def lead_history(spark: SparkSession, folder: str) -> DataFrame:
     return model.memo(spark, folder, "lead-history", build).read("dim_lead")
 
 
+# Two refreshes: run id and the last time that each sees of files and changes.
+HISTORY_REFRESHES = [("refresh-a", dt.datetime(2025, 10, 15)), ("refresh-b", dt.datetime(9999, 12, 31))]
+
+
+def refreshed_history(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse after two refreshes that keep all late events and correct the lead history."""
+    feed, changes, wh = read_feed(spark, folder), read_table(spark, folder, "segment_changes"), Warehouse.new(spark, "history")
+    for run_id, seen in HISTORY_REFRESHES:
+        load_landed(feed, wh, [(run_id, seen, seen)])
+        build_star(wh, read_table(spark, folder, "agent_accounts"))
+        write_lead_history(wh, changes.filter(F.col("recorded_at") <= ntz(seen)))
+    return wh
+
+
+def refresh_lead_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored lead dimension after two refreshes, the second of which brings late events and changes."""
+    return refreshed_history(spark, folder).read("dim_lead")
+
+
 def dim_lead_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return lead_history(spark, folder)
 

@@ -92,6 +92,24 @@ AGENT_RISK = struct(
     "recommended_invite_limit INT, recommended_message_limit INT, risk_status STRING, "
     "logged_at TIMESTAMP_NTZ")
 
+# One row per landed file that a load has read; its counts never change.
+LANDED_FILES = struct(
+    "landing_file STRING, landed_at TIMESTAMP_NTZ, run_id STRING, rows_read BIGINT, rows_rejected BIGINT, "
+    "rows_inserted BIGINT, first_event_time TIMESTAMP_NTZ, last_event_time TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ")
+
+# What became of each dead letter that a replay checked again; rejected ones stay open.
+SETTLED_LETTERS = struct(
+    "dlq_id STRING, landing_file STRING, line_no BIGINT, event_id STRING, event_timestamp TIMESTAMP_NTZ, "
+    "outcome STRING, reason STRING, run_id STRING, settled_at TIMESTAMP_NTZ")
+
+# Facts that each star build added, counted per day and type; a day's counts are the sum over builds.
+DAY_COUNTS = struct(
+    "build_id STRING, date_sk INT, invites BIGINT, accepts BIGINT, messages BIGINT, replies BIGINT, "
+    "ghosted BIGINT, other_events BIGINT")
+
+# Greatest key that a table ever held, so the key of a removed row isn't used again.
+KEY_MARKS = struct("table_name STRING, last_key BIGINT")
+
 # Staging files whose rows a star build has already turned into facts.
 BUILT_FILES = struct("file STRING, built_at TIMESTAMP_NTZ")
 
@@ -100,6 +118,10 @@ TABLE_VERSIONS = struct("table_name STRING, version BIGINT, folder STRING")
 
 TABLES = {
     "built_files": BUILT_FILES,
+    "landed_files": LANDED_FILES,
+    "settled_letters": SETTLED_LETTERS,
+    "fct_day_counts": DAY_COUNTS,
+    "key_marks": KEY_MARKS,
     "stage_runs": PIPELINE_RUNS,
     "agent_day_counts": STREAM_DAILY_COUNTS,
     "stream_daily_counts": STREAM_DAILY_COUNTS,

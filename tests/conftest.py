@@ -15,8 +15,6 @@ def data_dir() -> str:
 def spark():
     session = build_session(app_name="funnelhouse-tests", master="local[8]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="funnelhouse-tests-"))
     yield session
 
 

@@ -11,7 +11,7 @@ from funnelhouse.plans.reference_sql import all_reference_sql
 from tests.compare import assert_same_rows, normalized_rows, spark_rows
 
 MODULES = [feed_queries, ingest_queries, quality_queries, report_queries, risk_queries, star_queries]
-TABLES = ["outreach_feed", "agent_accounts", "campaigns", "segment_changes"]
+TABLES = ["outreach_feed", "agent_accounts", "campaigns", "segment_changes", "campaign_spend", "agent_limits"]
 
 
 def query_function(name):

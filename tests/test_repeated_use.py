@@ -60,6 +60,9 @@ def test_rerun_counts_what_a_stopped_run_staged(spark, monkeypatch, stop_at):
     ing.run_ingest(feed, wh, "run", T(2024, 2, 1))
     run = ing.run_log(wh).first()
     assert run.status == "SUCCESS" and run.rows_inserted == wh.read("stg_events").count() == 7
+    # A repeat of the completed run reads nothing new and reports nothing as its own.
+    ing.run_ingest(feed, wh, "run", T(2024, 2, 1))
+    assert ing.run_log(wh).first().rows_inserted == 0
 
 
 def test_failed_load_leaves_a_crash_alert_with_the_whole_error(spark):
