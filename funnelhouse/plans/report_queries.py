@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.feed import ntz
+from funnelhouse.operators import acceptance as acc
 from funnelhouse.operators import limits as lim
 from funnelhouse.operators import reports as rep
 from funnelhouse.operators.risk import risk_scores
@@ -57,6 +58,21 @@ def daily_message_plan(spark: SparkSession, folder: str, day: dt.datetime = mode
                             risk_scores(known.filter(F.col("agent_sk").isNotNull()), by=["agent_sk"]))
 
 
+def capped_invite_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """What keeping the daily caps would have meant: the day each invite goes out and its delay."""
+    wh = model.default_model(spark, folder)
+    return lim.invite_schedule(wh.read("fct_agent_events"), wh.read("dim_agent"), read_table(spark, folder, "agent_limits"))
+
+
+def invite_acceptance_curve(spark: SparkSession, folder: str, now: dt.datetime = model.DEFAULT_NOW) -> DataFrame:
+    return acc.acceptance_curve(_fact(spark, folder), now)
+
+
+def lead_acceptance_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of acceptance of the leads invited in early November, learned from those invited by mid-October."""
+    return acc.acceptance_scores(_fact(spark, folder), dt.datetime(2025, 10, 18), dt.datetime(2025, 11, 1), dt.datetime(2025, 11, 15))
+
+
 def campaign_cost_return(spark: SparkSession, folder: str) -> DataFrame:
     wh = model.default_model(spark, folder)
     return rep.campaign_cost_return(wh.read("fct_agent_events"), wh.read("dim_campaign"), read_table(spark, folder, "campaigns"),

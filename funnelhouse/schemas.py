@@ -107,6 +107,13 @@ DAY_COUNTS = struct(
     "build_id STRING, date_sk INT, invites BIGINT, accepts BIGINT, messages BIGINT, replies BIGINT, "
     "ghosted BIGINT, other_events BIGINT")
 
+# Invites and messages that each micro-batch staged, per account, day and type.
+SEND_COUNTS = struct("agent_id STRING, day DATE, event_type STRING, sends BIGINT, epoch BIGINT")
+
+# The event that first took an account over its daily cap.
+CAP_ALERTS = struct(
+    "agent_id STRING, day DATE, event_type STRING, daily_limit INT, event_id STRING, landing_file STRING, landed_at TIMESTAMP_NTZ")
+
 # Greatest key that a table ever held, so the key of a removed row isn't used again.
 KEY_MARKS = struct("table_name STRING, last_key BIGINT")
 
@@ -122,6 +129,8 @@ TABLES = {
     "settled_letters": SETTLED_LETTERS,
     "fct_day_counts": DAY_COUNTS,
     "key_marks": KEY_MARKS,
+    "send_counts": SEND_COUNTS,
+    "cap_alerts": CAP_ALERTS,
     "stage_runs": PIPELINE_RUNS,
     "agent_day_counts": STREAM_DAILY_COUNTS,
     "stream_daily_counts": STREAM_DAILY_COUNTS,
