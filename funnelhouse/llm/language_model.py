@@ -4,15 +4,17 @@ The probability of a word after another comes from the count of the pair, discou
 Good-Turing. The mass that discounts free goes to the words not seen there, in proportion to
 their own probability, with a weight for each history that makes its total exactly one.
 
-Words and pairs are known by 64-bit hashes. A task turns a block of texts into sorted arrays of
-distinct keys, which it deals to the parts of the model by key. So a frequent word or pair
-costs a block one entry, like any other, and lies in one part only once.
+A task turns a block of texts into sorted arrays of distinct words, which it deals to the parts
+of the vocabulary by a 64-bit hash. There words are counted and numbered by frequency, and the
+blocks go on with these numbers: a pair of them takes a few bytes. Pairs are counted and looked
+up the same way. So a frequent word or pair costs a block one entry, like any other, and lies in
+one part only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from funnelhouse.llm.common import bounded_batches, stored, text_bytes
 
 WORDS, PAIRS = 1, 2
-#: Keys that stand for the start and the end of a text.
+#: Keys that stand for the start and the end of a text; the start keeps its key as a number. Words never learned have number 0.
 START, END = np.uint64(1), np.uint64(2)
+UNKNOWN = np.uint64(0)
 #: Text and tokens of one block, and bytes whose words are found at once.
 BLOCK_BYTES, BLOCK_TOKENS, SLICE_BYTES = 1 << 23, 1 << 20, 1 << 20
 #: Counts up to this one are discounted.
@@ -47,7 +50,7 @@ FAR_POWERS = np.cumprod(np.full(1 << 15, POWERS[-1], np.uint64))
 
 
 def pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(history * np.uint64(0x9E3779B97F4A7C15) + word)
+    return mix(mix(history) + word)
 
 
 def word_keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +158,7 @@ def tokenized(df: DataFrame, learned: Column, id_col: str = "doc_id", text_col:
 
 
 def unblock(row: dict) -> tuple[np.ndarray, ...]:
-    """A block's distinct keys, each token and its history as places among these, and each token's text."""
+    """A block's distinct words, each token and its history as places among these, and each token's text."""
     known, word, sizes = unpack_sorted(row["known"]), unpack(row["codes"]).astype(np.int64), unpack(row["sizes"]).astype(np.int64)
     before = np.append(row["first"], word[:-1])
     if len(sizes) > 1:
@@ -163,49 +166,33 @@ def unblock(row: dict) -> tuple[np.ndarray, ...]:
     return known, word, before, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def counts_row(level: int, part: int, history: np.ndarray, word: np.ndarray, count: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-    """Entries of one part, ordered by word and history."""
-    order = np.lexsort((history, word))
-    return pa.record_batch({"level": pa.array([level], pa.int32()), "part": pa.array([part], pa.int32()),
-                            "history": pa.array([pack(history[order])]), "word": pa.array([pack_sorted(word[order])]),
-                            "count": pa.array([pack(count[order])]), **{k: pa.array([v[order].tobytes()]) for k, v in more.items()}})
+#: One part of a table: sorted words or, with a history for each, pairs; their counts and one more value.
+ENTRIES = pa.schema([("level", pa.int32()), ("part", pa.int32()), ("history", pa.binary()), ("word", pa.binary()),
+                     ("count", pa.binary()), ("value", pa.binary())])
+ENTRY_COLUMNS = "level int, part int, history binary, word binary, count binary, value binary"
 
 
-COUNTS = "level int, part int, history binary, word binary, count binary"
+def entries_row(part: int, word: np.ndarray, count: np.ndarray, history: np.ndarray | None = None, value: np.ndarray | None = None) -> dict:
+    return {"level": WORDS if history is None else PAIRS, "part": part, "history": None if history is None else pack(history),
+            "word": pack_sorted(word), "count": pack(count), "value": None if value is None else pack(value)}
 
 
-def entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Key, history, word and count of all entries in some rows of a level, sorted by key; equal ones are added up."""
-    if not len(rows):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    word = np.concatenate([unpack_sorted(x) for x in rows["word"].to_pylist()])
-    history, count = (np.concatenate([unpack(x) for x in rows[c].to_pylist()]) for c in ("history", "count"))
-    key = word if rows["level"][0].as_py() == WORDS else pair_keys(history, word)
-    key, at, of = np.unique(key, return_index=True, return_inverse=True)
-    return key, history[at], word[at], np.bincount(of, count, len(key)).astype(np.int64)
+def rows_batch(rows: list[dict], schema: pa.Schema = ENTRIES) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _block_counts(bits: int):
-    """Distinct words and pairs in the learned texts of each block, dealt to parts with their counts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            known, word, before, text = unblock(row)
-            use = np.array(row["learned"])[text]
-            word, before = known[word[use]], known[before[use]]
-            for level, history in ((WORDS, np.zeros(len(word), np.uint64)), (PAIRS, before)):
-                key, at, count = np.unique(word if level == WORDS else pair_keys(before, word), return_index=True, return_counts=True)
-                for part, cut in parts_of(key, bits):
-                    yield counts_row(level, part, history[at[cut]], word[at[cut]], count[cut])
-    return run
+def pairs_by_part(history: np.ndarray, word: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of the pairs that belong to each part, in their order."""
+    part = pair_keys(history, word) >> np.uint64(64 - bits) if bits else np.zeros(len(word), np.uint64)
+    order = np.argsort(part, kind="stable")
+    cuts = [0, *(np.flatnonzero(np.diff(part[order])) + 1).tolist(), len(part)]
+    return ((int(part[order[a]]), order[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def _merge(rows: pa.Table) -> pa.Table:
-    """All counts of one part, and how many entries have each of the counts that may be discounted."""
-    _, history, word, count = entries(rows)
-    table = pa.Table.from_batches([counts_row(rows["level"][0].as_py(), rows["part"][0].as_py(), history, word, count)])
-    few = np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
-    return (table.append_column("few", pa.array([few.tolist()], pa.list_(pa.int64())))
-            .append_column("entries", pa.array([len(count)], pa.int64())).append_column("total", pa.array([int(count.sum())], pa.int64())))
+def distinct_pairs(word: np.ndarray, before: np.ndarray, **returned: bool) -> list[np.ndarray]:
+    """Histories and words of the distinct pairs in a block, ordered by word and history, and what else ``np.unique`` returns."""
+    pair, *more = np.unique(word << 32 | before, **returned) if returned else [np.unique(word << 32 | before)]
+    return [pair & 0xFFFFFFFF, pair >> 32, *more]
 
 
 def discounts(few: list[int]) -> np.ndarray:
@@ -242,9 +229,9 @@ class Rates:
     tokens: int
     vocabulary: int
     word_shares: np.ndarray
-    pair_shares: np.ndarray
     mass: float
     unknown: float
+    pair_shares: np.ndarray | None = None
 
     def word_probability(self, count: np.ndarray) -> np.ndarray:
         """Probability of words with these counts, whatever came before; all words never seen are one."""
@@ -252,157 +239,258 @@ class Rates:
 
 
 @dataclass
-class Model:
-    """Stored tables with a row per part: words (count; total and weight as a history) and pairs (count)."""
+class Vocabulary:
+    """The learned words: a stored table with a row per part (hashes, counts, and numbers as values)."""
 
     words: DataFrame
+    rates: Rates
+
+
+@dataclass
+class Model:
+    """Stored tables with a row per part: histories (total count, and weight as value) and pairs (count)."""
+
+    histories: DataFrame
     pairs: DataFrame
     rates: Rates
 
 
-_ANSWERS = pa.schema([("asker", pa.int64()), ("level", pa.int32()), ("part", pa.int32()), ("count", pa.binary()),
-                      ("total", pa.binary()), ("weight", pa.binary())])
+def _merged(rows: pa.Table) -> pa.Table:
+    """All counts of one part, equal entries added up, and how many entries have each of the counts that may be discounted.
+
+    Words are numbered by frequency. A number starts with the bits that name the part.
+    """
+    level, part = rows["level"][0].as_py(), rows["part"][0].as_py()
+    word = np.concatenate([unpack_sorted(x) for x in rows["word"].to_pylist()])
+    count = np.concatenate([unpack(x) for x in rows["count"].to_pylist()]).astype(np.int64)
+    if level == WORDS:
+        word, of = np.unique(word, return_inverse=True)
+        count = np.bincount(of, count, len(word)).astype(np.int64)
+        number = np.empty(len(word), np.uint64)
+        number[np.argsort(-count, kind="stable")] = np.arange(2, len(word) + 2)
+        row = entries_row(part, word, count, value=number | word & ~np.uint64((1 << 64 - rows["bits"][0].as_py()) - 1))
+    else:
+        history = np.concatenate([unpack(x) for x in rows["history"].to_pylist()])
+        order = np.lexsort((history, word))
+        history, word = history[order], word[order]
+        first = np.flatnonzero(np.append(True, (np.diff(word) > 0) | (history[1:] != history[:-1])))
+        count = np.add.reduceat(count[order], first)
+        row = entries_row(part, word[first], count, history[first])
+    few = np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
+    return pa.Table.from_pylist([row | {"few": few.tolist(), "entries": len(count), "total": int(count.sum())}], pa.schema(
+        [*ENTRIES, ("few", pa.list_(pa.int64())), ("entries", pa.int64()), ("total", pa.int64())]))
+
+
+def _merge(counted: DataFrame, bits: int, name: str) -> tuple[DataFrame, list[int], int, int]:
+    """The stored table of some counts, how many entries have the counts 1, 2, ..., how many there are, and their sum."""
+    merged = stored(counted.withColumn("bits", F.lit(bits)).groupBy("level", "part").applyInArrow(
+        _merged, ENTRY_COLUMNS + ", few array<long>, entries long, total long"), name)
+    *few, size, total = merged.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in
+                                     [*(F.col("few")[i] for i in range(DISCOUNTED + 1)), "entries", "total"]]).first()
+    return merged.select(*ENTRIES.names), few, size, total
+
+
+QUESTIONS = pa.schema([("asker", pa.int64()), *[ENTRIES.field(c) for c in ("level", "part", "history", "word")]])
+QUESTION_COLUMNS = "asker long, level int, part int, history binary, word binary"
+_ANSWERS = pa.schema([("asker", pa.int64()), *[ENTRIES.field(c) for c in ("level", "part", "count", "value")]])
 
 
 def _answer(asked: pa.Table, table: pa.Table) -> pa.Table:
-    """Look up the keys that each asker sends to one part. What the part doesn't hold has count 0 and weight 1."""
-    key, _, _, count = entries(table)
-    own = {"count": count}
-    for name in ("total", "weight"):
-        value = table[name][0].as_py() if len(table) and name in table.column_names else None
-        own[name] = np.ones(len(key)) if value is None else np.frombuffer(value)
-    rows = []
-    for asker, level, part, keys in zip(*(asked[c].to_pylist() for c in ("asker", "level", "part", "keys"))):
-        keys = unpack_sorted(keys)
-        at = np.searchsorted(key, keys)
-        found = np.append(key, np.uint64(0))[at] == keys
-        answer = {"asker": asker, "level": level, "part": part}
-        for name, values in own.items() if level == WORDS else [("count", count)]:
-            column = np.full(len(keys), name != "count", values.dtype)
-            column[found] = values[at[found]]
-            answer[name] = pack(column) if name == "count" else column.tobytes()
-        rows.append(answer)
+    """Look up the entries that each asker names, in their order. What the part doesn't hold has count and value 0."""
+    def keys(row: dict) -> np.ndarray:
+        word = unpack_sorted(row["word"])
+        return word if row["history"] is None else pair_keys(unpack(row["history"]), word)
+
+    held, rows = (table.to_pylist() or [entries_row(0, *[np.zeros(0, np.uint64)] * 2)])[0], []
+    key = keys(held)
+    order = np.argsort(key)
+    key = np.append(key[order], np.uint64(0))
+    values = {c: np.append(unpack(held[c])[order], np.uint64(0)) for c in ("count", "value") if held[c] is not None}
+    for batch in asked.to_batches(max_chunksize=1):
+        row = batch.to_pylist()[0]
+        wanted = keys(row)
+        at = np.searchsorted(key[:-1], wanted)
+        at[key[at] != wanted] = len(key) - 1
+        rows.append({c: row[c] for c in ("asker", "level", "part")} | {c: pack(v[at]) for c, v in values.items()})
     return pa.Table.from_pylist(rows, _ANSWERS)
 
 
 def ask(questions: DataFrame, table: DataFrame) -> DataFrame:
-    """Answer questions (asker, level, part and sorted keys) from the parts of a table."""
+    """Answer questions (asker, level, part, and words or pairs) from the parts of a table."""
     return questions.groupBy("level", "part").cogroup(table.groupBy("level", "part")).applyInArrow(
-        _answer, "asker long, level int, part int, count binary, total binary, weight binary")
+        _answer, "asker long, level int, part int, count binary, value binary")
 
 
-QUESTIONS = "asker long, level int, part int, keys binary"
+def word_questions(asker: int, words: np.ndarray, bits: int) -> list[dict]:
+    return [{"asker": asker, "level": WORDS, "part": part, "word": pack_sorted(words[cut])} for part, cut in parts_of(words, bits)]
 
 
-def question_rows(asker: int, level: int, keys: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    for part, cut in parts_of(keys, bits):
-        yield pa.record_batch({"asker": pa.array([asker], pa.int64()), "level": pa.array([level], pa.int32()),
-                               "part": pa.array([part], pa.int32()), "keys": pa.array([pack_sorted(keys[cut])])})
+def answered(answers: pa.Table, level: int, places: Iterator[tuple[int, slice | np.ndarray]], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts and values from the answers to one asker, put where it has the entries of each part."""
+    found = {r["part"]: r for r in answers.to_pylist() if r["level"] == level}
+    columns = np.zeros((2, size), np.uint64)
+    for part, at in places:
+        for column, name in zip(columns, ("count", "value")):
+            if found[part][name] is not None:
+                column[at] = unpack(found[part][name])
+    return columns[0].astype(np.int64), columns[1]
 
 
-def answered(answers: pa.Table, level: int, *columns: str) -> list[np.ndarray]:
-    """Columns of the answers to one asker, in the order of its keys."""
-    rows = sorted((r for r in answers.to_pylist() if r["level"] == level), key=lambda r: r["part"])
-    read = lambda name, value: unpack(value).astype(np.int64) if name == "count" else np.frombuffer(value)
-    return [np.concatenate([read(c, r[c]) for r in rows]) for c in columns]
+def learn_words(blocks: DataFrame, part_tokens: int = BLOCK_TOKENS) -> Vocabulary:
+    """Count and number the words of the learned texts, in about one part for ``part_tokens`` tokens.
 
+    Without learned texts every word is unknown.
+    """
+    bits = ((blocks.agg(F.sum("tokens")).first()[0] or 0) // part_tokens).bit_length()
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            known, word, _, text = unblock(row)
+            count = np.bincount(word[np.array(row["learned"])[text]], minlength=len(known))
+            learned, count = known[count > 0], count[count > 0]
+            yield rows_batch([entries_row(part, learned[cut], count[cut]) for part, cut in parts_of(learned, bits)])
+
+    words, few, size, total = _merge(blocks.select("learned", "sizes", "known", "first", "codes").mapInArrow(counts, ENTRY_COLUMNS), bits, "words")
+    shares = discounts(few)
+    freed = sum(r * n * (1 - shares[r]) for r, n in enumerate(few[:DISCOUNTED], 1))
+    mass = total if freed else total + 1
+    return Vocabulary(words, Rates(bits, total, size, shares, mass, (freed or 1) / mass))
 
-def train(blocks: DataFrame, part_tokens: int = BLOCK_TOKENS) -> Model:
-    """Count the words and pairs of the learned texts and weigh the histories.
 
-    The tables have about one part for ``part_tokens`` tokens. Without learned texts every word is unknown.
-    """
-    tokens_ = blocks.agg(F.sum("tokens")).first()[0] or 0
-    bits = (tokens_ // part_tokens).bit_length()
-    counted = blocks.select("learned", "sizes", "known", "first", "codes").mapInArrow(_block_counts(bits), COUNTS)
-    merged = stored(counted.groupBy("level", "part").applyInArrow(_merge, COUNTS + ", few array<long>, entries long, total long"), "counts")
+def numbered(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store some blocks with the numbers of their words instead of hashes, and the count of each."""
+    bits = vocabulary.rates.bits
+
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield rows_batch(word_questions(row["block"], unpack_sorted(row["known"]), bits), QUESTIONS)
+
+    def renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known = unpack_sorted(block["known"][0].as_py())
+        count, number = answered(answers, WORDS, parts_of(known, bits), len(known))
+        number[known == START] = START
+        number, at, of = np.unique(number, return_index=True, return_inverse=True)
+        new = {"known": pack_sorted(number), "first": int(of[block["first"][0].as_py()]),
+               "codes": pack(of[unpack(block["codes"][0].as_py()).astype(np.int64)]), "counts": pack(count[at])}
+        for name, value in new.items():
+            column = pa.array([value], pa.int64() if name == "first" else pa.binary())
+            block = block.set_column(block.column_names.index(name), name, column) if name in block.column_names else block.append_column(name, column)
+        return block
+
+    answers = ask(blocks.select("block", "known").mapInArrow(questions, QUESTION_COLUMNS), vocabulary.words)
+    columns = ", ".join(f"{name} {kind}" for name, kind in blocks.dtypes)
+    found = stored(blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(renumber, columns + ", counts binary"), "numbered")
     release_shuffles(blocks)
-    sums = merged.groupBy("level").agg(F.array(*[F.sum(F.col("few")[i]) for i in range(DISCOUNTED + 1)]).alias("few"),
-                                       F.sum("entries").alias("entries"), F.sum("total").alias("total"))
-    found = {row.level: row for row in sums.collect()}
-    few = {level: found[level].few if found else [0] * (DISCOUNTED + 1) for level in (WORDS, PAIRS)}
-    total, distinct = (found[WORDS].total, found[WORDS].entries) if found else (0, 0)
-    shares = discounts(few[WORDS])
-    freed = sum(r * n * (1 - shares[r]) for r, n in enumerate(few[WORDS][:DISCOUNTED], 1))
-    mass = total if freed else total + 1
-    rates = Rates(bits, total, distinct, shares, discounts(few[PAIRS]), mass, (freed or 1) / mass)
-    words, pairs = (merged.filter(F.col("level") == level).select("level", "part", "history", "word", "count") for level in (WORDS, PAIRS))
-    model = Model(stored(_weighed(words, pairs, rates), "words"), pairs, rates)
+    return found
+
+
+def train(blocks: DataFrame, vocabulary: Vocabulary) -> Model:
+    """Count the pairs in the learned texts of numbered blocks and weigh the histories."""
+    bits = vocabulary.rates.bits
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            known, word, before, text = unblock(row)
+            use = np.array(row["learned"])[text]
+            history, word, count = distinct_pairs(word[use], before[use], return_counts=True)
+            history, word = known[history], known[word]
+            yield rows_batch([entries_row(part, word[at], count[at], history[at]) for part, at in pairs_by_part(history, word, bits)])
+
+    pairs, few, _, _ = _merge(blocks.select("learned", "sizes", "known", "first", "codes").mapInArrow(counts, ENTRY_COLUMNS), bits, "pairs")
+    release_shuffles(blocks)
+    rates = replace(vocabulary.rates, pair_shares=discounts(few))
+    model = Model(stored(_weighed(vocabulary.words, pairs, rates), "histories"), pairs, rates)
     release_shuffles(blocks)
     return model
 
 
 def _weighed(words: DataFrame, pairs: DataFrame, rates: Rates) -> DataFrame:
-    """The table of words with the total and the weight of each as a history.
+    """The total count and the weight of each history.
 
     A history's weight is what its discounted pairs leave, over the probability of all words not seen after it.
     """
+    def by_number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            number, count = unpack(row["value"]), unpack(row["count"])
+            order = np.argsort(number)
+            yield rows_batch([entries_row(row["part"], number[order], count[order])])
+
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, word in zip(batch.column("part").to_pylist(), batch.column("word").to_pylist()):
-                yield from question_rows(part, WORDS, np.unique(unpack_sorted(word)), rates.bits)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield rows_batch(word_questions(row["part"], np.unique(unpack_sorted(row["word"])), rates.bits), QUESTIONS)
 
     def sums(rows: pa.Table, answers: pa.Table) -> pa.Table:
         """Of each history in a part of the pairs: its count, the discounted count, and the probability of the words after it."""
-        _, history, word, count = entries(rows)
-        own = rates.word_probability(answered(answers, WORDS, "count")[0])[np.searchsorted(np.unique(word), word)]
+        row = rows.to_pylist()[0]
+        word, history, count = unpack_sorted(row["word"]), unpack(row["history"]), unpack(row["count"]).astype(np.int64)
+        after, of = np.unique(word, return_inverse=True)
+        own = rates.word_probability(answered(answers, WORDS, parts_of(after, rates.bits), len(after))[0])[of]
         key, of = np.unique(history, return_inverse=True)
         columns = {name: np.bincount(of, x, len(key)) for name, x in
                    [("total", count), ("kept", discounted(count, rates.pair_shares)), ("own", own)]}
-        return pa.Table.from_pylist([{"part": part, "word": pack_sorted(key[cut]), **{n: c[cut].tobytes() for n, c in columns.items()}}
+        return pa.Table.from_pylist([{"part": part, "word": pack_sorted(key[cut]), **{n: pack(c[cut].view("<u8")) for n, c in columns.items()}}
                                      for part, cut in parts_of(key, rates.bits)], sum_schema)
 
     sum_schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("word", "total", "kept", "own")]])
 
-    def weigh(rows: pa.Table, found: pa.Table) -> pa.Table:
-        key = np.concatenate([np.zeros(0, np.uint64), *map(unpack_sorted, found["word"].to_pylist())])
-        every, of = np.unique(np.append(key, entries(rows)[0]), return_inverse=True)
-        total, kept, own = (np.bincount(of[:len(key)], np.concatenate([np.zeros(0), *map(np.frombuffer, found[c].to_pylist())]), len(every))
+    def weigh(found: pa.Table) -> pa.Table:
+        history, of = np.unique(np.concatenate([unpack_sorted(x) for x in found["word"].to_pylist()]), return_inverse=True)
+        total, kept, own = (np.bincount(of, np.concatenate([unpack(x).view("<f8") for x in found[c].to_pylist()]), len(history))
                             for c in ("total", "kept", "own"))
         # Where no count is discounted, one more leaves something for words not seen.
         total += total - kept < 1e-9 * total
-        total = np.maximum(total, 1)
-        count = np.bincount(of[len(key):], entries(rows)[3], len(every)).astype(np.int64)
-        part = (rows if len(rows) else found)["part"][0].as_py()
-        return pa.Table.from_batches([counts_row(WORDS, part, np.zeros(len(every), np.uint64), every, count, total=total,
-                                                 weight=(1 - kept / total) / (1 - own))])
+        weight = (1 - kept / total) / (1 - own)
+        return pa.Table.from_batches([rows_batch([entries_row(found["part"][0].as_py(), history, total.astype(np.int64), value=weight.view("<u8"))])])
 
-    answers = ask(pairs.select("part", "word").mapInArrow(questions, QUESTIONS), words)
+    answers = ask(pairs.select("part", "word").mapInArrow(questions, QUESTION_COLUMNS), words.mapInArrow(by_number, ENTRY_COLUMNS))
     found = (pairs.withColumn("asker", F.col("part").cast("long")).groupBy("asker").cogroup(answers.groupBy("asker"))
              .applyInArrow(sums, "part int, word binary, total binary, kept binary, own binary"))
-    return words.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(weigh, COUNTS + ", total binary, weight binary")
+    return found.groupBy("part").applyInArrow(weigh, ENTRY_COLUMNS)
 
 
 def score(blocks: DataFrame, model: Model) -> DataFrame:
-    """Return doc_id, n_tokens, n_known, base_score and score for each text of some blocks.
+    """Return doc_id, n_tokens, n_known, base_score and score for each text of some numbered blocks.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of its words
     without history, from their counts plus a half. Each block asks the parts of the model for
-    its distinct words and pairs; then every token backs off from pair to word to unknown word.
+    its distinct histories and pairs; then every token backs off from pair to word to unknown word.
     """
     rates = model.rates
 
+    def learned_pairs(known: np.ndarray, history: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+        """Which pairs have two learned words, so that the model may hold them, and their places by part."""
+        both = np.flatnonzero((known[history] != UNKNOWN) & (known[word] != UNKNOWN))
+        return both, pairs_by_part(known[history[both]], known[word[both]], rates.bits)
+
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             known, word, before, _ = unblock(row)
-            yield from question_rows(row["block"], WORDS, known, rates.bits)
-            yield from question_rows(row["block"], PAIRS, np.unique(pair_keys(known[before], known[word])), rates.bits)
+            history, word = distinct_pairs(word, before)
+            both, places = learned_pairs(known, history, word)
+            history, word = known[history[both]], known[word[both]]
+            yield rows_batch(word_questions(row["block"], known, rates.bits) + [
+                {"asker": row["block"], "level": PAIRS, "part": part, "history": pack(history[at]), "word": pack_sorted(word[at])}
+                for part, at in places], QUESTIONS)
 
     def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         known, word, before, text = unblock(row)
-        count, total, weight = answered(answers, WORDS, "count", "total", "weight")
-        pair, of = np.unique(pair_keys(known[before], known[word]), return_inverse=True)
-        together = answered(answers, PAIRS, "count")[0][of]
-        backed_off = weight[before] * rates.word_probability(count[word])
-        chance = np.where(together > 0, discounted(together, rates.pair_shares) / total[before], backed_off)
-        base = (count[word] + 0.5) / (rates.tokens + 0.5 * (rates.vocabulary + 1))
-        sums = [np.bincount(text, x) for x in (np.ones(len(text)), count[word] > 0, np.log10(base), np.log10(chance))]
+        count = unpack(row["counts"]).astype(np.int64)
+        total, weight = answered(answers, WORDS, parts_of(known, rates.bits), len(known))
+        weight = np.where(total > 0, weight.view("<f8"), 1)
+        history, after, of = distinct_pairs(word, before, return_inverse=True)
+        both, places = learned_pairs(known, history, after)
+        together = np.zeros(len(history), np.int64)
+        together[both] = answered(answers, PAIRS, places, len(both))[0]
+        chance = np.where(together > 0, discounted(together, rates.pair_shares) / np.maximum(total, 1)[history],
+                          weight[history] * rates.word_probability(count[after]))
+        base = np.log10((count + 0.5) / (rates.tokens + 0.5 * (rates.vocabulary + 1)))
+        sums = [np.bincount(text, x) for x in (np.ones(len(text)), count[word] > 0, base[word], np.log10(chance)[of])]
         return pa.table({"text": row["text"], "doc_id": block["doc_id"].combine_chunks().flatten(), "n_tokens": sums[0].astype(np.int64),
                          "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3]})
 
-    asked = blocks.select("block", "sizes", "known", "first", "codes").mapInArrow(questions, QUESTIONS)
-    answers = ask(asked, model.words.unionByName(model.pairs, allowMissingColumns=True))
+    asked = blocks.select("block", "sizes", "known", "first", "codes").mapInArrow(questions, QUESTION_COLUMNS)
+    answers = ask(asked, model.histories.unionByName(model.pairs))
     id_type = dict(blocks.dtypes)["doc_id"].removeprefix("array<")[:-1]
     parts = blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(
         evaluate, f"text long, doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")

@@ -109,7 +109,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under a backoff model; one fold in five is held out from training."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 5) == 1
-    blocks = language_model.tokenized(docs, ~held_out)
-    model = language_model.train(blocks)
+    hashed = language_model.tokenized(docs, ~held_out)
+    vocabulary = language_model.learn_words(hashed)
+    blocks = language_model.numbered(hashed, vocabulary)
+    model = language_model.train(blocks, vocabulary)
     return language_model.score(blocks, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                                       F.lit(model.rates.tokens).cast("long").alias("train_tokens"), "base_score", "score")

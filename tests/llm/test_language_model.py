@@ -52,6 +52,14 @@ class Plain:
         return (1 - kept / total) / (1 - sum(map(self.word, self.after[h]))) * self.word(w)
 
 
+def learn(df, learned, block=lm.BLOCK_TOKENS):
+    """Numbered blocks of a frame and the model of its learned texts."""
+    hashed = lm.tokenized(df, learned, block_tokens=block)
+    vocabulary = lm.learn_words(hashed, part_tokens=block)
+    blocks = lm.numbered(hashed, vocabulary)
+    return blocks, lm.train(blocks, vocabulary)
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(2)
@@ -64,8 +72,7 @@ def texts():
 def test_scores_equal_a_plain_model(spark, texts, block):
     rows = [(i if i != 7 else None, t, "clash", i % 4 != 1) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "doc_id long, text string, block string, learned boolean").repartition(3)
-    blocks = lm.tokenized(df, F.col("learned"), block_tokens=block)
-    model = lm.train(blocks, part_tokens=block)
+    blocks, model = learn(df, F.col("learned"), block)
     plain = Plain([r[1] for r in rows if r[3]])
     assert (model.rates.tokens, model.rates.vocabulary) == (plain.n, len(plain.one))
     found = {r.doc_id: r for r in lm.score(blocks, model).collect()}
@@ -83,10 +90,8 @@ def test_scores_equal_a_plain_model(spark, texts, block):
 
 def test_nothing_learned_and_empty_table(spark):
     df = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
-    blocks = lm.tokenized(df, F.lit(False))
-    assert [(r.n_known, r.score) for r in lm.score(blocks, lm.train(blocks)).collect()] == [(0, 0.0)] * 2
-    none = lm.tokenized(df.limit(0), F.lit(True))
-    assert lm.score(none, lm.train(none)).collect() == []
+    assert [(r.n_known, r.score) for r in lm.score(*learn(df, F.lit(False))).collect()] == [(0, 0.0)] * 2
+    assert lm.score(*learn(df.limit(0), F.lit(True))).collect() == []
 
 
 def test_word_keys_tell_words_apart():
