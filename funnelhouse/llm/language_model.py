@@ -132,13 +132,13 @@ def _blocks(id_type: pa.DataType, block_tokens: int):
             for low in range(0, len(word), block_tokens):
                 cut = slice(low, low + block_tokens)
                 rows, sizes = np.unique(text[cut], return_counts=True)
-                known, codes = np.unique(np.append(before[cut], word[cut]), return_inverse=True)
+                known, codes = np.unique(np.concatenate([before[low:low + 1], [START], word[cut]]), return_inverse=True)
                 yield pa.record_batch({
                     "block": pa.array([number], pa.int64()), "tokens": pa.array([int(sizes.sum())], pa.int64()),
                     "text": listed(pa.array(rows + seen), pa.int64()), "doc_id": listed(batch.column("doc_id").take(pa.array(rows)), id_type),
                     "learned": listed(batch.column("learned").take(pa.array(rows)), pa.bool_()), "sizes": pa.array([pack(sizes)]),
                     "known": pa.array([pack_sorted(known)]), "first": pa.array([int(codes[0])], pa.int64()),
-                    "codes": pa.array([pack(codes[len(codes) // 2:])])})
+                    "codes": pa.array([pack(codes[2:])])})
                 number += 1
             seen += batch.num_rows
     return run
@@ -189,10 +189,11 @@ def pairs_by_part(history: np.ndarray, word: np.ndarray, bits: int) -> Iterator[
     return ((int(part[order[a]]), order[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def distinct_pairs(word: np.ndarray, before: np.ndarray, **returned: bool) -> list[np.ndarray]:
-    """Histories and words of the distinct pairs in a block, ordered by word and history, and what else ``np.unique`` returns."""
-    pair, *more = np.unique(word << 32 | before, **returned) if returned else [np.unique(word << 32 | before)]
-    return [pair & 0xFFFFFFFF, pair >> 32, *more]
+def distinct_pairs(word: np.ndarray, before: np.ndarray, inverse: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Histories and words of the distinct pairs in a block, ordered by word and history, and their counts or each token's pair."""
+    # Without counts or places, numpy looks for distinct numbers by hashing, which is slower than sorting.
+    pair, more = np.unique(word << 32 | before, return_inverse=inverse, return_counts=not inverse)
+    return pair & 0xFFFFFFFF, pair >> 32, more
 
 
 def discounts(few: list[int]) -> np.ndarray:
@@ -392,7 +393,7 @@ def train(blocks: DataFrame, vocabulary: Vocabulary) -> Model:
         for row in (row for batch in batches for row in batch.to_pylist()):
             known, word, before, text = unblock(row)
             use = np.array(row["learned"])[text]
-            history, word, count = distinct_pairs(word[use], before[use], return_counts=True)
+            history, word, count = distinct_pairs(word[use], before[use])
             history, word = known[history], known[word]
             yield rows_batch([entries_row(part, word[at], count[at], history[at]) for part, at in pairs_by_part(history, word, bits)])
 
@@ -417,7 +418,9 @@ def _weighed(words: DataFrame, pairs: DataFrame, rates: Rates) -> DataFrame:
 
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            yield rows_batch(word_questions(row["part"], np.unique(unpack_sorted(row["word"])), rates.bits), QUESTIONS)
+            step = unpack(row["word"])
+            word = np.cumsum(step, dtype=np.uint64)
+            yield rows_batch(word_questions(row["part"], word[np.append(True, step[1:] > 0)], rates.bits), QUESTIONS)
 
     def sums(rows: pa.Table, answers: pa.Table) -> pa.Table:
         """Of each history in a part of the pairs: its count, the discounted count, and the probability of the words after it."""
@@ -465,7 +468,7 @@ def score(blocks: DataFrame, model: Model) -> DataFrame:
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             known, word, before, _ = unblock(row)
-            history, word = distinct_pairs(word, before)
+            history, word, _ = distinct_pairs(word, before)
             both, places = learned_pairs(known, history, word)
             history, word = known[history[both]], known[word[both]]
             yield rows_batch(word_questions(row["block"], known, rates.bits) + [
@@ -478,7 +481,7 @@ def score(blocks: DataFrame, model: Model) -> DataFrame:
         count = unpack(row["counts"]).astype(np.int64)
         total, weight = answered(answers, WORDS, parts_of(known, rates.bits), len(known))
         weight = np.where(total > 0, weight.view("<f8"), 1)
-        history, after, of = distinct_pairs(word, before, return_inverse=True)
+        history, after, of = distinct_pairs(word, before, inverse=True)
         both, places = learned_pairs(known, history, after)
         together = np.zeros(len(history), np.int64)
         together[both] = answered(answers, PAIRS, places, len(both))[0]
