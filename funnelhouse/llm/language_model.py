@@ -493,7 +493,9 @@ def score(blocks: DataFrame, model: Model) -> DataFrame:
                          "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3]})
 
     asked = blocks.select("block", "sizes", "known", "first", "codes").mapInArrow(questions, QUESTION_COLUMNS)
-    answers = ask(asked, model.histories.unionByName(model.pairs))
+    # Stored, so that the questions are off the disks before the blocks are shuffled.
+    answers = stored(ask(asked, model.histories.unionByName(model.pairs)), "answers")
+    release_shuffles(blocks)
     id_type = dict(blocks.dtypes)["doc_id"].removeprefix("array<")[:-1]
     parts = blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(
         evaluate, f"text long, doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
