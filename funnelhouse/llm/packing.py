@@ -23,8 +23,8 @@ from funnelhouse.llm.tokens import chunk_encoder
 K1, B = 1.2, 0.75
 #: Tokens of one shard of the index; a task takes one shard after the other.
 SHARD_TOKENS = 2_000_000
-#: A seed is looked up by the tokens that weigh most in it.
-QUERY_TOKENS = 16
+#: Tokens in at least this share of a shard's documents have a dense row in its index.
+COMMON = 1 / 8
 
 
 def _tokenized(path: str, end_id: int, kind: str):
@@ -52,33 +52,41 @@ def _tokenized(path: str, end_id: int, kind: str):
 
 
 class Index:
-    """BM25 inverted index of one shard."""
+    """BM25 inverted index of one shard.
+
+    Most postings belong to a few common tokens. Their weights lie in dense rows, with a
+    column per document, which add up much faster than lists.
+    """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         found = [np.unique(d, return_counts=True) for d in docs]
-        sizes = np.array([len(t) for t, _ in found])
-        terms, counts = np.concatenate([t for t, _ in found]), np.concatenate([c for _, c in found])
-        owner = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
-        lengths = np.array([len(d) for d in docs])
-        norm = K1 * (1 - B + B * lengths / mean_length)
-        weights = (idf[terms] * counts * (K1 + 1) / (counts + norm[owner])).astype(np.float32)
-        self.queries = []
-        for at, size in zip(np.cumsum(sizes) - sizes, sizes):
-            own = weights[at:at + size]
-            best = np.argpartition(-own, QUERY_TOKENS)[:QUERY_TOKENS] if size > QUERY_TOKENS else slice(None)
-            self.queries.append(terms[at:at + size][best])
+        self.tokens, self.size = [t for t, _ in found], len(docs)
+        terms, counts = np.concatenate(self.tokens), np.concatenate([c for _, c in found])
+        owner = np.repeat(np.arange(self.size), [len(t) for t in self.tokens])
+        norm = K1 * (1 - B + B * np.array([len(d) for d in docs]) / mean_length)
+        weights = idf[terms] * counts * (K1 + 1) / (counts + norm[owner])
+        common = np.bincount(terms, minlength=len(idf)) >= max(2, COMMON * self.size)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        dense = common[terms]
+        self.common = np.zeros((common.sum(), self.size), np.float32)
+        self.common[self.row[terms[dense]], owner[dense]] = weights[dense]
+        terms, owner, weights = terms[~dense], owner[~dense], weights[~dense]
         order = np.argsort(terms, kind="stable")
         self.owner, self.weights = owner[order], weights[order]
         self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
-        self.size = len(docs)
 
-    def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query token with this one, nearest first."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[doc]]
-        scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
-                             np.concatenate([self.weights[s] for s in spans]), self.size) * unused
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+    def scores(self, doc: int) -> np.ndarray:
+        """How near each document is to this one, by all tokens that they share."""
+        rows = self.row[self.tokens[doc]]
+        asked = np.zeros(len(self.common), np.float32)
+        asked[rows[rows >= 0]] = 1
+        scores = np.einsum("i,ij->j", asked, self.common)
+        rare = self.tokens[doc][rows < 0].astype(np.int64)
+        spans = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist()) if b > a + 1]
+        if spans:  # a list of one holds only this document
+            scores = scores + np.bincount(np.concatenate([self.owner[s] for s in spans]),
+                                          np.concatenate([self.weights[s] for s in spans]), self.size)
+        return scores
 
 
 class Window:
@@ -119,27 +127,28 @@ def fill(doc_ids: list, docs: list[np.ndarray], idf: np.ndarray, mean_length: fl
     """Place every document of a shard, each next to its nearest unused neighbours."""
     index, unused = Index(docs, idf, mean_length), np.ones(len(docs), bool)
     for seed in range(len(docs)):
-        near: Iterator[int] = iter(())
-        doc = seed if unused[seed] else None
-        while doc is not None:
+        doc = seed
+        while unused[doc]:
             unused[doc] = False
             if window.place(doc_ids[doc], docs[doc]) or doc == seed:
-                near = iter(index.neighbours(doc, unused)) if window.used else iter(())
-            doc = next((int(d) for d in near if unused[d]), None)
+                if not window.used:
+                    break
+                scores = index.scores(doc) * unused
+            scores[doc] = 0
+            doc = int(scores.argmax())  # with no neighbour left this is the first document, which is used
 
 
-def _document_counts(kind: str):
+def _document_counts(kind: str, vocabulary: int):
     """In how many documents each token occurs, per partition; -1 counts documents, -2 all their tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1, np.int64)
+        counts, held = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, bool)
         documents = tokens = 0
         for batch in batches:
             for data in batch.column("ids").to_pylist():
                 ids = np.frombuffer(data, kind)
-                distinct = np.unique(ids)
-                if distinct[-1] >= len(counts):
-                    counts = np.pad(counts, (0, int(distinct[-1]) + 1 - len(counts)))
-                counts[distinct] += 1
+                held[ids] = True
+                counts[np.flatnonzero(held)] += 1
+                held[ids] = False
                 documents, tokens = documents + 1, tokens + len(ids)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"token": pa.array([-1, -2, *seen.tolist()], pa.int64()),
@@ -196,15 +205,15 @@ def pack_documents(df: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     other columns are ignored.
     """
     spark = df.sparkSession
-    vocabulary = chunk_encoder(tokenizer_path).tokenizer.get_vocab_size(with_added_tokens=True)
-    kind = "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
+    vocabulary = max(chunk_encoder(tokenizer_path).tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1)
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
     rows = df.select(df[id_col].alias("doc_id"), df[text_col].alias("text"))
     id_type = dict(rows.dtypes)["doc_id"]
     tokenized = stored(rows.mapInArrow(_tokenized(tokenizer_path, end_id, kind), f"doc_id {id_type}, sign long, ids binary"), "tokens")
-    counts = dict(tokenized.select("ids").mapInArrow(_document_counts(kind), "token long, n long")
+    counts = dict(tokenized.select("ids").mapInArrow(_document_counts(kind, vocabulary), "token long, n long")
                   .groupBy("token").agg(F.sum("n")).collect())
     documents, tokens = counts.pop(-1, 0), counts.pop(-2, 0)
-    idf = np.zeros(max(vocabulary, end_id + 1), np.float32)
+    idf = np.zeros(vocabulary, np.float32)
     for token, n in counts.items():
         idf[token] = np.log1p((documents - n + 0.5) / (n + 0.5))
     schema = (f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, "

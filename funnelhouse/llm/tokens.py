@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -20,7 +21,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: The cache starts anew at this many chunks, about 100 MB; longer chunks aren't kept.
 CACHED_CHUNKS, CACHED_LENGTH = 500_000, 40
-MARKS = ",.;:!?)"
+MARKS = ",.;:!?)#$%&*"
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -63,20 +64,25 @@ class ChunkEncoder:
         """Ids of a text encoded in one go, as little-endian unsigned 32-bit integers."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _model_ids(self, unit: str) -> bytes:
+        """Ids of one unit of the split pattern, straight from the BPE model."""
+        if not unit.isascii() or unit[0] == " ":  # ASCII letters stand for themselves
+            unit = "".join(map(BYTE_CHARS.__getitem__, unit.encode()))
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(unit)]).tobytes()
+
     def _unit(self, word: str) -> bool:
         """Whether the split pattern keeps a word whole and the normalizer leaves it as it is."""
         return word.isalpha() and (word.isascii() or not self.lowers or (word == word.lower() and is_normalized("NFC", word)))
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a chunk. A word of letters is one unit of the split pattern and goes
-        straight to the BPE model; a single mark at its end is a unit of its own."""
-        word = chunk[1:] if chunk[0] == " " else chunk
-        if self._unit(word):
-            units = self.tokenizer.model.tokenize(chunk.encode().decode("latin-1").translate(BYTE_CHARS))
-            return np.array([u.id for u in units], "<u4").tobytes()
-        if word and word[-1] in MARKS and self._unit(word[:-1]):
-            stem, mark = chunk[:-1], chunk[-1]
-            return self.known[stem.encode() if self.lowers else stem] + self.known[mark.encode() if self.lowers else mark]
+        straight to the BPE model; a run of marks at its end is a unit of its own."""
+        stem = chunk.rstrip(MARKS)
+        if self._unit(stem[1:] if stem[:1] == " " else stem):
+            if len(stem) == len(chunk):
+                return self._model_ids(chunk)
+            parts = (stem, chunk[len(stem):])
+            return b"".join(self.known[p.encode() if self.lowers else p] for p in parts)
         return self.whole(chunk)
 
     def __call__(self, text: str) -> bytes:

@@ -174,11 +174,27 @@ def test_packing_places_every_id_once(docs, monkeypatch):
         assert total <= 256 and total & (total - 1) == 0
 
 
-def test_index_returns_related_documents_first():
-    docs = [np.array(d, "<u2") for d in ([1, 2, 3], [7, 8, 9], [2, 3, 4], [3, 5, 6], [9, 9, 1])]
-    index = packing.Index(docs, np.ones(10, np.float32), 3.0)
-    assert index.neighbours(0, np.array([0, 1, 1, 1, 1], bool)).tolist()[0] == 2
-    assert 1 not in index.neighbours(0, np.array([0, 1, 1, 1, 1], bool))
+def test_scores_count_every_shared_token():
+    rng = np.random.default_rng(5)
+    docs = [rng.integers(0, 60, rng.integers(1, 90)).astype("<u2") for _ in range(40)] + [np.array([61], "<u2")]
+    idf = rng.random(62).astype(np.float32)
+    mean = float(np.mean([len(d) for d in docs]))
+    index = packing.Index(docs, idf, mean)
+    for seed in (0, 7, 40):
+        expected = [sum(idf[t] * n * (packing.K1 + 1) / (n + packing.K1 * (1 - packing.B + packing.B * len(d) / mean))
+                        for t, n in zip(*np.unique(d, return_counts=True)) if t in docs[seed]) for d in docs]
+        others = np.arange(len(docs)) != seed
+        assert np.allclose(index.scores(seed)[others], np.array(expected)[others], rtol=1e-4)
+
+
+def test_nearest_unused_document_comes_next():
+    # the seed's heaviest tokens, 0 to 29, are in no other document; only a light one leads to its neighbour
+    docs = [np.array([*range(30), 40], "<u2"), np.array([50, 51], "<u2"), np.array([40, 52], "<u2")]
+    idf = np.full(60, 0.1, np.float32)
+    idf[:30] = 5
+    window = packing.Window(1000, 0)
+    packing.fill(["seed", "stranger", "neighbour"], docs, idf, 10.0, window)
+    assert [p[0] for p in window.pieces] == ["seed", "neighbour", "stranger"]
 
 
 def test_empty_tables(spark):
