@@ -17,12 +17,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.llm.common import stored
+from funnelhouse.llm.common import bounded_batches, stored
 from funnelhouse.llm.tokens import chunk_encoder
 
 K1, B = 1.2, 0.75
 #: Tokens of one shard of the index; a task takes one shard after the other.
 SHARD_TOKENS = 2_000_000
+#: Texts of about this size are encoded together, so that each word they share is encoded once.
+BATCH_BYTES = 32 << 20
 #: Tokens in at least this share of a shard's documents have a dense row in its index.
 COMMON = 1 / 8
 
@@ -35,11 +37,11 @@ def _tokenized(path: str, end_id: int, kind: str):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(path)
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in bounded_batches(batches, "text", BATCH_BYTES):
             packed, signs = [], []
-            for text in batch.column("text"):
-                ids = np.frombuffer(encoder(text.as_py() or "") + end, "<u4")
+            found, starts = encoder.column(batch.column("text"))
+            for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                ids = np.append(found[start:end], np.uint32(end_id))
                 mixed = ids * np.uint32(2654435761)
                 pairs = (mixed[1:] ^ ids[:-1]) * np.uint32(2246822519)
                 signs.append((int(mixed.min()) << 31) | int(pairs.min() >> np.uint32(1)) if len(pairs) else -1)

@@ -14,6 +14,8 @@ from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: White space as the tokenizers' patterns see it (the Unicode property White_Space).
@@ -94,6 +96,34 @@ class ChunkEncoder:
         chunks = text.encode().lower().split() if self.lowers else CHUNK.findall(text)
         return b"".join(map(self.known.__getitem__, chunks))
 
+    def column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a column of texts (null: empty), one after the other, and where each text's ids start; the end comes last.
+
+        A tokenizer that lower-cases gets each distinct word of the column once; nothing is kept afterwards.
+        """
+        texts = pa.array(texts.fill_null("").to_pylist(), pa.large_string())  # lower-casing misreads slices
+        if not self.lowers or any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.special):
+            parts = [self(text) for text in texts.to_pylist()]
+            return np.frombuffer(b"".join(parts), "<u4"), np.cumsum([0, *map(len, parts)]) // 4
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        coded = words.values.dictionary_encode()
+        ids = pa.array(self._words(coded.dictionary), pa.large_binary()).take(coded.indices)
+        starts = np.frombuffer(ids.buffers()[1], np.int64)[np.asarray(words.offsets)] // 4
+        return np.frombuffer(ids.buffers()[2] or b"", "<u4")[:starts[-1]], starts
+
+    def _words(self, words: pa.Array) -> list[bytes]:
+        """Ids of distinct lower-case words, as ``_chunk`` gives them one by one."""
+        units, found = _Known(self._model_ids), []
+        for word in words.to_pylist():
+            stem = word.rstrip(MARKS)
+            if not self._unit(stem):
+                found.append(self.whole(word))
+            elif len(stem) == len(word):
+                found.append(units[word])
+            else:
+                found.append(units[stem] + units[word[len(stem):]])
+        return found
+
 
 @lru_cache(maxsize=2)
 def chunk_encoder(path: str) -> ChunkEncoder:
