@@ -202,7 +202,8 @@ def pack_documents(df: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     is padded.
 
     Document frequencies and the mean length come from all documents; their table has a
-    row per vocabulary entry. A null text counts as empty and is packed as its end id.
+    row per vocabulary entry. A null text counts as empty and is packed as its end id. A
+    very long text is encoded whole in one task and fills as many sequences as it needs.
     Repeated rows and null ids are packed like others; an empty table gives no pieces;
     other columns are ignored.
     """
