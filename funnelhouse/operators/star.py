@@ -85,9 +85,10 @@ def fact_rows(events: DataFrame, dim_lead: DataFrame, dim_campaign: DataFrame,
     leads = first_versions(dim_lead)
     campaigns = dim_campaign.select("campaign_id", "campaign_sk")
     agents = dim_agent.select("agent_id", "agent_sk")
-    joined = (events.join(leads, "lead_id", "left")
-              .join(campaigns, "campaign_id", "left")
-              .join(agents, "agent_id", "left"))
+    # The lead join shuffles the events, so the smaller dimensions come first and their ids stay behind.
+    joined = (events.join(campaigns, "campaign_id", "left").join(agents, "agent_id", "left")
+              .select("event_id", "lead_id", "campaign_sk", "agent_sk", "event_type", "event_timestamp")
+              .join(leads, "lead_id", "left"))
     rows = joined.select("event_id", date_key().alias("date_sk"), "lead_sk", "campaign_sk",
                          "agent_sk", "event_type", "event_timestamp")
     keyed = assign_dense_keys(rows, "event_sk", ["event_timestamp", "event_id"], max_key(existing, "event_sk"))

@@ -69,8 +69,12 @@ def new_events(wh: Warehouse, files: list[str]) -> DataFrame:
     """Events in these staging files that the fact lacks."""
     reader = wh.spark.read.schema(wh.schemas["stg_events"])
     pending = reader.parquet(*map(unquote, files)) if files else wh.spark.createDataFrame([], wh.schemas["stg_events"])
-    stored = wh.read("fct_agent_events").select("event_id").join(pending.select("event_id").distinct(), "event_id", "left_semi")
-    return new_rows(stored, pending, ["event_id"]).checkpoint(eager=True)
+    facts = wh.read("fct_agent_events").select("event_id")
+    if facts.isEmpty():
+        return pending
+    # Only a build that stopped before it recorded its files leaves events that are facts already.
+    known = facts.join(pending.select("event_id"), "event_id", "left_semi").checkpoint(eager=True)
+    return pending if known.isEmpty() else new_rows(known, pending, ["event_id"]).checkpoint(eager=True)
 
 
 def build_fact(wh: Warehouse, events: DataFrame) -> None:

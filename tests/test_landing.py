@@ -14,7 +14,7 @@ from funnelhouse.plans import ingest as ing
 from funnelhouse.plans import landing, star_queries
 from funnelhouse.plans.dead_letters import replay_dead_letters
 from funnelhouse.plans.risk import write_daily_risk
-from funnelhouse.plans.star import build_star, write_lead_history
+from funnelhouse.plans.star import build_star, new_events, pending_files, write_lead_history
 from funnelhouse.sources.feed import read_feed, read_table
 from funnelhouse.sources.tables import Warehouse
 from tests.feeds import FILE_1, FILE_3, feed_frame
@@ -183,3 +183,17 @@ def test_stream_in_a_plain_session_of_any_time_zone(scratch, zone):
         write_landing(scratch, name, T(2024, 1, 2 + i // 2), [(f"e{i}", "2024-01-01 09:00:00", "L1", "C", "INVITE_SENT")])
     done = subprocess.run([sys.executable, "-c", PROGRAM, scratch], env={**os.environ, "TZ": zone}, capture_output=True, text=True, timeout=200)
     assert "staged ['e0', 'e1', 'e2'] True" in done.stdout, done.stderr[-3000:]
+
+
+def test_a_build_reads_new_events_from_their_files(spark):
+    wh = Warehouse.new(spark, "build-input")
+    accounts = spark.createDataFrame([], ACCOUNTS)
+    for day, files in [(5, FILES[:1]), (7, FILES)]:
+        landing.load_landed(feed_frame(spark, files), wh, [run(day)])
+        pending = pending_files(wh)
+        events = new_events(wh, pending)
+        # Neither copied nor joined with the facts, since none of them is stored yet.
+        assert sorted(events.inputFiles()) == pending and "Join" not in events._jdf.queryExecution().toString()
+        build_star(wh, accounts)
+    # A build that stopped before it recorded its files meets its own facts again.
+    assert new_events(wh, wh.read("stg_events").inputFiles()).count() == 0
