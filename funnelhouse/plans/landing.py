@@ -67,7 +67,7 @@ def _log(wh: Warehouse, run_ids: DataFrame, start: dt.datetime, status: str, err
     counted = run_ids.join(sums, "run_id", "left") if status == "SUCCESS" else run_ids
     end = F.lit(None) if status == "RUNNING" else ntz(wall_clock())
     wh.append("pipeline_runs", counted.na.fill(0).select("*", F.lit(PIPELINE).alias("pipeline"), ntz(start).alias("start_time"), end.alias("end_time"),
-                                              F.lit(status).alias("status"), F.lit(error).alias("error_msg"), ntz(wall_clock()).alias("logged_at")).coalesce(1))
+                                              F.lit(status).alias("status"), F.lit(error).alias("error_msg"), ntz(wall_clock()).alias("logged_at")).repartition(1))
 
 
 def finish_stopped_loads(feed: DataFrame, wh: Warehouse) -> None:
@@ -98,7 +98,7 @@ def load_landed(feed: DataFrame, wh: Warehouse, runs: list[Run]) -> None:
         rows = rows_of_files(feed, files)
         if rows is not None:
             rows.persist(StorageLevel.MEMORY_AND_DISK)
-            wh.append("landed_files", file_counts(wh, rows).coalesce(1))
+            wh.append("landed_files", file_counts(wh, rows))
             store_rows(wh, rows)
         _log(wh, run_ids, start, "SUCCESS")
     except Exception as exc:

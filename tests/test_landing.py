@@ -185,6 +185,18 @@ def test_stream_in_a_plain_session_of_any_time_zone(scratch, zone):
     assert "staged ['e0', 'e1', 'e2'] True" in done.stdout, done.stderr[-3000:]
 
 
+def test_counting_files_is_spread_over_tasks(spark, monkeypatch):
+    plans, append = {}, Warehouse.append
+
+    def noted(wh, name, rows):
+        plans[name] = rows._jdf.queryExecution().toString()
+        append(wh, name, rows)
+
+    monkeypatch.setattr(Warehouse, "append", noted)
+    landing.load_landed(feed_frame(spark, FILES[:1]), Warehouse.new(spark, "spread"), [run(5)])
+    assert "landed_files" in plans and not [name for name, plan in plans.items() if "Repartition 1, false" in plan]
+
+
 def test_a_build_reads_new_events_from_their_files(spark):
     wh = Warehouse.new(spark, "build-input")
     accounts = spark.createDataFrame([], ACCOUNTS)
