@@ -91,6 +91,17 @@ def test_stream_stages_old_files_and_orders_equal_times_by_path(spark, scratch):
     assert wh.read("stg_events").count() == 2
 
 
+def test_stream_lists_its_folder_once_for_older_files(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "backlog")
+    for day in (3, 4, 5):
+        write_landing(root, f"{day}.csv", T(2024, 1, day), [(f"e{day}", "2024-01-01 09:00:00", "L1", "cmp-1", "INVITE_SENT")])
+    listed, read = [], streams.csv_files.read_text_csv
+    monkeypatch.setattr(streams.csv_files, "read_text_csv", lambda *args, **options: listed.append(args) or read(*args, **options))
+    wh = Warehouse.new(spark, "backlog-stream")
+    streams.ingest_stream(spark, root, wh, wh.path("_checkpoint"), max_files_per_trigger=1).awaitTermination()
+    assert len(listed) == 1 and wh.read("stg_events").select("run_id").distinct().count() == 3
+
+
 def test_small_gaps(spark):
     wh = Warehouse.new(spark, "gaps")
     times = spark.createDataFrame([("2024-01-01 00:00:00\n",), ("2024-01-01 00:00:00",)], "event_timestamp string")
