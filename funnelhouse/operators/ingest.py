@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.feed import EVENT_FIELDS, event_time, rejection_reason
 from funnelhouse.functions.feed import ntz
+from funnelhouse.session import shared_root
 
 # File order of landed lines: arrival time, then file path, then line within the file.
 FILE_ORDER = ["landed_at", "landing_file", "line_no"]
 
 EPOCH = dt.datetime(1970, 1, 1)
 
+# Up to this many repeated ids are sent to every executor (16 bytes each).
+MOST_BROADCAST_IDS = 4_000_000
+
 
 def validate(feed: DataFrame, time: Column | None = None) -> DataFrame:
     """Add ``event_time`` (parsed, null when invalid), ``reason`` and ``is_valid``.
@@ -47,6 +51,22 @@ def first_arrival(valid: DataFrame) -> DataFrame:
     return first_by(valid, ["event_id"], FILE_ORDER)
 
 
+def first_arrival_of_stored(valid: DataFrame) -> DataFrame:
+    """``first_arrival`` of rows that are persisted or cheap to read again, moving few of them.
+
+    Most ids occur once, and their rows need no sorting. So hashes of the ids are counted first, and
+    only rows whose hash occurs again are compared, by their ids. Where too many ids repeat, all rows are.
+    """
+    shared_root(valid.sparkSession)
+    keyed = valid.withColumn("_hash", F.xxhash64("event_id"))
+    again = keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_hash").checkpoint(eager=True)
+    if again.count() > MOST_BROADCAST_IDS:
+        return first_arrival(valid)
+    again = F.broadcast(again)
+    repeats = first_arrival(keyed.join(again, "_hash", "left_semi")).checkpoint(eager=True)
+    return keyed.join(again, "_hash", "left_anti").unionByName(repeats).drop("_hash")
+
+
 def staged_rows(survivors: DataFrame, run_id: str | Column, ingested_at: dt.datetime | Column) -> DataFrame:
     """Staging columns: the landed fields as text, the parsed time and the run's lineage."""
     run = run_id if isinstance(run_id, Column) else F.lit(run_id)

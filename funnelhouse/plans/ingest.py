@@ -131,17 +131,25 @@ def insert_new(wh: Warehouse, name: str, incoming: DataFrame, keys: list[str]) -
 
     A semi-join finds which of the batch's keys are stored, and those are dropped.
     The batch is persisted, so Spark knows its size and broadcasts its keys if they
-    are few; the stored key column is then scanned, not shuffled.
+    are few; the stored key column is then scanned, not shuffled. The keys found are
+    persisted too: they are few unless a batch is repeated, and then the batch isn't shuffled.
     """
     batch = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = None
     try:
         batch.count()
-        stored = wh.read(name).select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi")
-        fresh = new_rows(stored, batch, keys)
+        fresh = batch
+        if not wh.read(name).isEmpty():
+            stored = (wh.read(name).select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi")
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+            stored.count()
+            fresh = new_rows(stored, batch, keys)
         appended = Observation(f"appended-{name}")
         wh.append(name, fresh.observe(appended, F.count(F.lit(1)).alias("n")))
         return int(appended.get["n"])
     finally:
+        if stored is not None:
+            stored.unpersist()
         batch.unpersist()
 
 
@@ -189,7 +197,7 @@ def run_ingest(feed: DataFrame | Callable[[], DataFrame], wh: Warehouse, run_id:
         rows_read, rows_rejected, max_time = read.agg(
             F.count(F.lit(1)), F.count_if(~F.col("is_valid")),
             F.max(F.when(F.col("is_valid"), F.col("event_time")))).first()
-        survivors = ops.first_arrival(read.filter(F.col("is_valid")))
+        survivors = ops.first_arrival_of_stored(read.filter(F.col("is_valid")))
         write_staging(wh, ops.staged_rows(survivors, run_id, now))
         inserted = staged_under(wh, run_id) - earlier
 
@@ -216,8 +224,11 @@ def backfill(feed: DataFrame, wh: Warehouse, run_id: str, now: dt.datetime) -> i
     Stored rows are never replaced and the watermark does not move; returns the
     number of events inserted.
     """
-    valid = ops.validate(feed).filter(F.col("is_valid"))
-    return write_staging(wh, ops.staged_rows(ops.first_arrival(valid), run_id, now))
+    valid = ops.validate(feed).filter(F.col("is_valid")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_staging(wh, ops.staged_rows(ops.first_arrival_of_stored(valid), run_id, now))
+    finally:
+        valid.unpersist()
 
 
 def compact_log(wh: Warehouse, name: str) -> int:

@@ -115,6 +115,22 @@ def test_first_arrival_ignores_partition_count(spark, sf0001):
     assert sorted(one.collect()) == sorted(many.collect())
 
 
+@pytest.mark.parametrize("most", [ops.MOST_BROADCAST_IDS, 0])
+def test_only_rows_with_repeated_ids_are_compared(spark, sf0001, monkeypatch, most):
+    from funnelhouse.sources.feed import read_feed
+    valid = ops.validate(read_feed(spark, sf0001)).filter(F.col("is_valid"))
+    monkeypatch.setattr(ops, "MOST_BROADCAST_IDS", most)
+    columns = ["event_id", "landing_file", "line_no", "event_time"]
+    assert sorted(ops.first_arrival_of_stored(valid).select(columns).collect()) == sorted(ops.first_arrival(valid).select(columns).collect())
+
+
+def test_a_load_does_not_shuffle_events_whose_id_occurs_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ing, "write_staging", lambda wh, staged: plans.append(staged._jdf.queryExecution().executedPlan().toString()))
+    ing.run_ingest(feed_frame(spark, [("f1.csv", T1, FILE_1)]), new_wh(spark), "run-1", NOW)
+    assert "Union" in plans[0] and "Exchange hashpartitioning" not in plans[0]
+
+
 def test_results_do_not_depend_on_session_time_zone(spark):
     feed = feed_frame(spark, [("f1.csv", T1, FILE_1), ("f3.csv", T3, FILE_3)])
     utc = new_wh(spark)
