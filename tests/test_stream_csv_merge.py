@@ -69,6 +69,23 @@ def test_stream_restart_equals_batch(spark, scratch):
     assert sum(counts.values()) == batch.read("stg_events").count()
 
 
+def test_stream_numbers_lines_without_sorting_them(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    files = [("in/a.csv", T(2024, 1, 2), FILE_1), ("in/b.csv", T(2024, 1, 3), FILE_3), ("in/c.csv", T(2024, 1, 3), FILE_1)]
+    for file in files:
+        write_landing(root, *file)
+    seen = []
+
+    def note(rows, run_id, epoch):
+        seen.append((rows._jdf.queryExecution().executedPlan().toString(), rows.select("landing_file", "line_no", "event_id").collect()))
+
+    wh = Warehouse.new(spark, "stream-lines")
+    streams.ingest_stream(spark, root, wh, wh.path("_checkpoint"), after=note).awaitTermination()
+    [(plan, rows)] = seen
+    assert "Window" not in plan
+    assert sorted(map(tuple, rows)) == sorted((name, i, line[0]) for name, _, lines in files for i, line in enumerate(lines, 1))
+
+
 def test_csv_export_round_trip(spark, scratch):
     # Made-up awkward text: commas, quotes, spaces, empty strings, nulls and non-ASCII letters.
     rows = [("a,1", T(2024, 1, 1, 9, 0, 0, 5), ' "q" ', "", "INVITE_SENT", None, None, None),
