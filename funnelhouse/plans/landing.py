@@ -24,6 +24,9 @@ from funnelhouse.sources.tables import Warehouse
 # One load: its run id, the last landing time it reads, and its clock.
 Run = tuple[str, dt.datetime, dt.datetime]
 
+# Up to this many files are sent to every executor (about 100 bytes each), so that their lines stay in place.
+MOST_BROADCAST_FILES = 1_000_000
+
 
 def unread_files(feed: DataFrame, wh: Warehouse, runs: list[Run]) -> DataFrame:
     """Files that no load has logged, each with the first of the runs whose cutoff covers it."""
@@ -37,23 +40,24 @@ def unread_files(feed: DataFrame, wh: Warehouse, runs: list[Run]) -> DataFrame:
 
 def rows_of_files(feed: DataFrame, files: DataFrame) -> DataFrame | None:
     """Validated lines of some files; only their span of landing times is scanned. None without files."""
-    first, last = files.agg(F.min("landed_at"), F.max("landed_at")).first()
+    first, last, count = files.agg(F.min("landed_at"), F.max("landed_at"), F.count(F.lit(1))).first()
     if first is None:
         return None
     span = feed.filter(F.col("landed_at").between(ntz(first), ntz(last)))
-    return ops.validate(span).join(files.select("landing_file", "run_id", "ingested_at"), "landing_file")
+    runs = files.select("landing_file", "run_id", "ingested_at")
+    return ops.validate(span).join(F.broadcast(runs) if count <= MOST_BROADCAST_FILES else runs, "landing_file")
 
 
-def store_rows(wh: Warehouse, rows: DataFrame) -> None:
-    """Dead-letter and stage validated lines that carry their run; what is stored already stays."""
+def store_rows(wh: Warehouse, rows: DataFrame, survivors: DataFrame) -> None:
+    """Dead-letter the rejected of these lines and stage the first ones of each event; what is stored already stays."""
     run, at = F.col("run_id"), F.col("ingested_at")
     write_dead_letters(wh, ops.dead_letter_rows(rows.filter(~F.col("is_valid")), run, at))
-    write_staging(wh, ops.staged_rows(ops.first_arrival(rows.filter(F.col("is_valid"))), run, at))
+    write_staging(wh, ops.staged_rows(survivors, run, at))
 
 
-def file_counts(wh: Warehouse, rows: DataFrame) -> DataFrame:
+def file_counts(wh: Warehouse, rows: DataFrame, survivors: DataFrame) -> DataFrame:
     """One log row per file: lines read, rejected and about to be staged, and the span of its event times."""
-    fresh = new_rows(wh.read("stg_events"), ops.first_arrival(rows.filter(F.col("is_valid"))), ["event_id"])
+    fresh = new_rows(wh.read("stg_events"), survivors, ["event_id"])
     inserted = fresh.groupBy("landing_file").agg(F.count(F.lit(1)).alias("rows_inserted"))
     counts = rows.groupBy("landing_file", "run_id", "ingested_at").agg(
         F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows_read"), F.count_if(~F.col("is_valid")).alias("rows_rejected"),
@@ -76,7 +80,7 @@ def finish_stopped_loads(feed: DataFrame, wh: Warehouse) -> None:
     files = wh.read("landed_files").join(done, "run_id", "left_anti").checkpoint()
     rows = rows_of_files(feed, files)
     if rows is not None:
-        store_rows(wh, rows)
+        store_rows(wh, rows, ops.first_arrival(rows.filter("is_valid")))
         _log(wh, files.select("run_id").distinct(), wall_clock(), "SUCCESS")
 
 
@@ -98,8 +102,9 @@ def load_landed(feed: DataFrame, wh: Warehouse, runs: list[Run]) -> None:
         rows = rows_of_files(feed, files)
         if rows is not None:
             rows.persist(StorageLevel.MEMORY_AND_DISK)
-            wh.append("landed_files", file_counts(wh, rows))
-            store_rows(wh, rows)
+            survivors = ops.first_arrival_of_stored(rows.filter("is_valid"))
+            wh.append("landed_files", file_counts(wh, rows, survivors))
+            store_rows(wh, rows, survivors)
         _log(wh, run_ids, start, "SUCCESS")
     except Exception as exc:
         _log(wh, run_ids, start, "FAILED", str(exc))

@@ -55,6 +55,23 @@ def test_old_files_are_skipped_in_the_plan(spark, scratch):
     assert "GreaterThanOrEqual(landed_at,2024-01-06" in plan
 
 
+def test_lines_are_not_shuffled_to_find_their_file(spark, monkeypatch):
+    feed, wh = feed_frame(spark, FILES), Warehouse.new(spark, "in-place")
+    files = landing.unread_files(feed, wh, [run(7)]).checkpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with tables too large to be sent around unasked.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        few = landing.rows_of_files(feed, files)
+        assert "SortMergeJoin" not in few._jdf.queryExecution().toString()
+        monkeypatch.setattr(landing, "MOST_BROADCAST_FILES", 2)
+        many = landing.rows_of_files(feed, files)
+        assert "SortMergeJoin" in many._jdf.queryExecution().toString()
+        assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("stop_at", ["write_dead_letters", "write_staging", "_log"])
 def test_stopped_load_is_finished_by_the_next(spark, monkeypatch, stop_at):
     class Stopped(BaseException):
