@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelhouse.operators import ingest as ops
+from funnelhouse.operators.merge import new_rows
 from funnelhouse.plans import ingest as ing
 from funnelhouse.sources.tables import Warehouse
 from tests.feeds import FILE_1, FILE_3, feed_frame
@@ -131,6 +132,19 @@ def test_a_load_does_not_shuffle_events_whose_id_occurs_once(spark, monkeypatch)
     assert "Union" in plans[0] and "Exchange hashpartitioning" not in plans[0]
 
 
+def test_stored_keys_of_a_batch_are_found_in_few_partitions(spark, monkeypatch):
+    found, wh = [], new_wh(spark)
+    monkeypatch.setattr(ing, "new_rows", lambda stored, batch, keys: found.append(stored.rdd.getNumPartitions()) or new_rows(stored, batch, keys))
+    # Without broadcasts, as with large batches, the join that finds the keys leaves one partition per shuffle partition.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        feed = feed_frame(spark, [("f1.csv", T1, FILE_1)])
+        assert [ing.backfill(feed, wh, run, NOW) for run in ("one", "two")] == [7, 0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == [1]
+
+
 def test_results_do_not_depend_on_session_time_zone(spark):
     feed = feed_frame(spark, [("f1.csv", T1, FILE_1), ("f3.csv", T3, FILE_3)])
     utc = new_wh(spark)
