@@ -6,6 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+_UUID = r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+# Makes other text longer than a UUID's 16 bytes, so that no two ids share their packed form.
+_PADDING = bytearray(17)
+
+
+def packed_id(text: str) -> Column:
+    """An id in fewer bytes, to join or group by: a lower-case UUID as its 16 bytes, other text as it is, padded."""
+    column = F.col(text)
+    return (F.when(column.rlike(_UUID), F.unhex(F.replace(column, F.lit("-"), F.lit(""))))
+            .otherwise(F.concat(column.cast("binary"), F.lit(_PADDING))))
+
+
+def unpacked_id(packed: str) -> Column:
+    """The text that ``packed_id`` packed."""
+    column = F.col(packed)
+    uuid = F.regexp_replace(F.lower(F.hex(column)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    return (F.when(F.length(column) == 16, uuid)
+            .otherwise(column.substr(F.lit(1), F.length(column) - len(_PADDING)).cast("string")))
+
+
 def max_key(df: DataFrame, key: str) -> int:
     """Greatest stored key, 0 for an empty table (a single scalar)."""
     value = df.agg(F.max(key)).first()[0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.keys import assign_dense_keys, max_key
+from funnelhouse.operators.keys import assign_dense_keys, max_key, packed_id, unpacked_id
 from funnelhouse.operators.merge import new_rows
 from funnelhouse.functions.feed import ntz
 
@@ -40,7 +40,8 @@ def dim_campaign_rows(staging: DataFrame, existing: DataFrame) -> DataFrame:
 def first_seen_leads(staging: DataFrame) -> DataFrame:
     """Each staged lead with the time of its earliest staged event."""
     return (staging.filter(F.col("lead_id").isNotNull())
-            .groupBy("lead_id").agg(F.min("event_timestamp").alias("valid_from")))
+            .groupBy(packed_id("lead_id").alias("_lead")).agg(F.min("event_timestamp").alias("valid_from"))
+            .select(unpacked_id("_lead").alias("lead_id"), "valid_from"))
 
 
 def dim_lead_rows(staging: DataFrame, existing: DataFrame, last_key: int | None = None) -> DataFrame:
@@ -56,8 +57,8 @@ def dim_lead_rows(staging: DataFrame, existing: DataFrame, last_key: int | None
 
 
 def first_versions(dim_lead: DataFrame) -> DataFrame:
-    """Each lead with the key of its first version, which later segment changes never remove."""
-    return dim_lead.groupBy("lead_id").agg(F.min_by("lead_sk", "valid_from").alias("lead_sk"))
+    """Each lead's packed id with the key of its first version, which later segment changes never remove."""
+    return dim_lead.groupBy(packed_id("lead_id").alias("_lead")).agg(F.min_by("lead_sk", "valid_from").alias("lead_sk"))
 
 
 def dim_date_rows(staging: DataFrame, existing: DataFrame) -> DataFrame:
@@ -85,11 +86,12 @@ def fact_rows(events: DataFrame, dim_lead: DataFrame, dim_campaign: DataFrame,
     leads = first_versions(dim_lead)
     campaigns = dim_campaign.select("campaign_id", "campaign_sk")
     agents = dim_agent.select("agent_id", "agent_sk")
-    # The lead join shuffles the events, so the smaller dimensions come first and their ids stay behind.
+    # The lead join shuffles the events, so the smaller dimensions come first, their ids stay behind and the others are packed.
     joined = (events.join(campaigns, "campaign_id", "left").join(agents, "agent_id", "left")
-              .select("event_id", "lead_id", "campaign_sk", "agent_sk", "event_type", "event_timestamp")
-              .join(leads, "lead_id", "left"))
-    rows = joined.select("event_id", date_key().alias("date_sk"), "lead_sk", "campaign_sk",
+              .select(packed_id("event_id").alias("_event"), packed_id("lead_id").alias("_lead"), "campaign_sk", "agent_sk",
+                      "event_type", "event_timestamp")
+              .join(leads, "_lead", "left"))
+    rows = joined.select(unpacked_id("_event").alias("event_id"), date_key().alias("date_sk"), "lead_sk", "campaign_sk",
                          "agent_sk", "event_type", "event_timestamp")
     keyed = assign_dense_keys(rows, "event_sk", ["event_timestamp", "event_id"], max_key(existing, "event_sk"))
     return keyed.select("event_sk", "event_id", "date_sk", "lead_sk", "campaign_sk", "agent_sk",

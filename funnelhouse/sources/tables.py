@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from funnelhouse.operators.merge import latest_per_key
 from funnelhouse.schemas import DEFAULTS, LOG_KEYS, TABLE_VERSIONS, TABLES
 
+# Most bytes of these tables are ids in hexadecimal text, which zstd halves and Spark's default doesn't shrink.
+COMPRESSION = "zstd"
+
 
 def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
     """``df`` with the schema's columns in order and types; omitted columns take their default."""
@@ -95,7 +98,7 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows; columns the frame omits take the table's defaults."""
         rows = conform(df, self.schemas[name], DEFAULTS.get(name))
-        rows.write.mode("append").parquet(self._folder(name))
+        rows.write.mode("append").parquet(self._folder(name), compression=COMPRESSION)
         self._present.add(name)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
@@ -106,7 +109,7 @@ class Warehouse:
         readers that have started on them.
         """
         folder = f"{name}-{uuid.uuid4().hex}"
-        conform(df, self.schemas[name], DEFAULTS.get(name)).write.parquet(f"{self.root}/{folder}")
+        conform(df, self.schemas[name], DEFAULTS.get(name)).write.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         entry = self.spark.createDataFrame([(name, self._versions(name)[0] + 1, folder)], TABLE_VERSIONS)
         entry.coalesce(1).write.mode("append").parquet(self.path("table_versions"))
         self._present.add(name)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from funnelhouse.operators import quality as q
 from funnelhouse.operators import risk as r
 from funnelhouse.operators.history import apply_segment_changes
-from funnelhouse.operators.keys import assign_dense_keys
+from funnelhouse.operators.keys import assign_dense_keys, packed_id, unpacked_id
+from funnelhouse.operators.star import first_seen_leads
 from funnelhouse.plans import ingest as ing
 from funnelhouse.plans.star import build_star
 from funnelhouse.schemas import DIM_LEAD, FACT_EVENTS
@@ -49,6 +50,25 @@ def test_dense_keys_equal_row_number(spark, sf001):
     assert sorted(keyed.collect()) == sorted(expected.select(*keyed.columns).collect())
 
 
+def test_packed_ids_are_short_and_unpack_to_the_same_text(spark):
+    uuid = "0f8fad5b-d9cb-469f-a165-70867728950e"
+    # Made-up ids, some of them nearly a UUID or as long as a packed one.
+    ids = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "sixteen letters.", "", " ", "é", "\0" * 16, None]
+    packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
+    rows = packed.select("id", "packed", unpacked_id("packed").alias("back")).collect()
+    assert [r.back for r in rows] == ids
+    assert len({r.packed and bytes(r.packed) for r in rows}) == len(ids)
+    assert [r.id for r in rows if r.packed and len(r.packed) == 16] == [uuid]
+
+
+def test_leads_are_shuffled_by_packed_ids(spark):
+    events = spark.createDataFrame([("e1", "0f8fad5b-d9cb-469f-a165-70867728950e", T(2024, 1, 1)), ("e2", "L2", T(2024, 1, 2))],
+                                   "event_id string, lead_id string, event_timestamp timestamp_ntz")
+    [shuffled] = [line for line in first_seen_leads(events)._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert "lead_id" not in shuffled
+    assert sorted(r.lead_id for r in first_seen_leads(events).collect()) == ["0f8fad5b-d9cb-469f-a165-70867728950e", "L2"]
+
+
 def _fact(spark, rows):
     return spark.createDataFrame(rows, FACT_EVENTS)
 
